@@ -18,17 +18,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import utc_date
+from tickloom.session import ensure_checkpoint_dir
 
 
 def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
                     symbol_col: str = "symbol", price_out: str = "match_price",
-                    ts_out: str = "match_ts") -> DataFrame:
+                    ts_out: str = "match_ts", materialize: bool = True) -> DataFrame:
     """Every probe row, plus the price and time of the last print with
     ``symbol`` equal and ``ts <= probes[at_col]`` (NULL when there is none).
 
     ``prints`` must hold ``symbol, ts, seq, price`` and be already cleaned
-    (valid prices, one row per print).
+    (valid prices, one row per print).  The probes feed three branches of the
+    plan, so by default they are checkpointed once to the shared checkpoint
+    folder instead of being recomputed per branch.
     """
+    if materialize:
+        ensure_checkpoint_dir(probes.sparkSession)
+        probes = probes.checkpoint(eager=True)
     probe_cols = probes.columns
     p = probes.select(
         *[F.col(c) for c in probe_cols],
