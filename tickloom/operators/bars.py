@@ -84,8 +84,11 @@ def ohlcv_bars(prints: DataFrame, minutes: int = 15, with_count: bool = False) -
     ]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("prints"))
-    return (prints.groupBy("symbol", bucket_start("ts", minutes).alias("bar_ts"))
-            .agg(*aggs))
+    # Grouping on the window itself (not its start) lets the same plan run as a
+    # watermarked streaming aggregation.
+    grouped = prints.groupBy("symbol", F.window("ts", f"{minutes} minutes").alias("_w")).agg(*aggs)
+    names = ["open", "high", "low", "close", "volume"] + (["prints"] if with_count else [])
+    return grouped.select("symbol", F.col("_w.start").alias("bar_ts"), *names)
 
 
 def last_print_per_group(prints: DataFrame, *keys) -> DataFrame:

@@ -200,3 +200,14 @@ TRAINING_SET_AS_OF_SQL = f"""WITH {CURRENT_BARS_SQL},
 closed AS (SELECT * FROM cur WHERE bar_ts + INTERVAL 15 MINUTE <= TIMESTAMPTZ '2026-03-20 17:00:00+00'),
 {features_sql('closed')}
 SELECT {_FEATURE_SELECT} FROM feat WHERE {_COMPLETE}"""
+
+# Features over the first download of each bar (the bars a stream uses), without the label.
+FIRST_BARS_SQL = """
+fb AS (
+  SELECT symbol, bar_ts, "open", high, low, CASE WHEN isnan("close") THEN NULL ELSE "close" END AS "close", volume
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY fetched_ts) AS rn FROM bar_history)
+  WHERE rn = 1)"""
+
+STREAM_BAR_FEATURES_SQL = f"""WITH {FIRST_BARS_SQL}, {features_sql('fb')}
+SELECT symbol, bar_ts, "close", ret, round(sma_20, 6) AS sma_20, momentum_5, round(boll_width_30, 6) AS boll_width_30
+FROM feat"""
