@@ -107,3 +107,15 @@ def stream_quote_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream quote polls into a tick table of resolved prices (one row per poll)."""
     paths = StreamPaths.under(fresh_path(spark, "streams", "quote_prices"))
     return run_quote_prices(spark, tables_dir, paths).select("poll_id", "symbol", "ts", "price", "source")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_DEDUP_PRINTS_SQL = "SELECT DISTINCT * FROM tick_prints"
+
+STREAM_QUOTE_PRICES_SQL = """SELECT poll_id, symbol, ts,
+  CASE WHEN isfinite(last_price) THEN last_price WHEN isfinite(market_price) THEN market_price
+       WHEN isfinite(minute_close) THEN minute_close END AS price,
+  CASE WHEN isfinite(last_price) THEN 'last_price' WHEN isfinite(market_price) THEN 'market_price'
+       WHEN isfinite(minute_close) THEN 'minute_close' END AS source
+FROM quote_polls"""
