@@ -29,6 +29,7 @@ CASES = [
     ("plans.features", "tick_feature_table", "TICK_FEATURE_TABLE_SQL"),
     ("plans.snapshots", "validate_wide_csv", "VALIDATE_WIDE_CSV_SQL"),
     ("plans.snapshots", "read_wide_csv", "READ_WIDE_CSV_SQL"),
+    ("plans.snapshots", "write_wide_csv", "WRITE_WIDE_CSV_SQL"),
     ("plans.ranking", "top_k_picks", "TOP_K_PICKS_SQL"),
     ("plans.ranking", "top_k_per_cycle", "TOP_K_PER_CYCLE_SQL"),
     ("plans.features", "training_set_as_of", "TRAINING_SET_AS_OF_SQL"),

@@ -145,3 +145,13 @@ SELECT s.symbol, s.bar_ts, s."close" AS snapshot_close, c."close" AS current_clo
        AND (s.low IS NOT DISTINCT FROM c.low) AND (s."close" IS NOT DISTINCT FROM c."close")
        AND (s.volume IS NOT DISTINCT FROM c.volume) AS same
 FROM snap s JOIN cur c ON s.symbol = c.symbol AND s.bar_ts = c.bar_ts"""
+
+# The daily files hold, for every bar time of a UTC date, a cell group per symbol
+# of that date; read back, a symbol without a bar at that time is an all-empty row.
+WRITE_WIDE_CSV_SQL = f"""WITH {CURRENT_BARS_SQL},
+d AS (SELECT *, (bar_ts AT TIME ZONE 'UTC')::DATE AS day FROM cur),
+syms AS (SELECT DISTINCT day, symbol FROM d),
+times AS (SELECT DISTINCT day, bar_ts FROM d)
+SELECT s.day, s.symbol, t.bar_ts, c."open", c.high, c.low, c."close", c.volume
+FROM syms s JOIN times t ON s.day = t.day
+LEFT JOIN d c ON c.symbol = s.symbol AND c.bar_ts = t.bar_ts"""

@@ -107,7 +107,7 @@ def read_ledger_files(spark, path: str) -> DataFrame:
     Each file is read whole (ledgers are small, append-only files) so that
     line numbers are exact.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_body")))
     lines = raw.select("file_name", F.posexplode(F.split("_body", "\n")).alias("_i", "text"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "text")

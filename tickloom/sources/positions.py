@@ -47,6 +47,6 @@ def quarantined_positions(docs: DataFrame) -> DataFrame:
 
 def read_position_files(spark, path: str) -> DataFrame:
     """Position documents from JSON files on disk, one document per file."""
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")))
     return raw.withColumn("doc_id", F.xxhash64("file_name")).select("doc_id", "file_name", "body")

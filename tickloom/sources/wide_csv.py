@@ -153,7 +153,7 @@ def write_daily_files(bars: DataFrame, path: str, day_col: str = "day") -> None:
 
 def read_wide_files(spark, path: str) -> DataFrame:
     """Lines of wide CSV files on disk as (file_name, line_no, text), read whole per file."""
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_body")))
     body = F.regexp_replace("_body", "\n$", "")
     lines = raw.select("file_name", F.posexplode(F.split(body, "\n")).alias("_i", "text"))
