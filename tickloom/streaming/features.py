@@ -118,9 +118,10 @@ def features_stream(bars: DataFrame) -> DataFrame:
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
-def run_bar_features(spark: SparkSession, tables_dir: str, paths: StreamPaths) -> DataFrame:
+def run_bar_features(spark: SparkSession, tables_dir: str, paths: StreamPaths,
+                     max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    src = stream_table(spark, tables_dir, "bar_history")
+    src = stream_table(spark, tables_dir, "bar_history", max_files)
     run_to_end(append_to_files(features_stream(src), paths))
     return read_output(spark, paths)
 

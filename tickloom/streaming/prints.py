@@ -35,9 +35,10 @@ def dedup_prints_stream(prints: DataFrame) -> DataFrame:
     return prints.withWatermark("recv_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["tick_id"])
 
 
-def run_dedup_prints(spark: SparkSession, tables_dir: str, paths: StreamPaths) -> DataFrame:
+def run_dedup_prints(spark: SparkSession, tables_dir: str, paths: StreamPaths,
+                     max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    src = stream_table(spark, tables_dir, "tick_prints")
+    src = stream_table(spark, tables_dir, "tick_prints", max_files)
     run_to_end(append_to_files(dedup_prints_stream(src), paths))
     return spark.read.parquet(paths.output)
 
@@ -73,9 +74,10 @@ def close_remaining_bars(spark: SparkSession, tables_dir: str, emitted: DataFram
     return tail.join(emitted.select("symbol", "bar_ts"), ["symbol", "bar_ts"], "left_anti")
 
 
-def run_tick_bars(spark: SparkSession, tables_dir: str, paths: StreamPaths, final: bool = True) -> DataFrame:
+def run_tick_bars(spark: SparkSession, tables_dir: str, paths: StreamPaths, final: bool = True,
+                  max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    src = stream_table(spark, tables_dir, "tick_prints")
+    src = stream_table(spark, tables_dir, "tick_prints", max_files)
     q = run_to_end(append_to_files(bars_stream(src), paths))
     if final:
         emitted = read_output(spark, paths)
@@ -96,9 +98,10 @@ def quote_prices_stream(polls: DataFrame) -> DataFrame:
     return polls.select("poll_id", "symbol", "ts", "seq", price.alias("price"), source.alias("source"))
 
 
-def run_quote_prices(spark: SparkSession, tables_dir: str, paths: StreamPaths) -> DataFrame:
+def run_quote_prices(spark: SparkSession, tables_dir: str, paths: StreamPaths,
+                     max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    src = stream_table(spark, tables_dir, "quote_polls")
+    src = stream_table(spark, tables_dir, "quote_polls", max_files)
     run_to_end(append_to_files(quote_prices_stream(src), paths))
     return spark.read.parquet(paths.output)
 

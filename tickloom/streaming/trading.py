@@ -217,7 +217,8 @@ def _latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{done[-1]}" if done else None
 
 
-def run_ledger_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+def run_ledger_ingest(spark: SparkSession, tables_dir: str, root: str,
+                      max_files: int | None = None) -> DataFrame:
     """Upsert each batch of ledger files into a versioned consolidated ledger."""
     prepare(spark)
     versions = f"{root}/versions"
@@ -237,7 +238,7 @@ def run_ledger_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFr
         winners = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         winners.write.mode("overwrite").parquet(target + "/lines")
 
-    src = stream_table(spark, tables_dir, "ledger_lines")
+    src = stream_table(spark, tables_dir, "ledger_lines", max_files)
     q = (src.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
@@ -268,7 +269,8 @@ def _close_due_positions(spark: SparkSession, pending_path: str, closed_path: st
 
 
 def run_position_close_out(spark: SparkSession, tables_dir: str, prints: DataFrame, root: str,
-                           hold_seconds: int = HOLD_SECONDS, final: bool = True) -> DataFrame:
+                           hold_seconds: int = HOLD_SECONDS, final: bool = True,
+                           max_files: int | None = None) -> DataFrame:
     prepare(spark)
     pending_path, closed_path = f"{root}/pending", f"{root}/closed"
     horizon = prints.agg(F.max("ts")).first()[0]
@@ -277,7 +279,7 @@ def run_position_close_out(spark: SparkSession, tables_dir: str, prints: DataFra
         parse_positions(batch).write.mode("overwrite").parquet(f"{pending_path}/batch_id={batch_id:09d}")
         _close_due_positions(spark, pending_path, closed_path, prints, horizon, hold_seconds)
 
-    src = stream_table(spark, tables_dir, "position_docs")
+    src = stream_table(spark, tables_dir, "position_docs", max_files)
     q = (src.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
