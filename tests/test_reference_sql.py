@@ -46,6 +46,7 @@ CASES = [
     ("plans.snapshots", "wide_snapshot_ingest", "WIDE_SNAPSHOT_INGEST_SQL"),
     ("plans.prints", "tick_bar_build", "TICK_BAR_BUILD_SQL"),
     ("plans.bars", "current_bar_table", "CURRENT_BAR_TABLE_SQL"),
+    ("plans.bars", "bar_revision_audit", "BAR_REVISION_AUDIT_SQL"),
     ("plans.features", "feature_table_build", "FEATURE_TABLE_BUILD_SQL"),
     ("plans.ranking", "cycle_trade_backtest", "CYCLE_TRADE_BACKTEST_SQL"),
     ("plans.positions", "position_close_out", "POSITION_CLOSE_OUT_SQL"),

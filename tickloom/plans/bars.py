@@ -65,6 +65,54 @@ def bar_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "vendor_volume", "tick_volume")
 
 
+def bar_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor bars downloaded more than once: how many downloads, the first and latest
+    close, whether any value changed, and how long after the first download the latest came.
+
+    One hash aggregate keyed by (symbol, bar_ts) with map-side combine.
+    """
+    from tickloom.catalog import read_table
+    from tickloom.functions.prices import nan_to_null
+    from tickloom.session import use_utc
+
+    use_utc(spark)
+    hist = read_table(spark, tables_dir, "bar_history").withColumn("close", nan_to_null("close"))
+    order = F.col("fetched_ts")
+    values = F.struct("open", "high", "low", "close", "volume")
+    agg = hist.groupBy("symbol", "bar_ts").agg(
+        F.count_distinct("fetched_ts").alias("downloads"),
+        F.min_by(values, order).alias("_first"),
+        F.max_by(values, order).alias("_latest"),
+        F.min("fetched_ts").alias("first_fetched_ts"),
+        F.max("fetched_ts").alias("latest_fetched_ts"))
+    delay = (F.unix_micros("latest_fetched_ts") - F.unix_micros("first_fetched_ts")) / F.lit(1_000_000.0)
+    changed = ~(F.col("_first").eqNullSafe(F.col("_latest")))
+    return agg.where(F.col("downloads") > 1).select(
+        "symbol", "bar_ts", "downloads",
+        F.col("_first.close").alias("first_close"), F.col("_latest.close").alias("latest_close"),
+        (F.col("_latest.close") - F.col("_first.close")).alias("close_change"),
+        changed.alias("revised"), delay.alias("revision_delay_s"))
+
+
+BAR_REVISION_AUDIT_SQL = """WITH h AS (
+  SELECT symbol, bar_ts, fetched_ts, "open", high, low,
+         CASE WHEN isnan("close") THEN NULL ELSE "close" END AS "close", volume FROM bar_history),
+g AS (
+  SELECT symbol, bar_ts, count(DISTINCT fetched_ts)::BIGINT AS downloads,
+         min(fetched_ts) AS f0, max(fetched_ts) AS f1
+  FROM h GROUP BY symbol, bar_ts HAVING count(DISTINCT fetched_ts) > 1),
+firsts AS (SELECT DISTINCT h.* FROM h JOIN g ON h.symbol = g.symbol AND h.bar_ts = g.bar_ts AND h.fetched_ts = g.f0),
+lasts AS (SELECT DISTINCT h.* FROM h JOIN g ON h.symbol = g.symbol AND h.bar_ts = g.bar_ts AND h.fetched_ts = g.f1)
+SELECT g.symbol, g.bar_ts, g.downloads, a."close" AS first_close, b."close" AS latest_close,
+       b."close" - a."close" AS close_change,
+       NOT ((a."open" IS NOT DISTINCT FROM b."open") AND (a.high IS NOT DISTINCT FROM b.high)
+            AND (a.low IS NOT DISTINCT FROM b.low) AND (a."close" IS NOT DISTINCT FROM b."close")
+            AND (a.volume IS NOT DISTINCT FROM b.volume)) AS revised,
+       epoch(g.f1) - epoch(g.f0) AS revision_delay_s
+FROM g JOIN firsts a ON a.symbol = g.symbol AND a.bar_ts = g.bar_ts
+       JOIN lasts b ON b.symbol = g.symbol AND b.bar_ts = g.bar_ts"""
+
+
 _SESSION_BAR_SQL = """dayofweek({c} AT TIME ZONE 'America/New_York') BETWEEN 1 AND 5
   AND ({c} AT TIME ZONE 'America/New_York')::TIME BETWEEN TIME '09:30:00' AND TIME '15:45:00'"""
 
