@@ -10,7 +10,8 @@ Scale notes
   and bucket, not one task holding all its prints.  First/last price use
   ``min_by``/``max_by`` on the (ts, seq) ordering, which Spark runs as a
   sort-based aggregate that spills instead of failing.
-* ``unique_prints`` shuffles by ``tick_id`` only (uniformly spread ids).
+* ``unique_prints`` is a hash aggregate keyed by the print id (uniformly
+  spread), so replays are removed before any per-symbol work.
 """
 
 from __future__ import annotations
@@ -50,8 +51,15 @@ def first_bars(bar_history: DataFrame) -> DataFrame:
 
 
 def unique_prints(ticks: DataFrame) -> DataFrame:
-    """Each print once: replays repeat the whole row under the same ``tick_id``."""
-    return ticks.dropDuplicates(["tick_id"])
+    """Each print once: replays repeat the whole row under the same ``tick_id``.
+
+    Grouping by (tick_id, symbol) -- symbol is fixed by the id -- keeps every
+    aggregation buffer fixed-width, so Spark plans a hash aggregate with
+    map-side combine rather than a sort of all prints.
+    """
+    rest = [c for c in ticks.columns if c not in ("tick_id", "symbol")]
+    out = ticks.groupBy("tick_id", "symbol").agg(*[F.any_value(c).alias(c) for c in rest])
+    return out.select(*ticks.columns)
 
 
 def valid_prints(ticks: DataFrame) -> DataFrame:

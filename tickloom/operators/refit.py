@@ -28,7 +28,6 @@ from tickloom.session import ensure_checkpoint_dir
 
 BAR_MINUTES = 15
 TRAILING_SESSIONS = 5
-ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def _bar_close(c: str = "bar_ts"):
@@ -72,6 +71,14 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
 
     complete = m.training_rows(feats)
     scorable = m.scoring_rows(feats)
+    # Training-row counts per (day, label time): one small table for the whole
+    # calendar, so each refit knows its size without a counting job of its own.
+    label_counts = [(r[0], r[1], r[2]) for r in
+                    complete.groupBy("day", "label_ts").count().collect()]
+
+    def rows_for(window_days, t) -> int:
+        wanted = set(window_days)
+        return sum(c for d, lt, c in label_counts if d in wanted and lt <= t)
 
     def run(i: int) -> None:
         t = refits[i]
@@ -83,14 +90,12 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
         window_days = days[max(0, known - sessions):known]
         if not window_days:
             return
-        train = complete.where(F.col("day").isin(window_days) & (F.col("label_ts") <= F.lit(t)))
-        n = train.count()
+        n = rows_for(window_days, t)
         if n == 0:
             return
-        # Partition count follows the training-set size (deterministic for given data):
-        # small refits avoid per-task overhead, large ones still spread out.
-        parts = max(1, min(64, n // ROWS_PER_TRAINING_PARTITION + 1))
-        model = m.fit_forest(train, num_trees=num_trees, seed=seed, max_depth=max_depth, partitions=parts)
+        train = complete.where(F.col("day").isin(window_days) & (F.col("label_ts") <= F.lit(t)))
+        model = m.fit_forest(train, num_trees=num_trees, seed=seed, max_depth=max_depth,
+                             partitions=m.training_partitions(n))
         score = scorable.where(F.col("cycle_ts") >= F.lit(t))
         if t_next is not None:
             score = score.where(F.col("cycle_ts") < F.lit(t_next))

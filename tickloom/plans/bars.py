@@ -16,6 +16,7 @@ from tickloom.plans.common import (
     VALID_PRINTS_SQL,
     load_current_bars,
     load_tick_bars,
+    write_by_day,
 )
 from tickloom.schemas import BAR_COLUMNS
 from tickloom.session import table_path_for
@@ -30,8 +31,7 @@ def current_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     later download replaces the earlier row.  Returns the table read back."""
     cur = load_current_bars(spark, tables_dir, keep_fetched_ts=True)
     path = table_path_for(spark, tables_dir, "current_bars")
-    (cur.withColumn("day", ny_date("bar_ts")).repartition("day")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+    write_by_day(cur.withColumn("day", ny_date("bar_ts")), path)
     return spark.read.parquet(path).select(*BAR_COLUMNS, "fetched_ts")
 
 

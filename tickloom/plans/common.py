@@ -109,3 +109,15 @@ tb AS (
          arg_max(price, (ts, seq)) AS "close", sum(size)::BIGINT AS volume
   FROM vp GROUP BY ALL
 )"""
+
+
+def write_by_day(df: DataFrame, path: str, day_col: str = "day", order=("symbol", "bar_ts")) -> None:
+    """Overwrite ``path`` with ``df`` partitioned by trading day.
+
+    Rows are range-partitioned on (day, symbol) so a large day is split across
+    several writers and files are sorted by symbol and time (tight Parquet
+    min/max statistics for later pushdown), instead of one task per day.
+    """
+    (df.repartitionByRange(day_col, order[0])
+       .sortWithinPartitions(day_col, *order)
+       .write.mode("overwrite").partitionBy(day_col).parquet(path))

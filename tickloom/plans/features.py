@@ -27,6 +27,7 @@ from tickloom.plans.common import (
     load_features,
     load_tick_bars,
     rounded,
+    write_by_day,
 )
 from tickloom.schemas import FEATURE_COLUMNS
 from tickloom.session import table_path_for
@@ -85,7 +86,7 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by New York trading day; returns the table read back."""
     feats = feature_table(spark, tables_dir).withColumn("day", ny_date("bar_ts"))
     path = table_path_for(spark, tables_dir, "features")
-    feats.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(feats, path)
     back = spark.read.parquet(path)
     return rounded(back.select(*FEATURE_REPORT), DERIVED)
 

@@ -11,7 +11,7 @@ from tickloom.functions.prices import resolve_price
 from tickloom.operators.bars import bucket_start, last_print_per_group, ohlcv_bars
 from tickloom.operators.filters import market_hours_filter as market_hours_op
 from tickloom.operators.filters import universe_filter as universe_filter_op
-from tickloom.plans.common import TICK_BARS_SQL, VALID_PRINTS_SQL, load_valid_prints
+from tickloom.plans.common import TICK_BARS_SQL, VALID_PRINTS_SQL, load_valid_prints, write_by_day
 from tickloom.schemas import BAR_COLUMNS
 from tickloom.session import table_path_for, use_utc
 
@@ -53,7 +53,7 @@ def tick_bar_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars table partitioned by trading day; returns the table read back."""
     bars = tick_bars(spark, tables_dir).withColumn("day", ny_date("bar_ts"))
     path = table_path_for(spark, tables_dir, "tick_bars")
-    bars.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(bars, path)
     return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 

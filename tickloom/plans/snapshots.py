@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import read_table
 from tickloom.functions.calendar import ny_date, utc_date
-from tickloom.plans.common import CURRENT_BARS_SQL, load_current_bars
+from tickloom.plans.common import CURRENT_BARS_SQL, load_current_bars, write_by_day
 from tickloom.session import table_path_for, use_utc
 from tickloom.sources import wide_csv
 
@@ -45,7 +45,7 @@ def wide_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_path_for(spark, tables_dir, "snapshot_quarantine"))
     bars = wide_csv.per_file_bars(wide_csv.wide_to_long(lines)).withColumn("day", ny_date("bar_ts"))
     path = table_path_for(spark, tables_dir, "snapshot_bars")
-    bars.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(bars, path)
     return spark.read.parquet(path).select(*INGEST_COLUMNS)
 
 
