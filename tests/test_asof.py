@@ -74,3 +74,12 @@ def test_positions_not_due_stay_open(spark):
     pos = spark.createDataFrame([("AAA", t, 10.0)], "symbol string, buy_ts timestamp, buy_price double")
     r = close_positions(pos, ticks, t + dt.timedelta(seconds=100)).first()
     assert r.status == "open" and r.sell_ts is None and r.profit is None
+
+
+def test_tolerance_rejects_stale_prints(spark):
+    t = dt.datetime(2024, 1, 2, 15)
+    ticks = spark.createDataFrame([(1, "AAA", t, 1, 10.0)], PRINTS)
+    probes = spark.createDataFrame([(1, "AAA", t + dt.timedelta(seconds=30)), (2, "AAA", t + dt.timedelta(seconds=90))],
+                                   PROBES)
+    got = {r.pid: r.match_price for r in last_print_asof(probes, ticks, "at", tolerance_seconds=60).collect()}
+    assert got == {1: 10.0, 2: None}

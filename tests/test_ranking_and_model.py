@@ -77,3 +77,37 @@ def test_missing_feature_is_scored_when_kept(spark):
                                 "momentum_5 double, boll_width_30 double")
     p = m.predict_returns(model, row, handle_invalid="keep").first().predicted_return
     assert -0.01 - 1e-12 <= p <= 0.01 + 1e-12
+
+
+def test_signals_to_trades_keeps_undue_picks_open(spark):
+    from tickloom.plans.ranking import signals_to_trades
+
+    cycle = dt.datetime(2024, 3, 8, 15, 0)          # 10:00 New York, inside the session
+    scored = spark.createDataFrame([(cycle, "AAA", 0.5), (cycle, "BBB", 0.1)],
+                                   "cycle_ts timestamp, symbol string, score double")
+    ticks = spark.createDataFrame([(1, "AAA", cycle, 1, 10.0), (2, "AAA", cycle + dt.timedelta(seconds=800), 2, 11.0),
+                                   (3, "BBB", cycle, 3, 5.0)],
+                                  "tick_id long, symbol string, ts timestamp, seq long, price double")
+    closed = {r.symbol: r for r in signals_to_trades(scored, ticks).collect()}
+    assert closed["AAA"].profit == 1.0 and closed["AAA"].rank == 1 and closed["BBB"].profit == 0.0
+    early = signals_to_trades(scored, ticks, as_of=cycle + dt.timedelta(seconds=100)).collect()
+    assert {r.status for r in early} == {"open"} and all(r.profit is None for r in early)
+
+
+def test_rank_signals_as_of_uses_no_later_bars(spark):
+    from tickloom.plans.model import rank_signals
+
+    rng = random.Random(11)
+    rows = []
+    for s in ("AAA", "BBB", "CCC", "DDD"):
+        price = 100.0
+        for i in range(80):
+            price *= 1 + rng.uniform(-0.01, 0.01)
+            rows.append((s, T + dt.timedelta(minutes=15 * i), round(price, 2)))
+    bars = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, close double")
+    cut = T + dt.timedelta(minutes=15 * 60)
+    picks = rank_signals(bars, as_of=cut).collect()
+    assert [r["rank"] for r in picks] == [1, 2, 3]
+    assert all(r.bar_ts + dt.timedelta(minutes=15) <= cut for r in picks)
+    latest = rank_signals(bars, per_symbol=False).collect()
+    assert len({r.bar_ts for r in latest}) == 1

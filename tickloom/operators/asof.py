@@ -23,9 +23,12 @@ from tickloom.session import ensure_checkpoint_dir
 
 def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
                     symbol_col: str = "symbol", price_out: str = "match_price",
-                    ts_out: str = "match_ts", materialize: bool = True) -> DataFrame:
+                    ts_out: str = "match_ts", materialize: bool = True,
+                    tolerance_seconds: float | None = None) -> DataFrame:
     """Every probe row, plus the price and time of the last print with
     ``symbol`` equal and ``ts <= probes[at_col]`` (NULL when there is none).
+    With ``tolerance_seconds``, a print older than that before the probe time is
+    stale and gives NULL as well.
 
     ``prints`` must hold ``symbol, ts, seq, price`` and be already cleaned
     (valid prices, one row per print).  The probes feed three branches of the
@@ -83,6 +86,9 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
                .drop("_d"))
 
     out = found.unionByName(earlier.select(found.columns))
+    if tolerance_seconds is not None:
+        age = (F.unix_micros("_t") - F.unix_micros(F.col("_m.ts"))) / F.lit(1_000_000.0)
+        out = out.withColumn("_m", F.when(age <= F.lit(float(tolerance_seconds)), F.col("_m")))
     return out.select(*[F.col(c) for c in probe_cols],
                       F.col("_m.price").alias(price_out),
                       F.col("_m.ts").alias(ts_out))

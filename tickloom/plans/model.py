@@ -60,19 +60,53 @@ def rank_by_forest(model, rows: DataFrame, k: int = PICKS, handle_invalid: str =
     return top_k(scored, "predicted_return", k).select("symbol", "bar_ts", "close", "predicted_return", "rank")
 
 
+def rank_signals(bars: DataFrame, k: int = PICKS, as_of=None, per_symbol: bool = True,
+                 mode: str = "corrected", model_path: str | None = None) -> DataFrame:
+    """Which k symbols have the highest predicted next-bar return?
+
+    * ``as_of``: use only bars closed by then, and train only on rows whose label
+      bar has also closed (no look-ahead).
+    * ``per_symbol``: score each symbol's newest complete bar; otherwise score the
+      complete rows at the single latest bar time (lagging symbols drop out).
+    * ``mode="reference"``: score as the original scorer did -- each symbol's row at
+      the latest complete bar time with return 0, SMA = close, momentum 0 and the
+      band width missing.
+    """
+    from tickloom.plans.features import training_rows_as_of
+
+    if as_of is not None:
+        bars = bars.where(F.col("bar_ts") + F.expr("INTERVAL 15 MINUTES") <= F.lit(as_of).cast("timestamp"))
+    feats = add_features(bars)
+    train = training_rows_as_of(bars, as_of) if as_of is not None else m.training_rows(feats)
+    model = m.fit_forest(train)
+    if model_path is not None:
+        model.write().overwrite().save(model_path)
+    if mode == "reference":
+        return rank_by_forest(model, default_filled_rows(feats), k, handle_invalid="keep")
+    if per_symbol:
+        rows = newest_complete_rows(feats)
+    else:
+        scorable = m.scoring_rows(feats)
+        latest = feats.agg(F.max("bar_ts").alias("_latest"))
+        rows = scorable.join(F.broadcast(latest), scorable.bar_ts == latest._latest).drop("_latest")
+    return rank_by_forest(model, rows, k)
+
+
 def signal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all complete rows, score each symbol's newest complete bar, return the top three."""
-    feats = load_features(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, feats)
-    return rank_by_forest(model, newest_complete_rows(feats))
+    from tickloom.plans.common import load_current_bars
+
+    return rank_signals(load_current_bars(spark, tables_dir),
+                        model_path=table_path_for(spark, tables_dir, "return_forest"))
 
 
 def reference_mode_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original scorer: the forest applied to each symbol's default-filled row at the
     latest complete bar time (return 0, SMA = close, momentum 0, band width missing)."""
-    feats = load_features(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, feats)
-    return rank_by_forest(model, default_filled_rows(feats), handle_invalid="keep")
+    from tickloom.plans.common import load_current_bars
+
+    return rank_signals(load_current_bars(spark, tables_dir), mode="reference",
+                        model_path=table_path_for(spark, tables_dir, "return_forest"))
 
 
 def tick_signal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,17 +55,18 @@ def top_k_per_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded(out.select("cycle_ts", "symbol", "close", "score", "rank"), ["score"])
 
 
-def price_picks(picks: DataFrame, prints: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
-    """Buy each pick at the last print at or before its cycle, sell at the last print at
-    or before cycle + hold; profit is one share, long, no fees.
+def price_picks(picks: DataFrame, prints: DataFrame, hold_seconds: int = HOLD_SECONDS,
+                at_col: str = "cycle_ts") -> DataFrame:
+    """Buy each pick at the last print at or before ``at_col``, sell at the last print at
+    or before ``at_col`` + hold; profit is one share, long, no fees.
 
     Both legs go through one as-of lookup (one pass over the prints), then
     are put side by side again per pick.
     """
     key = picks.columns
     legs = (picks.withColumn("_leg", F.explode(F.array(F.lit(0), F.lit(1))))
-            .withColumn("_at", F.when(F.col("_leg") == 0, F.col("cycle_ts"))
-                        .otherwise(hold_end("cycle_ts", hold_seconds))))
+            .withColumn("_at", F.when(F.col("_leg") == 0, F.col(at_col))
+                        .otherwise(hold_end(at_col, hold_seconds))))
     priced = last_print_asof(legs, prints, "_at", price_out="_price", ts_out="_match_ts")
     both = priced.groupBy(*key).agg(
         F.max(F.when(F.col("_leg") == 0, F.col("_price"))).alias("buy_price"),
@@ -74,6 +75,27 @@ def price_picks(picks: DataFrame, prints: DataFrame, hold_seconds: int = HOLD_SE
     return both.withColumn("profit", F.col("sell_price") - F.col("buy_price"))
 
 
+def signals_to_trades(scored: DataFrame, prints: DataFrame, as_of=None, k: int = PICKS,
+                      hold_seconds: int = HOLD_SECONDS, score: str = "score") -> DataFrame:
+    """Every session cycle's top-k picks of any score column, priced at the cycle and
+    ``hold_seconds`` later.  With ``as_of``, only picks whose exit is due by then are
+    priced; the rest are returned with status ``open`` and no exit.
+
+    ``scored`` holds ``cycle_ts, symbol`` and the score; one lazy plan, no clock.
+    """
+    cands = scored.withColumnRenamed(score, "score") if score != "score" else scored
+    picks = session_picks(cands, k).select("cycle_ts", "symbol", "rank", "score")
+    if as_of is None:
+        return price_picks(picks, prints, hold_seconds).withColumn("status", F.lit("closed"))
+    due = hold_end("cycle_ts", hold_seconds) <= F.lit(as_of).cast("timestamp")
+    closed = price_picks(picks.where(due), prints, hold_seconds).withColumn("status", F.lit("closed"))
+    still_open = picks.where(~due).select(
+        *picks.columns, F.lit(None).cast("double").alias("buy_price"),
+        F.lit(None).cast("timestamp").alias("sell_ts"), F.lit(None).cast("double").alias("sell_price"),
+        F.lit(None).cast("double").alias("profit"), F.lit("open").alias("status"))
+    return closed.unionByName(still_open)
+
+
 def session_picks(cand: DataFrame, k: int = PICKS) -> DataFrame:
     """Top-k picks of each cycle that falls inside the regular session."""
     return top_k_per_group(cand.where(in_session("cycle_ts")), "cycle_ts", "score", k)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import stream_table
 from tickloom.functions.calendar import in_session
-from tickloom.operators.asof import last_print_asof
 from tickloom.operators.filters import drop_incomplete
 from tickloom.plans.positions import HOLD_SECONDS, close_positions, hold_end
 from tickloom.schemas import FEATURE_COLUMNS
@@ -157,9 +156,10 @@ def _price_due(spark: SparkSession, pending_path: str, ledger_path: str, prints:
     if path_has_files(spark, ledger_path):
         pending = pending.join(spark.read.parquet(ledger_path).select("symbol", "buy_ts"),
                                ["symbol", "buy_ts"], "left_anti")
-    bought = last_print_asof(pending, prints, "buy_ts", price_out="buy_price", ts_out="_bt")
-    sold = last_print_asof(bought, prints, "sell_ts", price_out="sell_price", ts_out="_st")
-    trades = sold.withColumn("profit", F.col("sell_price") - F.col("buy_price")).select(*LEDGER_COLUMNS)
+    from tickloom.plans.ranking import price_picks
+
+    priced = price_picks(pending.drop("sell_ts"), prints, hold_seconds, at_col="buy_ts")
+    trades = priced.select(*LEDGER_COLUMNS)
     trades.write.mode("append").parquet(ledger_path)
 
 
