@@ -1,7 +1,7 @@
 """Rolling refits: a forest refitted at each cycle on the trailing sessions known then.
 
 Each refit is an ordinary distributed MLlib fit over a filtered slice of one
-checkpointed feature table, so no training set ever passes through the driver
+day-partitioned feature table, so no training set ever passes through the driver
 or a single task.  Refits are independent, so several run concurrently as
 separate Spark jobs; each writes its predictions to its own folder, and a
 rerun skips refits whose folder is complete (a crashed backtest resumes).
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.calendar import ny_date
 from tickloom.operators import model as m
 from tickloom.operators.indicators import add_features, forward
-from tickloom.session import ensure_checkpoint_dir
+from tickloom.plans.common import write_by_day
+from tickloom.session import fresh_path
 
 BAR_MINUTES = 15
 TRAILING_SESSIONS = 5
@@ -58,8 +59,13 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
     Returns ``refit_ts, symbol, bar_ts, cycle_ts, close, predicted_return, fwd_ret,
     train_rows`` read back from ``out_path`` (one folder per refit).
     """
-    ensure_checkpoint_dir(spark)
-    feats = refit_features(bars).checkpoint(eager=True)
+    # The feature table is written once, partitioned by trading day, so each
+    # refit reads only its trailing sessions and the day it scores (partition
+    # pruning): a refit's I/O is bounded by its window, not by the history.
+    feats_path = fresh_path(spark, "refit_features")
+    computed = refit_features(bars)
+    write_by_day(computed, feats_path)
+    feats = spark.read.schema(computed.schema).parquet(feats_path)
 
     # The calendar of cycles and trading dates: one row per bar time / per date,
     # bounded by the length of the history, not by symbols or prints.
@@ -96,9 +102,14 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
         train = complete.where(F.col("day").isin(window_days) & (F.col("label_ts") <= F.lit(t)))
         model = m.fit_forest(train, num_trees=num_trees, seed=seed, max_depth=max_depth,
                              partitions=m.training_partitions(n))
-        score = scorable.where(F.col("cycle_ts") >= F.lit(t))
+        # A bar closing at or after t lies on the day holding t or later (one day of
+        # slack for bars that close after midnight); one closing before t_next lies on
+        # a day whose first close precedes t_next.
+        score = scorable.where((F.col("day") >= F.lit(days[max(0, known - 2)]))
+                               & (F.col("cycle_ts") >= F.lit(t)))
         if t_next is not None:
-            score = score.where(F.col("cycle_ts") < F.lit(t_next))
+            last_day = days[max(0, bisect.bisect_left(first_close, t_next) - 1)]
+            score = score.where((F.col("day") <= F.lit(last_day)) & (F.col("cycle_ts") < F.lit(t_next)))
         preds = m.predict_returns(model, score).select(
             F.lit(t).cast("timestamp").alias("refit_ts"), "symbol", "bar_ts", "cycle_ts", "close",
             "predicted_return", "fwd_ret", F.lit(n).cast("long").alias("train_rows"))
