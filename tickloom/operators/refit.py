@@ -29,6 +29,7 @@ from tickloom.session import fresh_path
 
 BAR_MINUTES = 15
 TRAILING_SESSIONS = 5
+MAX_PARALLEL_FITS = 32
 
 
 def _bar_close(c: str = "bar_ts"):
@@ -52,13 +53,20 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
                   sessions: int = TRAILING_SESSIONS, refit_every: int = 1,
-                  parallel_fits: int = 8, num_trees: int = m.NUM_TREES,
+                  parallel_fits: int | None = None, num_trees: int = m.NUM_TREES,
                   seed: int = m.SEED, max_depth: int = m.MAX_DEPTH) -> DataFrame:
     """Refit at every ``refit_every``-th cycle and score the bars up to the next refit.
 
     Returns ``refit_ts, symbol, bar_ts, cycle_ts, close, predicted_return, fwd_ret,
     train_rows`` read back from ``out_path`` (one folder per refit).
+
+    ``parallel_fits`` refits are submitted at once (default: twice the cluster's
+    default parallelism, at most ``MAX_PARALLEL_FITS``).  Small fits are bound by
+    per-job scheduling, so overlapping them keeps the executors busy; the cap
+    keeps the driver's thread count and scheduler queue bounded on a large cluster.
     """
+    if parallel_fits is None:
+        parallel_fits = min(MAX_PARALLEL_FITS, 2 * spark.sparkContext.defaultParallelism)
     # The feature table is written once, partitioned by trading day, so each
     # refit reads only its trailing sessions and the day it scores (partition
     # pruning): a refit's I/O is bounded by its window, not by the history.
