@@ -87,12 +87,22 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
     scorable = m.scoring_rows(feats)
     # Training-row counts per (day, label time): one small table for the whole
     # calendar, so each refit knows its size without a counting job of its own.
-    label_counts = [(r[0], r[1], r[2]) for r in
-                    complete.groupBy("day", "label_ts").count().collect()]
+    # Kept per day as label times with running totals, so a refit's count is one
+    # binary search per window day rather than a scan of the whole calendar.
+    per_day: dict = {}
+    for d, lt, c in sorted((r[0], r[1], r[2]) for r in
+                           complete.groupBy("day", "label_ts").count().collect()):
+        times, totals = per_day.setdefault(d, ([], []))
+        times.append(lt)
+        totals.append((totals[-1] if totals else 0) + c)
 
     def rows_for(window_days, t) -> int:
-        wanted = set(window_days)
-        return sum(c for d, lt, c in label_counts if d in wanted and lt <= t)
+        n = 0
+        for d in window_days:
+            times, totals = per_day.get(d, ((), ()))
+            k = bisect.bisect_right(times, t)
+            n += totals[k - 1] if k else 0
+        return n
 
     def run(i: int) -> None:
         t = refits[i]
