@@ -3,10 +3,11 @@
 Spark has no as-of join and an inequality join grows with probes x prints per
 symbol, so the lookup is a union of probes and prints followed by a window
 ``last(..., ignorenulls)``.  To keep a symbol with a third of all prints from
-landing in one task, the window is partitioned by (symbol, UTC day) rather
-than by symbol, and a probe whose day holds no earlier print is answered from
-a small per-(symbol, day) "last print of the day" table in a second, cheap
-window.  Prints are first pruned to the (symbol, day) pairs that hold a probe.
+landing in one task, the window is partitioned by (symbol, UTC hour) rather
+than by symbol, and a probe whose hour holds no earlier print is answered from
+a small per-(symbol, hour) "last print of the hour" table in a second, cheap
+window.  Prints are first pruned to the (symbol, hour) pairs that hold a probe,
+so only the hours around probe times are shuffled, not whole days.
 
 Ordering is (time, prints before probes, seq): a print at exactly the probe
 time counts, and prints sharing a time are ordered by exchange sequence.
@@ -17,10 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.calendar import utc_date
 from tickloom.session import ensure_checkpoint_dir
 
 
+def _bucket(ts: str):
+    """The UTC hour holding ``ts``: the unit the lookup windows and prunes by."""
+    return F.date_trunc("hour", F.col(ts))
+
+
 def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
                     symbol_col: str = "symbol", price_out: str = "match_price",
                     ts_out: str = "match_ts", materialize: bool = True,
@@ -46,7 +51,7 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("_seq"),
         F.lit(None).cast("double").alias("_price"),
-    ).withColumn("_day", utc_date("_t"))
+    ).withColumn("_bucket", _bucket("_t"))
 
     t = prints.select(
         F.col("symbol").alias("_sym"),
@@ -54,33 +59,33 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
         F.lit(0).alias("_kind"),
         F.col("seq").alias("_seq"),
         F.col("price").alias("_price"),
-    ).withColumn("_day", utc_date("_t"))
+    ).withColumn("_bucket", _bucket("_t"))
 
-    probe_days = p.select("_sym", "_day").distinct()
-    t_same_day = t.join(probe_days, ["_sym", "_day"], "left_semi")
+    probe_buckets = p.select("_sym", "_bucket").distinct()
+    t_same = t.join(probe_buckets, ["_sym", "_bucket"], "left_semi")
 
     hit = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("ts"), F.col("_price").alias("price")))
-    w_day = (Window.partitionBy("_sym", "_day").orderBy("_t", "_kind", "_seq")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (p.unionByName(t_same_day, allowMissingColumns=True)
-                .withColumn("_m", F.last(hit, ignorenulls=True).over(w_day))
-                .where(F.col("_kind") == 1))
+    w_bucket = (Window.partitionBy("_sym", "_bucket").orderBy("_t", "_kind", "_seq")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = (p.unionByName(t_same, allowMissingColumns=True)
+            .withColumn("_m", F.last(hit, ignorenulls=True).over(w_bucket))
+            .where(F.col("_kind") == 1))
 
-    found = same_day.where(F.col("_m").isNotNull())
-    missing = same_day.where(F.col("_m").isNull()).drop("_m")
+    found = same.where(F.col("_m").isNotNull())
+    missing = same.where(F.col("_m").isNull()).drop("_m")
 
-    # Last print of each earlier (symbol, day), for probes whose own day had none.
+    # Last print of each earlier (symbol, hour), for probes whose own hour had none.
     probe_syms = p.select("_sym").distinct()
-    daily = (t.join(probe_syms, "_sym", "left_semi")
-             .groupBy("_sym", "_day")
-             .agg(F.max_by(F.struct(F.col("_t").alias("ts"), F.col("_price").alias("price")),
-                           F.struct("_t", "_seq")).alias("_d"))
-             .withColumn("_kind", F.lit(1)))
-    # Probes sort before the daily row of their own day, so only earlier days precede them.
-    w_sym = (Window.partitionBy("_sym").orderBy("_day", "_kind")
+    hourly = (t.join(probe_syms, "_sym", "left_semi")
+              .groupBy("_sym", "_bucket")
+              .agg(F.max_by(F.struct(F.col("_t").alias("ts"), F.col("_price").alias("price")),
+                            F.struct("_t", "_seq")).alias("_d"))
+              .withColumn("_kind", F.lit(1)))
+    # Probes sort before the row of their own hour, so only earlier hours precede them.
+    w_sym = (Window.partitionBy("_sym").orderBy("_bucket", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = (missing.withColumn("_kind", F.lit(0))
-               .unionByName(daily, allowMissingColumns=True)
+               .unionByName(hourly, allowMissingColumns=True)
                .withColumn("_m", F.last("_d", ignorenulls=True).over(w_sym))
                .where(F.col("_kind") == 0)
                .drop("_d"))
