@@ -16,16 +16,23 @@ from tickloom.operators.indicators import add_features
 from tickloom.operators.ranking import top_k
 from tickloom.plans.common import load_features, load_tick_bars, rounded
 from tickloom.plans.features import default_filled_rows, newest_complete_rows
-from tickloom.session import table_path_for
+from tickloom.session import ensure_checkpoint_dir, table_path_for
 
 PICKS = 3
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str, feats: DataFrame | None = None,
                  name: str = "return_forest") -> tuple[RandomForestRegressionModel, DataFrame]:
-    """Fit the pooled forest on all complete feature rows and save it; returns (model, training rows)."""
+    """Fit the pooled forest on all complete feature rows and save it; returns (model, training rows).
+
+    The training rows are checkpointed to the shared folder once: sizing the fit,
+    the fit's own passes and in-sample scoring then read them back instead of
+    rebuilding bars and indicators each time, and a lost executor does not
+    send the fit back to the raw tables.
+    """
     feats = load_features(spark, tables_dir) if feats is None else feats
-    train = m.training_rows(feats)
+    ensure_checkpoint_dir(spark)
+    train = m.training_rows(feats).checkpoint(eager=True)
     model = m.fit_forest(train)
     model.write().overwrite().save(table_path_for(spark, tables_dir, name))
     return model, train
