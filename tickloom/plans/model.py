@@ -83,7 +83,9 @@ def rank_signals(bars: DataFrame, k: int = PICKS, as_of=None, per_symbol: bool =
 
     if as_of is not None:
         bars = bars.where(F.col("bar_ts") + F.expr("INTERVAL 15 MINUTES") <= F.lit(as_of).cast("timestamp"))
-    feats = add_features(bars)
+    # Sizing the fit, its passes and scoring all read the features: build them once.
+    ensure_checkpoint_dir(bars.sparkSession)
+    feats = add_features(bars).checkpoint(eager=True)
     train = training_rows_as_of(bars, as_of) if as_of is not None else m.training_rows(feats)
     model = m.fit_forest(train)
     if model_path is not None:
