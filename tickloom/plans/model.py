@@ -22,20 +22,22 @@ PICKS = 3
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str, feats: DataFrame | None = None,
-                 name: str = "return_forest") -> tuple[RandomForestRegressionModel, DataFrame]:
-    """Fit the pooled forest on all complete feature rows and save it; returns (model, training rows).
-
-    The training rows are checkpointed to the shared folder once: sizing the fit,
-    the fit's own passes and in-sample scoring then read them back instead of
-    rebuilding bars and indicators each time, and a lost executor does not
-    send the fit back to the raw tables.
+                 name: str = "return_forest") -> tuple[RandomForestRegressionModel, DataFrame, DataFrame]:
+    """Fit the pooled forest on all complete feature rows and save it.
+
+    Returns (model, training rows, features).  The features are checkpointed to
+    the shared folder once: sizing the fit, the fit's own passes and any scoring
+    of the returned frames read them back instead of rebuilding bars and
+    indicators each time, and a lost executor does not send the job back to the
+    raw tables.
     """
     feats = load_features(spark, tables_dir) if feats is None else feats
     ensure_checkpoint_dir(spark)
-    train = m.training_rows(feats).checkpoint(eager=True)
+    feats = feats.checkpoint(eager=True)
+    train = m.training_rows(feats)
     model = m.fit_forest(train)
     model.write().overwrite().save(table_path_for(spark, tables_dir, name))
-    return model, train
+    return model, train, feats
 
 
 def load_model(spark: SparkSession, tables_dir: str, name: str = "return_forest") -> RandomForestRegressionModel:
@@ -45,7 +47,7 @@ def load_model(spark: SparkSession, tables_dir: str, name: str = "return_forest"
 def fit_return_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest (100 trees, seed 42, every feature at each split) and report
     training rows, trees and in-sample mean squared error."""
-    model, train = fit_and_save(spark, tables_dir)
+    model, train, _ = fit_and_save(spark, tables_dir)
     scored = m.predict_returns(model, train)
     err = m.mean_squared_error(scored)
     return err.select(F.col("rows").cast("long").alias("rows"),
@@ -55,8 +57,7 @@ def fit_return_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted next-bar return for every bar with all five features (label not needed)."""
-    feats = load_features(spark, tables_dir)
-    fit_and_save(spark, tables_dir, feats)
+    _, _, feats = fit_and_save(spark, tables_dir)
     model = load_model(spark, tables_dir)
     scored = m.predict_returns(model, m.scoring_rows(feats))
     return scored.select("symbol", "bar_ts", "predicted_return")
@@ -122,7 +123,7 @@ def tick_signal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minimum slice from trade prints: prints -> 15-minute bars -> features -> forest ->
     the three symbols with the highest predicted next-bar return."""
     feats = add_features(load_tick_bars(spark, tables_dir))
-    model, _ = fit_and_save(spark, tables_dir, feats, name="tick_return_forest")
+    model, _, feats = fit_and_save(spark, tables_dir, feats, name="tick_return_forest")
     return rank_by_forest(model, newest_complete_rows(feats))
 
 
