@@ -12,7 +12,7 @@ import base64
 import heapq
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -146,10 +146,11 @@ def encode_texts(texts: list[str], cache: _Merged) -> Iterator[tuple[list[int],
             yield ids, [y - cut[a] for y in cut[a + 1:b + 1]]
 
 
-def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None,
+           keep: Sequence[str] = ()) -> DataFrame:
     """Encode every text: the id, ``ids`` and ``piece_ends`` (byte offsets of the pieces' ends).
 
-    A null text counts as empty and has no ids.  One row comes back for every row, so repeated
+    Columns named in ``keep`` follow unchanged.  A null text counts as empty and has no ids.  One row comes back for every row, so repeated
     ids stay repeated.  No text is treated as a special token.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
@@ -161,11 +162,13 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank
                 part = batch.slice(k, 512)
                 found = list(encode_texts([t or "" for t in part.column(1).to_pylist()], cache))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x for x, _ in found], pa.list_(pa.int32())),
-                                                  pa.array([x for _, x in found], pa.list_(pa.int32()))], ["id", "ids", "piece_ends"])
+                                                  pa.array([x for _, x in found], pa.list_(pa.int32())), *part.columns[2:]], names)
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, ids array<int>, piece_ends array<int>").withColumnRenamed("id", id_col)
+    none = F.array().cast("array<int>")
+    source = docs.select(id_col, F.col(text_col).cast("string").alias("text"), *[F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)])
+    schema = docs.select(id_col, none.alias("ids"), none.alias("piece_ends"), *keep).schema
+    names = schema.names
+    return source.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ids_col: str = "ids", ranks_path: str | None = None) -> DataFrame:
