@@ -21,7 +21,7 @@ from tickloom.llm.skew import attach
 
 _SLOTS = 64
 _BUCKET_ROWS = 4096
-_BLOCK_FEATURES = 400_000
+_BLOCK_FEATURES = 4_000_000
 _EDGES = "a long, b long"
 
 
