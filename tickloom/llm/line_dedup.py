@@ -1,84 +1,70 @@
 """Removal of repeated line runs, by prefix doubling over the documents' line sequences.
 
-Every line is a symbol and every line's position begins a suffix.  Suffixes that agree in their
-first ``2 ** k`` lines share a rank; a rank of the next level is a pair of ranks of this one, and
-suffixes that no other agrees with are dropped on the way.  Two overlapping ranks compare runs of
-any length, so the suffixes that share a run, an interval of common prefixes, meet in one group:
-its first member keeps the run and the others lose it.  All steps are DataFrame expressions.
+Every line with a word in it is a symbol, and every symbol's position begins a suffix.  Level k names
+the first ``2 ** k`` lines of each suffix; a name of the next level joins two names of this one.  The
+levels give the shortest run of enough words that begins, or ends, at any line, and its name.  A
+longer repeated run is an interval of such runs.  Runs of one name are grouped over all documents:
+the first keeps its lines and the others lose them.  All steps are DataFrame expressions, and only
+the names of runs are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.skew import attach
 
 LEAST_WORDS = 50
 _DOC = ["id", "version"]
-_BLANKS = r"[\x20\x09-\x0D]+"
+# The SQL parser takes one of the two backslashes.
+_WORD = r"[^\\x20\\x09-\\x0D]+"
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
-                        F.posexplode(F.split(text_col, "\n", -1)).alias("line", "content"))
-            .select(*_DOC, "line", F.size(F.array_remove(F.split("content", _BLANKS), "")).cast("long").alias("words"),
-                    F.struct(F.xxhash64("content"), F.xxhash64(F.lit(1), "content")).alias("symbol"))
-            .dropDuplicates([*_DOC, "line"]))
+def _shortest_runs(rows: DataFrame, symbols: str, least_words: int, seed: int) -> DataFrame:
+    """Add ``runs``: for each symbol the shortest run from it on that has ``least_words`` words.
 
-
-def _runs(lines: DataFrame, least_words: int) -> DataFrame:
-    """The shortest run of enough words from each line on, and the shortest up to each line.
-
-    A longer repeated run is covered by the runs of this kind inside it.
+    ``symbols`` is an array of line, words and a name of two hashes.  A run holds the line at either
+    end and its own name, which depends on its lines and ``seed`` alone.
     """
-    doc = Window.partitionBy(*_DOC)
-    until = F.sum("words").over(doc.orderBy("line"))
-    counted = lines.withColumn("until", until).withColumn("before", F.col("until") - F.col("words")).withColumn("all", F.sum("words").over(doc))
-    last = F.max("line").over(doc.orderBy("before").rangeBetween(0, least_words - 1))
-    first = F.min("line").over(doc.orderBy("until").rangeBetween(1 - least_words, 0))
-    ends = counted.select(*_DOC, "line", "before", "until", "all", last.alias("last"), first.alias("first"))
-    onward = ends.where(F.col("all") - F.col("before") >= least_words).select(*_DOC, F.col("line").alias("start"), F.col("last").alias("end"))
-    back = ends.where(F.col("until") >= least_words).select(*_DOC, F.col("first").alias("start"), F.col("line").alias("end"))
-    return onward.unionByName(back).distinct()
-
-
-def _ranked(suffixes: DataFrame, key: Column, at: str) -> DataFrame:
-    """Add ``rank``, the first position with the same ``key``, where there are several."""
-    keyed = suffixes.withColumn("key", key).withColumn("place", F.struct(*_DOC, at))
-    groups = keyed.groupBy("key").agg(F.min("place").alias("rank"), F.count("*").alias("copies")).where("copies > 1")
-    return attach(keyed.drop("rank"), groups, "key", "copies")
+    levels = [symbols]
+    for k in range((least_words - 1).bit_length() - 1):
+        now, after = levels[-1], f"get({levels[-1]}, i + {1 << k})"
+        levels.append(f"level_{k + 1}")
+        rows = rows.withColumn(levels[-1], F.expr(
+            f"transform({now}, (x, i) -> struct(x.words + {after}.words as words, "
+            f"xxhash64(x.one, {after}.one) as one, xxhash64(x.two, {after}.two) as two))"))
+    run = F.expr(f"transform({symbols}, (x, i) -> struct(x.line as line, i as at, 0L as words, {seed}L as one, {seed}L as two))")
+    rows = rows.withColumn("runs", run)
+    for k, level in reversed(list(enumerate(levels))):
+        block = f"get({level}, r.at)"
+        rows = rows.withColumn("runs", F.expr(
+            f"transform(runs, r -> if(coalesce(r.words + {block}.words < {least_words}, false), struct(r.line as line, "
+            f"r.at + {1 << k} as at, r.words + {block}.words as words, xxhash64(r.one, {block}.one) as one, "
+            f"xxhash64(r.two, {block}.two) as two), r))"))
+    last = f"get({symbols}, r.at)"
+    ended = F.expr(f"transform(filter(runs, r -> {last} is not null and r.words + {last}.words >= {least_words}), r -> struct("
+                   f"least(r.line, {last}.line) as start, greatest(r.line, {last}.line) as end, "
+                   f"struct(xxhash64(r.one, {last}.one) as one, xxhash64(r.two, {last}.two) as two) as key))")
+    return rows.withColumn("runs", ended).drop(*levels[1:])
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Later copies of line runs of at least ``least_words`` words: id, version, start, end.
 
     ``version`` is a hash of the text, ``start`` and ``end`` are line numbers from 0, both
-    included; the runs of a document neither overlap nor touch.  The copy in the document of the
-    smallest id, and there the topmost, is not listed.
+    included; the runs of a document neither overlap nor touch.  Lines without a word are passed
+    over.  The copy in the document of the smallest id, and there the topmost, is not listed.
     """
-    lines = _lines(docs, id_col, text_col).checkpoint()
-    suffixes = _ranked(lines.select(*_DOC, "line", "symbol"), F.col("symbol"), "line").select(*_DOC, "line", "rank").checkpoint()
-    begin = suffixes.select(*_DOC, F.col("line").alias("start"))
-    runs = _runs(lines, least_words).join(begin, [*_DOC, "start"], "left_semi").withColumn("length", F.expr("end - start + 1")).checkpoint()
-    longest = runs.agg(F.max("length")).first()[0] or 0
-    later, step = None, 1
-    while step <= longest:
-        head = suffixes.select(*_DOC, F.col("line").alias("start"), F.col("rank").alias("head"))
-        tail = suffixes.select(*_DOC, F.col("line").alias("middle"), F.col("rank").alias("tail"))
-        level = (runs.where(f"length >= {step} and length < {2 * step}").withColumn("middle", F.col("end") - (step - 1))
-                 .join(head, [*_DOC, "start"]).join(tail, [*_DOC, "middle"])
-                 .select(*_DOC, "start", "end", "length", "head", "tail").checkpoint())
-        found = _ranked(level, F.struct("length", "head", "tail"), "start").where("place > rank").select(*_DOC, "start", "end")
-        later = found if later is None else later.unionByName(found)
-        onward = Window.partitionBy(*_DOC).orderBy("line").rangeBetween(step, step)
-        pairs = suffixes.withColumn("next", F.first("rank").over(onward)).where("next is not null").checkpoint()
-        suffixes = _ranked(pairs, F.struct("rank", "next"), "line").select(*_DOC, "line", "rank").checkpoint()
-        step *= 2
-        if suffixes.isEmpty():
-            break
-    if later is None:
-        return runs.select(*_DOC, "start", "end")
+    symbol = F.expr(f"filter(transform(split(text, '\\n', -1), (x, i) -> struct(i as line, cast(regexp_count(x, '{_WORD}') as bigint) as words, "
+                    "xxhash64(x) as one, xxhash64(1, x) as two)), x -> x.words > 0)")
+    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    lines = lines.select(*_DOC, symbol.alias("down")).withColumn("up", F.reverse("down"))
+    lines = _shortest_runs(lines, "down", least_words, 0).withColumnRenamed("runs", "from_here")
+    lines = _shortest_runs(lines, "up", least_words, 1)
+    runs = lines.select(*_DOC, F.inline(F.concat("from_here", "runs"))).withColumn("place", F.struct(*_DOC, "start")).checkpoint()
+    groups = runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    later = attach(runs, groups, "key", "copies").where("place > first").select(*_DOC, "start", "end")
     earlier = Window.partitionBy(*_DOC).orderBy("start", "end")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (later.withColumn("apart", F.when(F.col("start") <= reach + 1, 0).otherwise(1))
