@@ -54,9 +54,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     typed = (attach(records, groups, "content", "copies")
              .withColumn("record_type", F.when(response, "response").otherwise("revisit")))
     typed.select("id", "content", _header(archived_at).alias("header")).write.parquet(f"{folder}/headers")
-    kept = groups.select(F.col("content").alias("name"), "keep_id")
-    (named.join(kept, named["id"].eqNullSafe(kept["keep_id"]) & (named["content"] == kept["name"]), "left_semi")
-     .select("content", "payload").dropDuplicates(["content"]).write.parquet(f"{folder}/payloads"))
+    # The join's keys also tell repeated rows apart, so payloads are shuffled once.
+    owner = F.coalesce(F.col("id").cast("string"), F.lit("none"))
+    kept = groups.select("content", F.coalesce(F.col("keep_id").cast("string"), F.lit("none")).alias("owner"))
+    (named.select("content", owner.alias("owner"), "payload").join(kept, ["owner", "content"], "left_semi")
+     .dropDuplicates(["owner", "content"]).select("content", "payload").write.parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
