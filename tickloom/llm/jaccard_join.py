@@ -151,6 +151,53 @@ def _plausible(percent: int):
     return run
 
 
+def _similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect the sets as all links between similar ones do.
+
+    Sets are looked up by their features.  ``held`` counts, for each feature, the sets that are not
+    connected yet, so a set that shares too little with those is passed over at once.
+    """
+    size = np.array([len(s) for s in sets])
+    start = np.cumsum(size) - size
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    held = np.bincount(number)
+    left = np.ones(len(sets), bool)
+
+    def lookup() -> tuple[np.ndarray, np.ndarray]:
+        used = left[owner]
+        order = np.argsort(number[used], kind="stable")
+        return owner[used][order], np.concatenate([[0], np.cumsum(held)])
+
+    def connect(x: int) -> None:
+        left[x] = False
+        held[number[start[x]:start[x] + size[x]]] -= 1
+
+    (holders, cuts), stale, edges = lookup(), 0, []
+    for root in range(len(sets)):
+        if not left[root]:
+            continue
+        connect(root)
+        queue = [root]
+        while queue:
+            x = queue.pop()
+            stale += size[x]
+            own = number[start[x]:start[x] + size[x]]
+            own = own[held[own] > 0]
+            if 100 * len(own) < percent * size[x]:
+                continue
+            if 2 * stale > len(holders):
+                (holders, cuts), stale = lookup(), 0
+            count = cuts[own + 1] - cuts[own]
+            place = np.repeat(cuts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(holders[place], minlength=len(sets))
+            for y in np.flatnonzero(left & (100 * both >= percent * (size + size[x] - both))).tolist():
+                connect(y)
+                edges.append((root, y))
+                queue.append(y)
+    return edges
+
+
 def _compare(width: int, percent: int):
     """Edges between classes of one block whose shingle sets really are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,20 +213,7 @@ def _compare(width: int, percent: int):
                         sets.append(features[a:b])
             if len(sets) < 2:
                 continue
-            size = np.array([len(s) for s in sets])
-            start = np.cumsum(size) - size
-            _, number = np.unique(np.concatenate(sets), return_inverse=True)
-            mark = np.zeros(int(number.max()) + 1, bool)
-
-            def linked(x, others):
-                mark[number[start[x]:start[x] + size[x]]] = True
-                inside = np.repeat(np.isin(np.arange(len(size)), others), size)
-                ends = np.cumsum(size[others])
-                both = np.add.reduceat(mark[number[inside]].astype(np.int64), ends - size[others])
-                mark[number[start[x]:start[x] + size[x]]] = False
-                return 100 * both >= percent * (size[others] + size[x] - both)
-
-            edges = _forest(len(sets), linked)
+            edges = _similar(sets, percent)
             yield pa.RecordBatch.from_arrays([pa.array([names[x] for x, _ in edges], pa.int64()),
                                               pa.array([names[y] for _, y in edges], pa.int64())], ["a", "b"])
     return run
