@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,7 +39,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Exact columns first, so that the last digits of a double cannot change the order."""
+    exact = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, (float, tuple)))
+    return exact, tuple(f"{x:.6g}" if isinstance(x, float) else str(type(x)) for x in row)
 
 
 def rows_of_spark(df):
@@ -52,7 +54,7 @@ def rows_of_duck(con, sql):
 
 def close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return a == b or abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+        return a == b or abs(a - b) <= 1e-7 * max(abs(a), abs(b)) + 1e-9
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
     return a == b

@@ -26,8 +26,9 @@ LABEL = "fwd_ret"
 NUM_TREES = 100
 SEED = 42
 MAX_DEPTH = 5
-ROWS_PER_TRAINING_PARTITION = 100_000
-MAX_TRAINING_PARTITIONS = 512
+# Partitions of every training set unless a fit names its own number.  The trees depend on this
+# number, so it never follows the data; raise it for a large cluster and keep it with the model.
+TRAINING_PARTITIONS = 8
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -51,18 +52,10 @@ def feature_array(df: DataFrame, out: str = "features") -> DataFrame:
     return assemble(df, out="_vec").withColumn(out, vector_to_array("_vec")).drop("_vec")
 
 
-def training_partitions(rows: int) -> int:
-    """Partition count for a training set: a function of its size only, so a fit is
-    repeatable for the same data while large sets still spread over the cluster."""
-    return max(1, min(MAX_TRAINING_PARTITIONS, rows // ROWS_PER_TRAINING_PARTITION + 1))
-
-
 def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, partitions: int | None = None,
+               max_depth: int = MAX_DEPTH, partitions: int = TRAINING_PARTITIONS,
                key=("symbol", "bar_ts")) -> RandomForestRegressionModel:
     """Fit the pooled forest on complete training rows (every feature used at each split)."""
-    if partitions is None:
-        partitions = training_partitions(train.count())
     data = (assemble(train.select(*key, *FEATURE_COLUMNS, LABEL))
             .select(*key, "features", F.col(LABEL).alias("label"))
             .repartition(partitions, *key)

@@ -52,11 +52,13 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 
 def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
-                  sessions: int = TRAILING_SESSIONS, refit_every: int = 1,
+                  sessions: int = TRAILING_SESSIONS, refit_every: int | None = 1,
                   parallel_fits: int | None = None, num_trees: int = m.NUM_TREES,
                   seed: int = m.SEED, max_depth: int = m.MAX_DEPTH) -> DataFrame:
     """Refit at every ``refit_every``-th cycle and score the bars up to the next refit.
 
+    With ``refit_every=None`` the forest is refitted once per session, at its first cycle.
+
     Returns ``refit_ts, symbol, bar_ts, cycle_ts, close, predicted_return, fwd_ret,
     train_rows`` read back from ``out_path`` (one folder per refit).
 
@@ -81,7 +83,7 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
     day_close = {r[0]: r[1] for r in feats.groupBy("day").agg(F.min("cycle_ts")).collect()}
     days = sorted(day_close)
     first_close = [day_close[d] for d in days]
-    refits = cycles[::refit_every]
+    refits = first_close if refit_every is None else cycles[::refit_every]
 
     complete = m.training_rows(feats)
     scorable = m.scoring_rows(feats)
@@ -118,8 +120,7 @@ def rolling_refit(spark: SparkSession, bars: DataFrame, out_path: str,
         if n == 0:
             return
         train = complete.where(F.col("day").isin(window_days) & (F.col("label_ts") <= F.lit(t)))
-        model = m.fit_forest(train, num_trees=num_trees, seed=seed, max_depth=max_depth,
-                             partitions=m.training_partitions(n))
+        model = m.fit_forest(train, num_trees=num_trees, seed=seed, max_depth=max_depth)
         # A bar closing at or after t lies on the day holding t or later (one day of
         # slack for bars that close after midnight); one closing before t_next lies on
         # a day whose first close precedes t_next.

@@ -21,7 +21,7 @@ from tickloom.plans.common import (
 from tickloom.schemas import BAR_COLUMNS
 from tickloom.session import table_path_for
 
-LOOKBACK_AS_OF = dt.datetime(2026, 3, 20, 17, 0, 0)
+LOOKBACK_AS_OF = dt.datetime(2026, 3, 20, 17, 0, 0, tzinfo=dt.timezone.utc)
 LOOKBACK_DAYS = 5
 
 

@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import read_table
+from tickloom.functions.prices import is_valid_price
 from tickloom.operators.bars import current_bars, ohlcv_bars, valid_prints
 from tickloom.operators.indicators import add_features
 from tickloom.session import use_utc
 
-REPORT_PLACES = 6
-
 FEATURE_REPORT = ["symbol", "bar_ts", "close", "ret", "fwd_ret", "sma_20", "momentum_5", "boll_width_30"]
 
 
-def rounded(df: DataFrame, cols, places: int = REPORT_PLACES) -> DataFrame:
-    """Round the named double columns for reporting.
-
-    Means and deviations depend on summation order in the last bits; reports
-    round them so results are stable across partitionings and engines.
-    """
-    cols = set(cols)
-    return df.select(*[F.round(c, places).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def load_current_bars(spark: SparkSession, tables_dir: str, keep_fetched_ts: bool = False) -> DataFrame:
     use_utc(spark)
     return current_bars(read_table(spark, tables_dir, "bar_history"), keep_fetched_ts)
@@ -35,6 +24,13 @@ def load_valid_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_prints(read_table(spark, tables_dir, "tick_prints"))
 
 
+def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints with a valid price, replays included: an as-of lookup finds the same price either way,
+    and can drop prints that no probe needs before anything is shuffled."""
+    use_utc(spark)
+    return read_table(spark, tables_dir, "tick_prints").where(is_valid_price("price"))
+
+
 def load_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ohlcv_bars(load_valid_prints(spark, tables_dir), minutes=15)
 

@@ -26,15 +26,13 @@ from tickloom.plans.common import (
     load_current_bars,
     load_features,
     load_tick_bars,
-    rounded,
     write_by_day,
 )
 from tickloom.schemas import FEATURE_COLUMNS
 from tickloom.session import table_path_for
 from tickloom.functions.calendar import ny_date
 
-DERIVED = ["sma_20", "boll_width_30"]
-REFIT_AS_OF = dt.datetime(2026, 3, 20, 17, 0, 0)
+REFIT_AS_OF = dt.datetime(2026, 3, 20, 17, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def simple_return(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def forward_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sma_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20-bar simple moving average of closes, missing until 20 non-null closes exist."""
     bars = load_current_bars(spark, tables_dir)
-    return rounded(bars.select("symbol", "bar_ts", ind.sma().alias("sma_20")), ["sma_20"])
+    return bars.select("symbol", "bar_ts", ind.sma().alias("sma_20"))
 
 
 def momentum_5(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def momentum_5(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_std_30(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample standard deviation of the last 30 closes (all 30 present)."""
     bars = load_current_bars(spark, tables_dir)
-    return rounded(bars.select("symbol", "bar_ts", ind.rolling_std().alias("std_30")), ["std_30"])
+    return bars.select("symbol", "bar_ts", ind.rolling_std().alias("std_30"))
 
 
 def bollinger_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def bollinger_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = load_current_bars(spark, tables_dir)
     upper, lower, width = ind.bollinger()
     out = bars.select("symbol", "bar_ts", upper.alias("upper"), lower.alias("lower"), width.alias("width"))
-    return rounded(out, ["upper", "lower", "width"])
+    return out
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +86,13 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path_for(spark, tables_dir, "features")
     write_by_day(feats, path)
     back = spark.read.parquet(path)
-    return rounded(back.select(*FEATURE_REPORT), DERIVED)
+    return back.select(*FEATURE_REPORT)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows usable for training: every feature and the label present and finite."""
     feats = feature_table(spark, tables_dir)
-    return rounded(drop_incomplete_op(feats, [*FEATURE_COLUMNS, "fwd_ret"]), DERIVED)
+    return drop_incomplete_op(feats, [*FEATURE_COLUMNS, "fwd_ret"])
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +100,7 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = drop_incomplete_op(feature_table(spark, tables_dir), [*FEATURE_COLUMNS, "fwd_ret"])
     arr = feature_array(rows)
     return arr.select("symbol", "bar_ts",
-                      F.transform("features", lambda x: F.round(x, 6)).alias("features"),
+                      "features",
                       F.col("fwd_ret").alias("label"))
 
 
@@ -112,7 +110,7 @@ def latest_cross_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = feats.agg(F.max("bar_ts").alias("_latest"))
     # One-row frame: bounded broadcast.
     out = feats.join(F.broadcast(latest), feats.bar_ts == latest._latest).drop("_latest")
-    return rounded(out.select("symbol", "bar_ts", "close", "ret", "sma_20", "momentum_5", "boll_width_30"), DERIVED)
+    return out.select("symbol", "bar_ts", "close", "ret", "sma_20", "momentum_5", "boll_width_30")
 
 
 def default_filled_rows(feats: DataFrame) -> DataFrame:
@@ -136,7 +134,7 @@ def fill_feature_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features over 15-minute bars built from trade prints instead of vendor bars."""
     bars = load_tick_bars(spark, tables_dir)
-    return rounded(ind.add_features(bars).select(*FEATURE_REPORT), DERIVED)
+    return ind.add_features(bars).select(*FEATURE_REPORT)
 
 
 def training_rows_as_of(bars: DataFrame, as_of: dt.datetime, interval_minutes: int = 15) -> DataFrame:
@@ -151,7 +149,7 @@ def training_rows_as_of(bars: DataFrame, as_of: dt.datetime, interval_minutes: i
 def training_set_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows for a refit at 2026-03-20 17:00 UTC, with no label from after it."""
     rows = training_rows_as_of(load_current_bars(spark, tables_dir), REFIT_AS_OF)
-    return rounded(rows.select(*FEATURE_REPORT), DERIVED)
+    return rows.select(*FEATURE_REPORT)
 
 
 def newest_complete_rows(feats: DataFrame) -> DataFrame:
@@ -163,16 +161,16 @@ def newest_complete_rows(feats: DataFrame) -> DataFrame:
 
 SIMPLE_RETURN_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, ret FROM feat"
 FORWARD_RETURN_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, fwd_ret FROM feat"
-SMA_20_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, round(sma_20, 6) AS sma_20 FROM feat"
+SMA_20_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, sma_20 FROM feat"
 MOMENTUM_5_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, momentum_5 FROM feat"
-ROLLING_STD_30_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, round(std_30, 6) AS std_30 FROM feat"
+ROLLING_STD_30_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT symbol, bar_ts, std_30 FROM feat"
 BOLLINGER_BANDS_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}
-SELECT symbol, bar_ts, round(mid_30 + 2 * std_30, 6) AS upper, round(mid_30 - 2 * std_30, 6) AS lower,
-       round((mid_30 + 2 * std_30) - (mid_30 - 2 * std_30), 6) AS width
+SELECT symbol, bar_ts, mid_30 + 2 * std_30 AS upper, mid_30 - 2 * std_30 AS lower,
+       (mid_30 + 2 * std_30) - (mid_30 - 2 * std_30) AS width
 FROM feat"""
 
-_FEATURE_SELECT = """symbol, bar_ts, "close", ret, fwd_ret, round(sma_20, 6) AS sma_20, momentum_5,
-       round(boll_width_30, 6) AS boll_width_30"""
+_FEATURE_SELECT = """symbol, bar_ts, "close", ret, fwd_ret, sma_20, momentum_5,
+       boll_width_30"""
 _COMPLETE = """"close" IS NOT NULL AND isfinite("close") AND ret IS NOT NULL AND isfinite(ret)
   AND fwd_ret IS NOT NULL AND isfinite(fwd_ret) AND sma_20 IS NOT NULL AND isfinite(sma_20)
   AND momentum_5 IS NOT NULL AND isfinite(momentum_5) AND boll_width_30 IS NOT NULL AND isfinite(boll_width_30)"""
@@ -184,11 +182,11 @@ FEATURE_TABLE_BUILD_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT {_F
 DROP_INCOMPLETE_SQL = f"WITH {CURRENT_BARS_SQL}, {features_sql()} SELECT {_FEATURE_SELECT} FROM feat WHERE {_COMPLETE}"
 FEATURE_MATRIX_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}
 SELECT symbol, bar_ts,
-       [round("close", 6), round(ret, 6), round(sma_20, 6), round(momentum_5, 6), round(boll_width_30, 6)] AS features,
+       ["close", ret, sma_20, momentum_5, boll_width_30] AS features,
        fwd_ret AS label
 FROM feat WHERE {_COMPLETE}"""
 LATEST_CROSS_SECTION_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}
-SELECT symbol, bar_ts, "close", ret, round(sma_20, 6) AS sma_20, momentum_5, round(boll_width_30, 6) AS boll_width_30
+SELECT symbol, bar_ts, "close", ret, sma_20, momentum_5, boll_width_30
 FROM feat WHERE bar_ts = (SELECT max(bar_ts) FROM feat)"""
 FILL_FEATURE_DEFAULTS_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()},
 complete AS (SELECT * FROM feat WHERE {_COMPLETE})
@@ -210,5 +208,5 @@ fb AS (
   WHERE rn = 1)"""
 
 STREAM_BAR_FEATURES_SQL = f"""WITH {FIRST_BARS_SQL}, {features_sql('fb')}
-SELECT symbol, bar_ts, "close", ret, round(sma_20, 6) AS sma_20, momentum_5, round(boll_width_30, 6) AS boll_width_30
+SELECT symbol, bar_ts, "close", ret, sma_20, momentum_5, boll_width_30
 FROM feat"""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import read_table
 from tickloom.functions.formats import double_text, ledger_time_text
-from tickloom.plans.common import rounded
 from tickloom.session import table_path_for, use_utc
 from tickloom.sources.ledger import CONSOLIDATED_COLUMNS, consolidate, parse_ledger_lines
 from tickloom.sources.ledger_sink import LEDGER_KEY, path_has_files
@@ -63,7 +62,7 @@ def ledger_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.abs(p) <= PROFIT_TOLERANCE, 1)).alias("flat"),
         F.median(hold).alias("median_hold_s"),
     )
-    return rounded(out, ["logged_profit", "profit"])
+    return out
 
 
 def export_rows(ledger: DataFrame) -> DataFrame:
@@ -79,55 +78,68 @@ def export_rows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def write_single_csv(rows: DataFrame, path: str, header) -> None:
-    """Write ``rows`` as one logical CSV: the header line first, then the rows.
+def append_csv(rows: DataFrame, path: str, mode: str, with_header: bool) -> None:
+    """Write text ``rows`` as CSV parts that read as one file when joined in name order.
 
-    Rows are rendered to text and written by many tasks; a global sort puts
-    the header in the first part file, so the parts concatenated in name
-    order form a single CSV with exactly one header line.
+    With a header, a global sort puts it first in the first part.
     """
-    line = F.concat_ws(",", *[F.col(c) for c in rows.columns])
-    body = rows.select(F.lit(1).alias("_k"), line.alias("value"))
-    head = rows.sparkSession.createDataFrame([(0, ",".join(header))], "_k int, value string")
-    head.unionByName(body).orderBy("_k", "value").select("value").write.mode("overwrite").text(path)
+    lines = rows.select(F.lit(1).alias("_k"), F.concat_ws(",", *rows.columns).alias("value"))
+    if with_header:
+        head = rows.sparkSession.createDataFrame([(0, ",".join(rows.columns))], "_k int, value string")
+        lines = head.unionByName(lines).orderBy("_k", "value")
+    lines.select("value").write.mode(mode).text(path)
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of such a file as text, without its one header line."""
+    rows = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).csv(path)
+    header = F.lit(True)
+    for c in columns:
+        header = header & F.col(c).eqNullSafe(F.lit(c))
+    return rows.where(~header)
 
 
 def ledger_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the consolidated ledger in the seven aligned columns (one text field each)
     and write it as one CSV with the seven-column header."""
-    rows = export_rows(consolidated_ledger(spark, tables_dir))
     path = table_path_for(spark, tables_dir, "ledger_export")
-    write_single_csv(rows, path, EXPORT_HEADER)
-    back = spark.read.option("header", True).schema(
-        ", ".join(f"`{c}` string" for c in EXPORT_HEADER)).csv(path)
-    return back.na.fill("")
+    append_csv(export_rows(consolidated_ledger(spark, tables_dir)).toDF(*EXPORT_HEADER), path, "overwrite", True)
+    return read_csv(spark, path, EXPORT_HEADER).na.fill("")
 
 
-def ledger_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge closed positions into the ledger so each (symbol, buy_ts) appears once.
+MERGED_COLUMNS = {"symbol": "string", "buy_ts": "timestamp", "sell_ts": "timestamp", "buy_price": "double",
+                  "sell_price": "double", "profit": "double", "source": "string"}
+
 
-    The ledger on disk is seeded from the consolidated ledger files (with a
-    header row, as a CSV-style text table) the first time; closed positions
-    not yet present are appended; a second run appends nothing.
+def merge_into_ledger(spark: SparkSession, path: str, recorded: DataFrame, closed: DataFrame) -> DataFrame:
+    """Append the trades that the CSV ledger at ``path`` lacks and return the whole ledger.
+
+    ``recorded`` trades win over ``closed`` ones of the same symbol and buy time.  A new ledger gets
+    a header line; a second run with the same trades appends nothing.
     """
+    columns = list(MERGED_COLUMNS)
+    known = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in LEDGER_KEY]
+    keys = lambda rows: rows.select(*[F.col(k).alias(f"known_{k}") for k in LEDGER_KEY])
+    recorded = recorded.withColumn("source", F.lit("ledger")).select(*columns)
+    closed = closed.withColumn("source", F.lit("new")).select(*columns).dropDuplicates(LEDGER_KEY)
+    trades = recorded.unionByName(closed.join(keys(recorded), known, "left_anti"))
+    stored = lambda: read_csv(spark, path, columns).select(*[F.col(c).cast(t).alias(c) for c, t in MERGED_COLUMNS.items()])
+    new_ledger = not path_has_files(spark, path)
+    if not new_ledger:
+        trades = trades.join(keys(stored()), known, "left_anti")
+    text = trades.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
+    append_csv(text, path, "append", new_ledger)
+    return stored()
+
+
+def ledger_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the trades of all ledger files and the closed positions into one CSV ledger in which
+    each (symbol, buy_ts) appears once, however often the job runs."""
     from tickloom.plans.positions import closed_out
 
     use_utc(spark)
-    path = table_path_for(spark, tables_dir, "merged_ledger")
-    cols = ["symbol", "buy_ts", "sell_ts", "buy_price", "sell_price", "profit", "source"]
-    if not path_has_files(spark, path):
-        existing = consolidated_ledger(spark, tables_dir).select(
-            "symbol", "buy_ts", "sell_ts", "buy_price", "sell_price", "profit",
-            F.lit("ledger").alias("source"))
-        existing.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    new = (closed_out(spark, tables_dir).where("status = 'closed'")
-           .select("symbol", "buy_ts", "sell_ts", "buy_price", "sell_price", "profit",
-                   F.lit("new").alias("source"))
-           .dropDuplicates(LEDGER_KEY)
-           .join(stored.select(*LEDGER_KEY), LEDGER_KEY, "left_anti"))
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    return merge_into_ledger(spark, table_path_for(spark, tables_dir, "merged_ledger"), consolidated_ledger(spark, tables_dir),
+                             closed_out(spark, tables_dir).where("status = 'closed'"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -172,7 +184,7 @@ FROM cons WHERE buy_price IS NOT NULL AND sell_price IS NOT NULL"""
 LEDGER_DAILY_SUMMARY_SQL = f"""WITH {LEDGER_LINES_SQL}
 SELECT (buy_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS trades,
        count(DISTINCT buy_ts)::BIGINT AS cycles, count(DISTINCT symbol)::BIGINT AS symbols,
-       round(sum(logged_profit), 6) AS logged_profit, round(sum(profit), 6) AS profit,
+       sum(logged_profit) AS logged_profit, sum(profit) AS profit,
        count(*) FILTER (WHERE profit > 1e-9)::BIGINT AS wins,
        count(*) FILTER (WHERE profit < -1e-9)::BIGINT AS losses,
        count(*) FILTER (WHERE abs(profit) <= 1e-9)::BIGINT AS flat,

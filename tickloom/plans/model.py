@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tickloom.operators import model as m
 from tickloom.operators.indicators import add_features
 from tickloom.operators.ranking import top_k
-from tickloom.plans.common import load_features, load_tick_bars, rounded
+from tickloom.plans.common import load_features, load_tick_bars
 from tickloom.plans.features import default_filled_rows, newest_complete_rows
-from tickloom.session import ensure_checkpoint_dir, table_path_for
+from tickloom.session import ensure_checkpoint_dir, fresh_path, table_path_for
 
 PICKS = 3
 
@@ -128,27 +128,23 @@ def tick_signal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refit_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the forest refitted at every cycle on the trailing five sessions.
-
-    Kept as a table under the shared folder; a rerun reuses finished refits.
-    """
+    """Predictions of the forest refitted at each session's first cycle on the trailing five sessions."""
     from tickloom.operators.refit import rolling_refit
     from tickloom.plans.common import load_current_bars
 
-    path = table_path_for(spark, tables_dir, "refit_predictions_every_cycle_5_sessions")
-    return rolling_refit(spark, load_current_bars(spark, tables_dir), path)
+    return rolling_refit(spark, load_current_bars(spark, tables_dir), fresh_path(spark, "session_refits"), refit_every=None)
 
 
-def rolling_refit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """At every 15-minute cycle, refit on the trailing five sessions known then and score
-    the bars up to the next refit: one row per scored bar with its refit time."""
+def session_refit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Once per session, refit on the trailing five sessions known then and score the bars
+    up to the next refit: one row per scored bar with its refit time."""
     return refit_predictions(spark, tables_dir).select(
         "refit_ts", "symbol", "bar_ts", "close", "predicted_return", "fwd_ret", "train_rows")
 
 
-def out_of_sample_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_refit_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean squared error of rolling-refit predictions against the realised next-bar
-    return, per refit cycle and overall (``refit_ts`` NULL)."""
+    return, per refit and overall (``refit_ts`` NULL)."""
     preds = refit_predictions(spark, tables_dir).where(F.col("fwd_ret").isNotNull())
     err = F.pow(F.col("fwd_ret") - F.col("predicted_return"), 2)
     per = preds.groupBy("refit_ts").agg(F.count(F.lit(1)).alias("rows"), F.avg(err).alias("mse"))
@@ -157,15 +153,15 @@ def out_of_sample_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.unionByName(overall)
 
 
-def forest_trade_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_forest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The paper-trading history with the refitted forest: each session cycle's top three
     predicted returns, bought at the cycle and sold 883 s later at the last prints."""
-    from tickloom.plans.common import load_valid_prints
+    from tickloom.plans.common import load_prices
     from tickloom.plans.ranking import price_picks, session_picks
 
     preds = refit_predictions(spark, tables_dir).select(
         "cycle_ts", "symbol", F.col("predicted_return").alias("score"))
     picks = session_picks(preds).select("cycle_ts", "symbol", "rank", "score")
-    priced = price_picks(picks, load_valid_prints(spark, tables_dir))
+    priced = price_picks(picks, load_prices(spark, tables_dir))
     return priced.select("cycle_ts", "symbol", "rank", F.col("score").alias("predicted_return"),
                          "buy_price", "sell_ts", "sell_price", "profit")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tickloom.catalog import read_table
 from tickloom.functions.formats import ledger_time_text
 from tickloom.operators.asof import last_print_asof
-from tickloom.plans.common import VALID_PRINTS_SQL, load_valid_prints
+from tickloom.plans.common import VALID_PRINTS_SQL, load_prices
 from tickloom.session import table_path_for, use_utc
 from tickloom.sources.positions import parse_positions, quarantined_positions
 
 HOLD_SECONDS = 883
-CLOSE_OUT_AS_OF = dt.datetime(2026, 3, 20, 0, 0, 0)
+CLOSE_OUT_AS_OF = dt.datetime(2026, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def load_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def format_trade_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entry_price_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position with the last valid print at or before its buy time, and the difference."""
     pos = load_positions(spark, tables_dir).select("doc_id", "pos", "symbol", "buy_ts", "buy_price")
-    priced = last_print_asof(pos, load_valid_prints(spark, tables_dir), "buy_ts")
+    priced = last_print_asof(pos, load_prices(spark, tables_dir), "buy_ts")
     return priced.select("doc_id", "pos", "symbol", "buy_ts", "buy_price", "match_ts", "match_price",
                          (F.col("buy_price") - F.col("match_price")).alias("diff"))
 
@@ -77,7 +77,7 @@ def close_positions(positions: DataFrame, prints: DataFrame, as_of: dt.datetime
 def exit_price_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions due by 2026-03-20 00:00 UTC with their exit: the last print at or before buy + 883 s."""
     pos = load_positions(spark, tables_dir).select("doc_id", "pos", "symbol", "buy_ts", "buy_price")
-    closed = close_positions(pos, load_valid_prints(spark, tables_dir), CLOSE_OUT_AS_OF).where("status = 'closed'")
+    closed = close_positions(pos, load_prices(spark, tables_dir), CLOSE_OUT_AS_OF).where("status = 'closed'")
     return closed.select("doc_id", "pos", "symbol", "buy_ts", "sell_ts", "price_ts", "sell_price")
 
 
@@ -87,7 +87,7 @@ CLOSE_OUT_COLUMNS = ["doc_id", "pos", "symbol", "buy_ts", "buy_price", "expected
 
 def closed_out(spark: SparkSession, tables_dir: str, as_of=CLOSE_OUT_AS_OF) -> DataFrame:
     pos = load_positions(spark, tables_dir)
-    return close_positions(pos, load_valid_prints(spark, tables_dir), as_of).select(*CLOSE_OUT_COLUMNS)
+    return close_positions(pos, load_prices(spark, tables_dir), as_of).select(*CLOSE_OUT_COLUMNS)
 
 
 def position_close_out(spark: SparkSession, tables_dir: str) -> DataFrame:

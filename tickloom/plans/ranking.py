@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.calendar import in_session
 from tickloom.operators.asof import last_print_asof
 from tickloom.operators.ranking import top_k, top_k_per_group
-from tickloom.plans.common import CURRENT_BARS_SQL, features_sql, load_features, load_valid_prints, rounded
+from tickloom.plans.common import CURRENT_BARS_SQL, features_sql, load_features, load_prices
 from tickloom.plans.features import newest_complete_rows
 from tickloom.plans.positions import HOLD_SECONDS, hold_end
 from tickloom.operators.filters import drop_incomplete
@@ -45,14 +45,14 @@ def top_k_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = newest_complete_rows(load_features(spark, tables_dir))
     scored = newest.select("symbol", "bar_ts", "close", mean_reversion_score().alias("score"))
     out = top_k(scored, "score", PICKS).select("symbol", "bar_ts", "close", "score", "rank")
-    return rounded(out, ["score"])
+    return out
 
 
 def top_k_per_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every cycle (in or out of session), the three best-scored symbols."""
     cand = scored_candidates(load_features(spark, tables_dir))
     out = top_k_per_group(cand, "cycle_ts", "score", PICKS)
-    return rounded(out.select("cycle_ts", "symbol", "close", "score", "rank"), ["score"])
+    return out.select("cycle_ts", "symbol", "close", "score", "rank")
 
 
 def price_picks(picks: DataFrame, prints: DataFrame, hold_seconds: int = HOLD_SECONDS,
@@ -105,9 +105,9 @@ def cycle_trade_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every session cycle's three best-scored symbols, priced from prints 883 s apart."""
     picks = session_picks(scored_candidates(load_features(spark, tables_dir)))
     priced = price_picks(picks.select("cycle_ts", "symbol", "rank", "score"),
-                         load_valid_prints(spark, tables_dir))
+                         load_prices(spark, tables_dir))
     out = priced.select("cycle_ts", "symbol", "rank", "score", "buy_price", "sell_ts", "sell_price", "profit")
-    return rounded(out, ["score"])
+    return out
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -123,7 +123,7 @@ newest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts DESC) AS rn
                  FROM feat WHERE {_SCORABLE}) WHERE rn = 1),
 scored AS (SELECT symbol, bar_ts, "close", sma_20 / "close" - 1 AS score FROM newest)
-SELECT symbol, bar_ts, "close", round(score, 6) AS score,
+SELECT symbol, bar_ts, "close", score,
        row_number() OVER (ORDER BY score DESC, symbol)::INTEGER AS rank
 FROM scored WHERE score IS NOT NULL AND NOT isnan(score)
 ORDER BY score DESC, symbol LIMIT 3"""
@@ -134,7 +134,7 @@ cand AS (
   FROM feat WHERE {_SCORABLE} AND isfinite(sma_20 / "close" - 1))"""
 
 TOP_K_PER_CYCLE_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}, {_CANDIDATES_SQL}
-SELECT cycle_ts, symbol, "close", round(score, 6) AS score, rank FROM (
+SELECT cycle_ts, symbol, "close", score, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY cycle_ts ORDER BY score DESC, symbol)::INTEGER AS rank FROM cand)
 WHERE rank <= 3"""
 
@@ -151,6 +151,6 @@ picks AS (
 bought AS (
   SELECT p.*, lp.price AS buy_price, p.cycle_ts + INTERVAL 883 SECOND AS sell_ts
   FROM picks p ASOF LEFT JOIN lp ON p.symbol = lp.symbol AND p.cycle_ts >= lp.ts)
-SELECT b.cycle_ts, b.symbol, b.rank, round(b.score, 6) AS score, b.buy_price, b.sell_ts,
+SELECT b.cycle_ts, b.symbol, b.rank, b.score, b.buy_price, b.sell_ts,
        lp.price AS sell_price, lp.price - b.buy_price AS profit
 FROM bought b ASOF LEFT JOIN lp ON b.symbol = lp.symbol AND b.sell_ts >= lp.ts"""

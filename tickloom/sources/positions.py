@@ -17,7 +17,9 @@ POSITION_COLUMNS = ["doc_id", "pos", "symbol", "buy_ts", "buy_price", "expected_
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_arr", F.from_json("body", POSITIONS_SCHEMA))
+    # Inside an object, a lone element or text behind the array makes the whole body invalid.
+    framed = F.concat(F.lit('{"rows":'), "body", F.lit("}"))
+    return docs.withColumn("_arr", F.from_json(framed, f"struct<rows:{POSITIONS_SCHEMA}>")["rows"])
 
 
 def strip_space(c):

@@ -46,22 +46,20 @@ def validate(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file: column keys ``metric|symbol`` (column 1..n) and its symbols in order."""
-    cells = F.split("text", ",")
-    h = lines.where(F.col("line_no").isin(1, 2)).select(
-        "file_name", "line_no", F.slice(cells, 2, 1_000_000).alias("_c"))
-    per_file = h.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("_c"))).alias("_metrics"),
-        F.max(F.when(F.col("line_no") == 2, F.col("_c"))).alias("_symbols"))
-    keys = F.zip_with("_metrics", "_symbols",
-                      lambda m, s: F.concat(F.lower(F.trim(m)), F.lit("|"), s))
-    return per_file.select("file_name", keys.alias("_keys"),
-                           F.array_distinct(F.filter("_symbols", lambda s: s != "")).alias("_syms"))
-
-
-def _value(cells, keys, metric, sym):
-    pos = F.array_position(keys, F.concat(F.lit(metric + "|"), sym))
-    raw = F.when(pos > 0, F.element_at(cells, (pos + 1).cast("int")))
+    """One row per file: its symbols in column order, each with the column of every metric."""
+    cells = lines.where(F.col("line_no").isin(1, 2)).select(
+        "file_name", "line_no", F.posexplode(F.split("text", ",")).alias("_at", "_cell"))
+    columns = cells.where("_at > 0").groupBy("file_name", "_at").agg(
+        F.max(F.when(F.col("line_no") == 1, F.lower(F.trim("_cell")))).alias("_metric"),
+        F.max(F.when(F.col("line_no") == 2, F.col("_cell"))).alias("symbol"))
+    symbols = columns.where("symbol <> ''").groupBy("file_name", "symbol").agg(
+        F.min("_at").alias("_first"), *[F.min(F.when(F.col("_metric") == m, F.col("_at"))).alias(m) for m in METRICS])
+    return symbols.groupBy("file_name").agg(
+        F.sort_array(F.collect_list(F.struct("_first", "symbol", *METRICS))).alias("_syms"))
+
+
+def _value(cells, at):
+    raw = F.get(cells, at)
     return F.when(raw != "", raw).try_cast("double")
 
 
@@ -79,13 +77,12 @@ def wide_to_long(lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         F.try_to_timestamp(F.get("_cells", 0), F.lit(SNAPSHOT_TIME_PATTERN)).alias("bar_ts"),
         F.explode(F.transform("_syms", lambda s: F.struct(
-            s.alias("symbol"),
-            *[_value(F.col("_cells"), F.col("_keys"), m, s).alias(m) for m in METRICS],
+            s["symbol"].alias("symbol"), *[_value(F.col("_cells"), s[m]).alias(m) for m in METRICS],
         ))).alias("_r"))
     return rows.select(
         "file_name", "line_no", F.col("_r.symbol").alias("symbol"), "bar_ts",
         *[F.col(f"_r.{m}").alias(m) for m in METRICS[:4]],
-        F.col("_r.volume").cast("long").alias("volume"))
+        F.col("_r.volume").try_cast("long").alias("volume"))
 
 
 def per_file_bars(long_rows: DataFrame) -> DataFrame:
@@ -125,14 +122,15 @@ def render_daily_files(bars: DataFrame, day_col: str = "day") -> DataFrame:
         )).alias("_order", "value"))
     header = header.select(day_col, F.col("_order").cast("long").alias("_order"), "value")
 
-    cell = F.struct("open", "high", "low", "close", "volume")
-    per_time = bars.groupBy(day_col, "bar_ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("symbol", cell))).alias("_m"))
-    joined = per_time.join(day_syms, day_col)
+    # Every bar time gets a cell for each symbol of its day, so a line is one sorted list.
+    grid = (bars.select(day_col, "bar_ts").distinct().join(day_syms, day_col)
+            .select(day_col, "bar_ts", F.explode("_syms").alias("symbol")))
+    cells = grid.join(bars.select(day_col, "bar_ts", "symbol", *METRICS), [day_col, "bar_ts", "symbol"], "left")
+    joined = cells.groupBy(day_col, "bar_ts").agg(
+        F.sort_array(F.collect_list(F.struct("symbol", *METRICS))).alias("_cells"))
 
     def block(metric):
-        return F.transform("_syms", lambda s: F.coalesce(
-            F.element_at("_m", s)[metric].cast("string"), F.lit("")))
+        return F.transform("_cells", lambda c: F.coalesce(c[metric].cast("string"), F.lit("")))
 
     line = F.concat_ws(",", F.date_format("bar_ts", SNAPSHOT_TIME_FORMAT),
                        *[block(m.lower()) for m in WRITE_METRIC_ORDER])

@@ -23,8 +23,9 @@ class StreamPaths:
         return cls(output=f"{root}/output", checkpoint=f"{root}/checkpoint", closeout=f"{root}/closeout")
 
 
-def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The job's table: what the stream appended plus what a final close-out added.
+def read_output(spark: SparkSession, paths: StreamPaths, key: list[str]) -> DataFrame:
+    """The job's table: what the stream appended, and of the last close-out the keys it has not
+    appended since.
 
     A file sink's folder is read through its own commit log, so rows added by
     a batch job live in a sibling folder and are unioned here.
@@ -33,7 +34,8 @@ def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
     out = spark.read.parquet(paths.output)
     if path_has_files(spark, paths.closeout):
-        out = out.unionByName(spark.read.parquet(paths.closeout))
+        rest = spark.read.parquet(paths.closeout).join(out.select(*key).distinct(), key, "left_anti")
+        out = out.unionByName(rest.select(*out.columns))
     return out
 
 
@@ -53,12 +55,6 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def last_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark the query reached (ISO text), if it has one."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
 def append_to_files(df: DataFrame, paths: StreamPaths, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> StreamingQuery:
     """Start an exactly-once file sink in append mode, processing what is available."""

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.catalog import stream_table
 from tickloom.functions.prices import nan_to_null
-from tickloom.session import fresh_path
+from tickloom.session import table_path_for
 from tickloom.streaming.common import StreamPaths, append_to_files, prepare, read_output, run_to_end
 
 # The state function runs in Python workers; ship this module's code with the
@@ -123,13 +123,13 @@ def run_bar_features(spark: SparkSession, tables_dir: str, paths: StreamPaths,
     prepare(spark)
     src = stream_table(spark, tables_dir, "bar_history", max_files)
     run_to_end(append_to_files(features_stream(src), paths))
-    return read_output(spark, paths)
+    return read_output(spark, paths, ["symbol", "bar_ts"])
 
 
 def stream_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream vendor bars into per-bar indicators (first download of each bar used)."""
-    paths = StreamPaths.under(fresh_path(spark, "streams", "bar_features"))
+    paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_bar_features"))
     out = run_bar_features(spark, tables_dir, paths)
     return out.select("symbol", "bar_ts", "close", "ret",
-                      F.round("sma_20", 6).alias("sma_20"), "momentum_5",
-                      F.round("boll_width_30", 6).alias("boll_width_30"))
+                      "sma_20", "momentum_5",
+                      "boll_width_30")

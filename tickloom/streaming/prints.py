@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,41 +9,47 @@ from tickloom.catalog import read_table, stream_table
 from tickloom.functions.prices import is_valid_price, resolve_price
 from tickloom.operators.bars import ohlcv_bars, valid_prints
 from tickloom.schemas import BAR_COLUMNS
-from tickloom.session import fresh_path
+from tickloom.session import table_path_for
+from tickloom.sources.ledger_sink import path_has_files
 from tickloom.streaming.common import (
     StreamPaths,
     append_to_files,
-    last_watermark,
     prepare,
     read_output,
     run_to_end,
 )
 
-# Replays repeat the whole row, arrival time included, so de-duplication state
-# only needs to live for a short span of arrival time.
-REPLAY_HORIZON = "1 hour"
 # How long a 15-minute bar waits for late prints (in print time) before it is final.
 BAR_LATENESS = "15 minutes"
 BAR_MINUTES = 15
-
-
-def dedup_prints_stream(prints: DataFrame) -> DataFrame:
-    """Each print once: duplicates of a tick_id within the replay horizon of its
-    first arrival are dropped (state is bounded by the horizon)."""
-    return prints.withWatermark("recv_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["tick_id"])
+BAR_KEY = ["symbol", "bar_ts"]
 
 
 def run_dedup_prints(spark: SparkSession, tables_dir: str, paths: StreamPaths,
                      max_files: int | None = None) -> DataFrame:
+    """Store each print once, however late or often it is replayed.
+
+    Replays repeat the arrival time too, so a batch is compared only with the stored prints of its
+    own arrival dates.  A batch that is run again replaces its own folder.
+    """
     prepare(spark)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["tick_id"]).withColumn("recv_day", F.to_date("recv_ts"))
+        if path_has_files(spark, paths.output):
+            stored = spark.read.parquet(paths.output).where(F.col("batch_id") != batch_id)
+            fresh = fresh.join(stored.select("tick_id", "recv_day"), ["tick_id", "recv_day"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("recv_day").parquet(f"{paths.output}/batch_id={batch_id}")
+
     src = stream_table(spark, tables_dir, "tick_prints", max_files)
-    run_to_end(append_to_files(dedup_prints_stream(src), paths))
-    return spark.read.parquet(paths.output)
+    run_to_end(src.writeStream.foreachBatch(on_batch).option("checkpointLocation", paths.checkpoint)
+               .trigger(availableNow=True).start())
+    return spark.read.parquet(paths.output).drop("batch_id", "recv_day")
 
 
 def stream_dedup_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trade prints into a de-duplicated prints table; returns the table."""
-    paths = StreamPaths.under(fresh_path(spark, "streams", "dedup_prints"))
+    paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_dedup_prints"))
     return run_dedup_prints(spark, tables_dir, paths).select(
         "tick_id", "symbol", "ts", "seq", "price", "size", "recv_ts")
 
@@ -59,37 +63,28 @@ def bars_stream(prints: DataFrame, minutes: int = BAR_MINUTES, lateness: str = B
     return ohlcv_bars(clean, minutes=minutes)
 
 
-def close_remaining_bars(spark: SparkSession, tables_dir: str, emitted: DataFrame,
-                         watermark: str | None, minutes: int = BAR_MINUTES) -> DataFrame:
-    """Bars the stream still held when its input ended: every window that had not
-    closed by the final watermark, built from its prints in one batch pass
-    (the time filter reaches the Parquet scan)."""
-    prints = read_table(spark, tables_dir, "tick_prints")
-    if watermark is not None:
-        cutoff = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).replace(tzinfo=None)
-        # The earliest window that may still be open ends after the watermark.
-        start = cutoff - dt.timedelta(minutes=minutes)
-        prints = prints.where(F.col("ts") >= F.lit(start).cast("timestamp"))
-    tail = ohlcv_bars(valid_prints(prints), minutes=minutes)
-    return tail.join(emitted.select("symbol", "bar_ts"), ["symbol", "bar_ts"], "left_anti")
-
-
 def run_tick_bars(spark: SparkSession, tables_dir: str, paths: StreamPaths, final: bool = True,
                   max_files: int | None = None) -> DataFrame:
+    """Emit the bars that have closed; with ``final``, also build every bar not emitted so far.
+
+    The final pass replaces the one of an earlier run, and a bar that the stream emits later takes
+    the place of its provisional row.
+    """
     prepare(spark)
     src = stream_table(spark, tables_dir, "tick_prints", max_files)
-    q = run_to_end(append_to_files(bars_stream(src), paths))
+    run_to_end(append_to_files(bars_stream(src), paths))
     if final:
-        emitted = read_output(spark, paths)
-        rest = close_remaining_bars(spark, tables_dir, emitted, last_watermark(q))
-        rest.select(*emitted.columns).write.mode("append").parquet(paths.closeout)
-    return read_output(spark, paths)
+        emitted = spark.read.parquet(paths.output)
+        bars = ohlcv_bars(valid_prints(read_table(spark, tables_dir, "tick_prints")), minutes=BAR_MINUTES)
+        rest = bars.join(emitted.select(*BAR_KEY), BAR_KEY, "left_anti")
+        rest.select(*emitted.columns).write.mode("overwrite").parquet(paths.closeout)
+    return read_output(spark, paths, BAR_KEY)
 
 
 def stream_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream prints into 15-minute bars, each appended once when its window closes;
     windows still open when the input ends are closed by a final pass."""
-    paths = StreamPaths.under(fresh_path(spark, "streams", "tick_bars"))
+    paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_tick_bars"))
     return run_tick_bars(spark, tables_dir, paths).select(*BAR_COLUMNS)
 
 
@@ -108,7 +103,7 @@ def run_quote_prices(spark: SparkSession, tables_dir: str, paths: StreamPaths,
 
 def stream_quote_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream quote polls into a tick table of resolved prices (one row per poll)."""
-    paths = StreamPaths.under(fresh_path(spark, "streams", "quote_prices"))
+    paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_quote_prices"))
     return run_quote_prices(spark, tables_dir, paths).select("poll_id", "symbol", "ts", "price", "source")
 
 

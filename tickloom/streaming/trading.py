@@ -12,8 +12,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +20,13 @@ from tickloom.functions.calendar import in_session
 from tickloom.operators.filters import drop_incomplete
 from tickloom.plans.positions import HOLD_SECONDS, close_positions, hold_end
 from tickloom.schemas import FEATURE_COLUMNS
-from tickloom.session import fresh_path
+from tickloom.session import table_path_for
 from tickloom.sources.ledger import consolidate, parse_ledger_lines
 from tickloom.sources.ledger_sink import path_has_files
 from tickloom.sources.positions import parse_positions
 from tickloom.streaming.common import (
     StreamPaths,
     append_to_files,
-    last_watermark,
     prepare,
     read_output,
     run_to_end,
@@ -71,12 +68,6 @@ def picks_stream(features: DataFrame, score=None, k: int = PICKS) -> DataFrame:
     return top_per_cycle(candidates(features, score).withWatermark("cycle_ts", CYCLE_LATENESS), k)
 
 
-def _cutoff(watermark: str | None) -> dt.datetime | None:
-    if watermark is None:
-        return None
-    return dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).replace(tzinfo=None)
-
-
 def run_cycle_picks(spark: SparkSession, features_path: str, paths: StreamPaths,
                     score=None, scorer=None) -> DataFrame:
     """Stream stored features into per-cycle picks; cycles still open at the end
@@ -89,24 +80,21 @@ def run_cycle_picks(spark: SparkSession, features_path: str, paths: StreamPaths,
     scorer = scorer or (lambda df: df)
     schema = spark.read.parquet(features_path).schema
     feats = scorer(spark.readStream.schema(schema).parquet(features_path))
-    q = run_to_end(append_to_files(picks_stream(feats, score), paths))
-    emitted = read_output(spark, paths)
+    run_to_end(append_to_files(picks_stream(feats, score), paths))
+    emitted = spark.read.parquet(paths.output)
     rest = top_per_cycle(candidates(scorer(spark.read.parquet(features_path)), score))
-    cutoff = _cutoff(last_watermark(q))
-    if cutoff is not None:
-        rest = rest.where(F.col("cycle_ts") > F.lit(cutoff).cast("timestamp"))
     rest = rest.join(emitted.select("cycle_ts").distinct(), "cycle_ts", "left_anti")
-    rest.select(*emitted.columns).write.mode("append").parquet(paths.closeout)
-    return read_output(spark, paths)
+    rest.select(*emitted.columns).write.mode("overwrite").parquet(paths.closeout)
+    return read_output(spark, paths, ["cycle_ts"])
 
 
 def stream_cycle_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bars -> indicators -> the top three scored symbols of each in-session cycle."""
-    root = fresh_path(spark, "streams", "cycle_picks")
+    root = table_path_for(spark, tables_dir, "stream_cycle_picks")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
     picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"))
-    return picks.select("cycle_ts", "symbol", "close", F.round("score", 6).alias("score"), "rank")
+    return picks.select("cycle_ts", "symbol", "close", "score", "rank")
 
 
 def stream_forest_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +108,6 @@ def stream_forest_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from tickloom.operators.model import predict_returns, scoring_rows
     from tickloom.plans.model import fit_and_save
-    from tickloom.session import table_path_for
 
     model_path = table_path_for(spark, tables_dir, "return_forest")
     if not path_has_files(spark, model_path):
@@ -130,7 +117,7 @@ def stream_forest_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     def scorer(df: DataFrame) -> DataFrame:
         return predict_returns(model, scoring_rows(df))
 
-    root = fresh_path(spark, "streams", "forest_picks")
+    root = table_path_for(spark, tables_dir, "stream_forest_picks")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
     picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"),
@@ -192,15 +179,15 @@ def _picks_folder(spark: SparkSession, picks: DataFrame, path: str) -> str:
 def stream_trade_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed picks priced once their 883-second hold ends, each appended once to the
     ledger; picks still open when the input ends are closed by a final run."""
-    from tickloom.plans.common import load_valid_prints
+    from tickloom.plans.common import load_prices
 
-    root = fresh_path(spark, "streams", "trade_ledger")
+    root = table_path_for(spark, tables_dir, "stream_trade_ledger")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
     picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"))
     picks_path = _picks_folder(spark, picks, root + "/picks_table")
-    ledger = run_trade_ledger(spark, picks_path, load_valid_prints(spark, tables_dir), root + "/ledger")
-    return ledger.select("symbol", "buy_ts", "buy_price", F.round("expected_return", 6).alias("expected_return"),
+    ledger = run_trade_ledger(spark, picks_path, load_prices(spark, tables_dir), root + "/ledger")
+    return ledger.select("symbol", "buy_ts", "buy_price", "expected_return",
                          "sell_ts", "sell_price", "profit")
 
 
@@ -248,7 +235,7 @@ def run_ledger_ingest(spark: SparkSession, tables_dir: str, root: str,
 
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest ledger files as they arrive into a consolidated ledger, each trade once."""
-    root = fresh_path(spark, "streams", "ledger_ingest")
+    root = table_path_for(spark, tables_dir, "stream_ledger_ingest")
     return run_ledger_ingest(spark, tables_dir, root)
 
 
@@ -293,7 +280,7 @@ def stream_position_close_out(spark: SparkSession, tables_dir: str) -> DataFrame
     purchase at the last print once prints up to then have arrived; close the rest at the end."""
     from tickloom.operators.bars import valid_prints
 
-    root = fresh_path(spark, "streams", "position_close_out")
+    root = table_path_for(spark, tables_dir, "stream_position_close_out")
     dedup = StreamPaths.under(root + "/prints")
     prints = valid_prints(run_dedup_prints(spark, tables_dir, dedup))
     return run_position_close_out(spark, tables_dir, prints, root + "/positions").select(*CLOSED_COLUMNS)
@@ -323,7 +310,7 @@ def _stream_sql(tail: str) -> str:
 
 
 STREAM_CYCLE_PICKS_SQL = _stream_sql("""
-SELECT cycle_ts, symbol, "close", round(score, 6) AS score, rank FROM picks""")
+SELECT cycle_ts, symbol, "close", score, rank FROM picks""")
 
 STREAM_TRADE_LEDGER_SQL = _stream_sql(""",
 vp AS (
@@ -334,7 +321,7 @@ bought AS (
   SELECT p.symbol, p.cycle_ts AS buy_ts, lp.price AS buy_price, p.score AS expected_return,
          p.cycle_ts + INTERVAL 883 SECOND AS sell_ts
   FROM picks p ASOF LEFT JOIN lp ON p.symbol = lp.symbol AND p.cycle_ts >= lp.ts)
-SELECT b.symbol, b.buy_ts, b.buy_price, round(b.expected_return, 6) AS expected_return, b.sell_ts,
+SELECT b.symbol, b.buy_ts, b.buy_price, b.expected_return, b.sell_ts,
        lp.price AS sell_price, lp.price - b.buy_price AS profit
 FROM bought b ASOF LEFT JOIN lp ON b.symbol = lp.symbol AND b.sell_ts >= lp.ts""")
 
