@@ -27,7 +27,7 @@ _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028,
 # What may follow an apostrophe as one piece.
 _ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 _SLICE_CHARS = 1 << 18
-_CACHE_PIECES = 500_000
+_CACHE_PIECES = 100_000
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:

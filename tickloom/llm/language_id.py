@@ -22,6 +22,8 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 3000
 _ROWS = 1 << 13
 _WIDTH = 16
+_SLICE_BYTES = 1 << 18
+_BATCH_ROWS = 512
 _LETTERS = np.array([97 <= b <= 122 for b in range(256)])
 _SIGNS = np.array([b if b >= 97 and b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -53,7 +55,7 @@ class LanguageModel:
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and calibrated probability of each text; ``und`` and 0 where it has no letter."""
         names, best = [], []
-        for row, offsets, data in text_slices(column):
+        for row, offsets, data in text_slices(column, _SLICE_BYTES):
             count = len(offsets) - 1
             rows, owner = _grams(offsets, data)
             total = np.maximum(np.bincount(owner, minlength=count), 1)
@@ -78,7 +80,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, offsets, data in text_slices(batch.column(1)):
+        for row, offsets, data in text_slices(batch.column(1), _SLICE_BYTES):
             rows, owner = _grams(offsets, data)
             key, count = np.unique(owner * _ROWS + rows, return_counts=True)
             cuts = np.searchsorted(key, np.arange(len(offsets)) * _ROWS)
@@ -98,10 +100,15 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null and text is not null")
     share = min(1.0, sample_texts / max(known.count(), 1))
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = picked.mapInArrow(_count, "lang string, rows array<int>, shares array<float>").toArrow().to_pydict()
-    order = sorted(range(len(sample["lang"])), key=lambda k: (sample["lang"][k], sample["rows"][k]))
-    languages = sorted(set(sample["lang"]))
-    target = np.array([languages.index(sample["lang"][k]) for k in order], np.int64)
+    sample = picked.mapInArrow(_count, "lang string, rows array<int>, shares array<float>").toArrow()
+    langs = sample["lang"].to_pylist()
+    rows, shares = (np.concatenate([np.zeros(0, kind), *(c.flatten().to_numpy() for c in sample[name].chunks)])
+                    for name, kind in (("rows", np.int32), ("shares", np.float32)))
+    cuts = np.concatenate([[0], *(np.diff(c.offsets.to_numpy()) for c in sample["rows"].chunks)]).astype(np.int64).cumsum()
+    del sample
+    order = sorted(range(len(langs)), key=lambda k: (langs[k], rows[cuts[k]:cuts[k + 1]].tobytes()))
+    languages = sorted(set(langs))
+    target = np.array([languages.index(langs[k]) for k in order], np.int64)
     rng = np.random.default_rng(0)
     shuffled = rng.permutation(len(order))
     held, used = shuffled[::5], np.delete(shuffled, np.s_[::5])
@@ -111,7 +118,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     def dense(part: np.ndarray) -> np.ndarray:
         out = np.zeros((len(part), _ROWS), np.float32)
         for k, at in enumerate(part):
-            out[k, sample["rows"][order[at]]] = sample["shares"][order[at]]
+            own = slice(cuts[order[at]], cuts[order[at] + 1])
+            out[k, rows[own]] = shares[own]
         return out
 
     inner = rng.normal(0, 0.3, (_ROWS, _WIDTH)).astype(np.float32)
@@ -159,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, _BATCH_ROWS) for whole in batches for k in range(0, whole.num_rows, _BATCH_ROWS)):
             names, best = model.predict(batch.column(at))
             accepted = [n != UNKNOWN and s >= model.least_score for n, s in zip(names, best)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(best, pa.float64()), pa.array(accepted, pa.bool_())],
