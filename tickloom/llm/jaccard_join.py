@@ -1,8 +1,13 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word shingle sets.
 
 Documents with equal sets form one class.  PartEnum signatures bring together classes that may
-be similar; a bound from small count sketches discards most of those that are not.  What stays
-connected is a cell, whose texts are compared exactly, in blocks of bounded size.
+be similar; small parity sketches tell most of those that are not.  What stays connected is a
+cell, whose texts are compared exactly, in blocks of bounded size.
+
+A sketch holds, for each of ``_SLOTS`` slots, whether a set has an odd number of features there, so
+two sets differ in at least as many features as their sketches differ in slots.  Sets of 256
+features and more are sketched by a sample of their features, drawn by hash.  The margin left for
+the sample makes the odds of missing a similar pair smaller than 1 in 10 ** 12.
 """
 
 from __future__ import annotations
@@ -19,7 +24,8 @@ from tickloom.llm.partenum import bands, signatures
 from tickloom.llm.shingles import mix, shingle_sets
 from tickloom.llm.skew import attach
 
-_SLOTS = 64
+_SLOTS = 512
+_SKETCHED_SETS = 2048
 _BUCKET_ROWS = 4096
 _BLOCK_FEATURES = 4_000_000
 _EDGES = "a long, b long"
@@ -32,16 +38,37 @@ def _classes_of(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[cuts[1:]] - sums[cuts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _levels(sizes: np.ndarray) -> np.ndarray:
+    """How often each set's features are halved for its sketch, to leave fewer than 256."""
+    return np.maximum(np.frexp(sizes)[1] - 8, 0)
+
+
+def _sketches(features: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+    """Two sketches for each set, at its own level and the next, the one of an even level first.
+
+    Similar sets are at most one level apart, so they have a sketch of the same level.
+    """
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    for first in range(0, len(sizes), _SKETCHED_SETS):
+        some = sizes[first:first + _SKETCHED_SETS]
+        own = features[cuts[first]:cuts[first + len(some)]]
+        owner = np.repeat(np.arange(len(some)), some)
+        slot = (own & np.uint64(_SLOTS - 1)).astype(np.int64)
+        odd = np.zeros(len(some) * 2 * _SLOTS, np.int64)
+        for level in (_levels(some)[owner], _levels(some)[owner] + 1):
+            drawn = own >> (64 - level).astype(np.uint64) == 0
+            odd += np.bincount(((owner * 2 + level % 2) * _SLOTS + slot)[drawn], minlength=len(odd))
+        packed = np.packbits((odd & 1).astype(np.uint8)).tobytes()
+        yield from (packed[k:k + _SLOTS // 4] for k in range(0, len(packed), _SLOTS // 4))
+
+
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, features, sizes in shingle_sets(batch.column(1), width):
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                slot = owner * _SLOTS + (features >> np.uint64(58)).astype(np.int64)
-                counts = np.minimum(np.bincount(slot, minlength=len(sizes) * _SLOTS), 255).astype(np.uint8).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sizes)), pa.array(sizes), pa.array(_classes_of(features, sizes)),
-                     pa.array([counts[k:k + _SLOTS] for k in range(0, len(counts), _SLOTS)], pa.binary())],
+                     pa.array(_sketches(features, sizes), pa.binary())],
                     ["id", "size", "class", "sketch"])
     return run
 
@@ -126,11 +153,15 @@ def _plausible(percent: int):
     A sign with more classes than are compared at once links them all, which only makes the cell
     larger: its texts are still compared exactly.
     """
-    def near(sketch, size, x, others):
-        apart = np.abs(sketch[others] - sketch[x]).sum(axis=1)
+    def near(sketch, size, level, x, others):
         both = size[others] + size[x]
         small = np.minimum(size[others], size[x])
-        return (apart * (100 + percent) <= (100 - percent) * both) & (100 * small >= percent * (both - small))
+        common = np.maximum(level[others], level[x])
+        apart = np.bitwise_count(sketch[others, common % 2] ^ sketch[x, common % 2]).sum(axis=1)
+        drawn = (100 - percent) * both / (100 + percent) / 2.0 ** common
+        most = drawn + np.where(common > 0, 10 * np.sqrt(drawn) + 10, 0)
+        far = np.abs(level[others] - level[x]) > 1
+        return ((apart <= most) | far) & (100 * small >= percent * (both - small))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
@@ -140,8 +171,9 @@ def _plausible(percent: int):
                 a += cls[1:].tolist()
                 b += cls[:-1].tolist()
             else:
-                sketch = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint8).reshape(-1, _SLOTS).astype(np.int16)
-                for x, y in _forest(len(cls), lambda x, others: near(sketch, size, x, others)):
+                sketch = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(len(cls), 2, -1)
+                level = _levels(size)
+                for x, y in _forest(len(cls), lambda x, others: near(sketch, size, level, x, others)):
                     a.append(int(cls[x]))
                     b.append(int(cls[y]))
             if len(a) > 50_000:
