@@ -50,6 +50,20 @@ def test_similar_groups(spark, width, percent):
     assert got == brute.similar_groups(docs, width, percent)
 
 
+def test_similar_groups_of_long_texts(spark):
+    """Made-up texts cut and changed until they are about as unlike as links allow."""
+    rng, docs = random.Random(5), {}
+    for length in (262, 530, 1050, 4200):
+        for _ in range(4):
+            base = [f"w{rng.randrange(10 ** 6)}" for _ in range(length)]
+            for share in (0, 5, 12, 18, 19, 20, 21, 22, 30):
+                words = base[:length - length * share // 100]
+                words[len(words) // 2] = f"x{len(docs)}"
+                docs[len(docs)] = " ".join(words)
+    got = {r[0]: tuple(r[1:]) for r in jaccard_join.similar_groups(_frame(spark, docs)).collect()}
+    assert got == brute.similar_groups(docs, 5, 80)
+
+
 def test_contamination(spark):
     docs = _texts(3)
     items = {1: docs[3], 2: docs[9] and docs[9][:60], 3: "x1 X2", 4: None, 5: "..."}
