@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tickloom.llm import main_text, tool_calls, url_filter, web_archive
+from tickloom.llm import labelled_pages, main_text, tool_calls, url_filter, web_archive
 
 
 def test_archive_round_trip(spark, scratch):
@@ -34,6 +34,25 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_words_of_the_layout_around_the_main_text():
+    # The page is made up for this test.
+    inner = """<nav><a>Home</a></nav>{}<div class="comments"><article><p>Nice!</p></article></div>
+    <div class="sidebar"><div class="text"><p>Other news</p></div></div><footer>(c)</footer>"""
+    text = "<h1>A tale</h1><p>" + "Once there was a page. " * 9 + "</p>"
+    want = main_text.main_text(f"<article>{text}</article>")
+    assert want.startswith("A tale\nOnce")
+    for word in labelled_pages.OTHER_WORDS:
+        for main in ("<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>'):
+            page = inner.format(main.format(text))
+            for around in ('<body class="right-{0}">{1}</body>', '<body><a>Skip</a><div id="page" class="{0}-fixed">{1}</div></body>',
+                           '<body class="{0}"><a>Skip</a><div class="{0}"><div class="has-{0}">{1}</div></div></body>'):
+                assert main_text.main_text(around.format(word, page)) == want, (word, main, around)
+    assert main_text.main_text(f'<body class="right-sidebar"><div>{text}</div></body>') == want
+    assert main_text.main_text(f'<body><form id="form">{inner.format(f"<article>{text}</article>")}</form></body>') == want
+    assert main_text.main_text(f'<div>{text}</div><div class="comments"><article><p>Nice!</p></article></div>') == want
+    assert main_text.main_text('<div class="cookie"><div class="content"><p>We use cookies.</p></div></div>') == ""
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # The conversation is made up for this test.
     schema = "conv_id long, turn long, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"

@@ -31,7 +31,10 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _ENCLOSING = set("ul ol menu dl table body html".split())
 _MARKED = {"article", "main", *(f".{w}" for w in labelled_pages.MAIN_WORDS)}
 _ASIDE = {*labelled_pages.OTHER_TAGS, *(f".{w}" for w in labelled_pages.OTHER_WORDS)}
+_NEVER_AROUND = set(labelled_pages.OTHER_TAGS) - {"form"}
 _LEAST_ODDS = 1.5
+# What surrounds a page's text holds at least so many times the text that lies beside it.
+_WRAPS = 10
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -91,6 +94,40 @@ class _Tree(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
 
+def _unwrapped(parents: list[int], features: list[tuple[str, ...]], sizes: list[int]) -> list[tuple[str, ...]]:
+    """Take words such as "sidebar" from elements around the page's main text, where they tell of its layout.
+
+    ``sizes`` has the length of each element's own text.  ``html``, ``body`` and all around a
+    ``main`` are such elements.  So is one that holds nearly all text outside of other surroundings,
+    with an ``article``, or a heading and a word for main text, in it.
+    """
+    apart = [not _ASIDE.isdisjoint(names) for names in features]
+    kinds = [{names[0]} & {"main", "h1"} | ({"word"} if not _MARKED.isdisjoint(names) else set()) for names in features]
+    free, whole = list(sizes), list(sizes)
+    for k in range(len(parents) - 1, 0, -1):
+        kinds[parents[k]] |= kinds[k]
+        whole[parents[k]] += whole[k]
+        if features[k][0] == "article" and not apart[k]:
+            kinds[parents[k]].add("article")
+        if not apart[k]:
+            free[parents[k]] += free[k]
+    out, beside, inside = list(features), [0] * len(parents), [False] * len(parents)
+    for k, names in enumerate(features):
+        if k:
+            above = parents[k]
+            inside[k] = inside[above]
+            beside[k] = beside[above] + free[above] - (0 if apart[k] else free[k])
+        if not apart[k] or inside[k]:
+            continue
+        told = "article" in kinds[k] or {"h1", "word"} <= kinds[k]
+        if names[0] in ("html", "body") or "main" in kinds[k] or (
+                told and names[0] not in _NEVER_AROUND and whole[k] >= _WRAPS * beside[k]):
+            out[k] = (names[0] if names[0] not in _ASIDE else "div", *(n for n in names[1:] if n not in _ASIDE))
+        else:
+            inside[k] = True
+    return out
+
+
 def _in_context(parents: list[int], features: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
     """Add what the rest of the page says: ``holds`` for an element around marked main text.
 
@@ -178,7 +215,10 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    odds = marginals(tree.parents, tree.features)
+    sizes = [0] * len(tree.parents)
+    for element, _, text in tree.texts:
+        sizes[element] += len(text.strip())
+    odds = marginals(tree.parents, _unwrapped(tree.parents, tree.features, sizes))
     blocks: dict[int, list[str]] = {}
     for element, block, text in tree.texts:
         if odds[element] > 0:
