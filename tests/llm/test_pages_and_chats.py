@@ -34,6 +34,12 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head():
+    head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><noscript><img src=x></noscript><script>x()</script>"
+    for body in ("<body><article><p>One</p></article></body>", "<article><p>One</p></article>", "<p>One", "One", "<br>One"):
+        assert main_text.main_text(f"{head}\n{body}</html>") == main_text.main_text(f"{head}</head>{body}</html>") == "One"
+
+
 def test_words_of_the_layout_around_the_main_text():
     # The page is made up for this test.
     inner = """<nav><a>Home</a></nav>{}<div class="comments"><article><p>Nice!</p></article></div>

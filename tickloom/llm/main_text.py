@@ -32,6 +32,8 @@ _ENCLOSING = set("ul ol menu dl table body html".split())
 _MARKED = {"article", "main", *(f".{w}" for w in labelled_pages.MAIN_WORDS)}
 _ASIDE = {*labelled_pages.OTHER_TAGS, *(f".{w}" for w in labelled_pages.OTHER_WORDS)}
 _NEVER_AROUND = set(labelled_pages.OTHER_TAGS) - {"form"}
+# All that can stand in a head; anything else begins the body, also without </head>.
+_IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _LEAST_ODDS = 1.5
 # What surrounds a page's text holds at least so many times the text that lies beside it.
 _WRAPS = 10
@@ -52,7 +54,15 @@ class _Tree(HTMLParser):
         del self.open[depth:]
         self.block += 1
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        for depth in range(len(self.open) - 1, 0, -1) if anywhere else [len(self.open) - 1]:
+            if self.tags[self.open[depth]] == "head":
+                self._close_to(depth)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag in _BLOCK:
             self.block += 1
             ends = _SIBLINGS.get(tag, set()) | {"p"}
@@ -90,6 +100,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
