@@ -95,6 +95,20 @@ def test_languages_are_told_and_letterless_texts_rejected(spark):
     assert {(r["lang_pred"], r["lang_score"], r["lang_accepted"]) for r in found if r["doc_id"] >= 900} == {("und", 0.0, False)}
 
 
+def test_rare_languages_are_learnt_and_copies_count_once(spark):
+    # The words of the three languages are made up for this test.
+    rng = random.Random(6)
+    parts = {"aa": ["ka", "ro", "mi"], "bb": ["thu", "esh", "lon"], "cc": ["vyx", "oqu", "zim"]}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(8))
+    rows = [(lang, text(lang)) for lang, count in (("aa", 20000), ("bb", 9000), ("cc", 6)) for _ in range(count)]
+    known = spark.createDataFrame(rows + [("bb", rows[-8][1])] * 9000, "lang string, text string")
+    picked = [tuple(r) for r in language_id.sample(known, 300).collect()]
+    sizes = {lang: sum(own == lang for own, _ in picked) for lang in parts}
+    assert len(picked) == len(set(picked)) and sizes["cc"] == 6 and all(240 < sizes[lang] <= 300 for lang in ("aa", "bb"))
+    tried = spark.createDataFrame([(lang, text(lang)) for lang in parts for _ in range(20)], "lang string, text string")
+    assert all(r["lang_pred"] == r["lang"] for r in language_id.identify(tried, language_id.fit(known)).collect())
+
+
 def test_token_ids_equal_the_library_and_decode(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)

@@ -1,7 +1,8 @@
 """Language identification: averaged hashed subword embeddings and a linear softmax.
 
 A text is the mean of the embeddings of its byte 2-, 3- and 4-grams, hashed into a fixed number of
-rows.  The model is trained by stochastic gradient descent on a bounded sample of labelled texts.
+rows.  The model is trained by stochastic gradient descent on a sample of distinct labelled texts, at
+most ``LANGUAGE_TEXTS`` of each language, so that rare languages are learnt from tables of any size.
 Part of the sample is held back to calibrate the scores and the score below which a text is
 rejected.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.shingles import text_slices
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 3000
+LANGUAGE_TEXTS = 1000
 _ROWS = 1 << 13
 _WIDTH = 16
 _SLICE_BYTES = 1 << 18
@@ -90,28 +91,53 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(share, pa.float32()))], ["lang", "rows", "shares"])
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS,
+def sample(known: DataFrame, language_texts: int) -> DataFrame:
+    """Distinct rows of ``known`` (lang, text), at most ``language_texts`` of each language.
+
+    A language with no more distinct texts than that keeps all of them.  Of any other, those with
+    the smallest hashes stay, up to a limit that is found by counting hashes on a logarithmic scale.
+    """
+    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 63) - 1))
+    hashed = known.withColumn("place", place).withColumn("level", F.floor(F.log2(F.col("place") + F.lit(1.0)) * 16).cast("int"))
+    counts = hashed.select("lang", "level", "place").distinct().groupBy("lang", "level").count().collect()
+    room: dict[str, int] = {}
+    ends: dict[str, int] = {}
+    for lang, level, count in sorted(counts):
+        room[lang] = room.get(lang, language_texts) - count
+        if room[lang] >= 0:
+            ends[lang] = level
+    limits = known.sparkSession.createDataFrame(list(ends.items()), "lang string, end int")
+    picked = hashed.join(F.broadcast(limits), "lang").where("level <= end")
+    return picked.dropDuplicates(["lang", "place"]).select("lang", "text")
+
+
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", language_texts: int = LANGUAGE_TEXTS,
         passes: int = 12, rate: float = 30.0) -> LanguageModel:
-    """Train on about ``sample_texts`` of the labelled texts, picked by a hash of the text.
+    """Train on distinct labelled texts, at most ``language_texts`` of each language.
 
     Rows with a null text or language are left out.  Without any labelled text the model knows no
     language and calls every text unknown.
     """
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null and text is not null")
-    share = min(1.0, sample_texts / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = picked.mapInArrow(_count, "lang string, rows array<int>, shares array<float>").toArrow()
-    langs = sample["lang"].to_pylist()
-    rows, shares = (np.concatenate([np.zeros(0, kind), *(c.flatten().to_numpy() for c in sample[name].chunks)])
+    counted = sample(known, language_texts).mapInArrow(_count, "lang string, rows array<int>, shares array<float>").toArrow()
+    langs = counted["lang"].to_pylist()
+    rows, shares = (np.concatenate([np.zeros(0, kind), *(c.flatten().to_numpy() for c in counted[name].chunks)])
                     for name, kind in (("rows", np.int32), ("shares", np.float32)))
-    cuts = np.concatenate([[0], *(np.diff(c.offsets.to_numpy()) for c in sample["rows"].chunks)]).astype(np.int64).cumsum()
-    del sample
+    cuts = np.concatenate([[0], *(np.diff(c.offsets.to_numpy()) for c in counted["rows"].chunks)]).astype(np.int64).cumsum()
+    del counted
     order = sorted(range(len(langs)), key=lambda k: (langs[k], rows[cuts[k]:cuts[k + 1]].tobytes()))
     languages = sorted(set(langs))
     target = np.array([languages.index(langs[k]) for k in order], np.int64)
     rng = np.random.default_rng(0)
     shuffled = rng.permutation(len(order))
-    held, used = shuffled[::5], np.delete(shuffled, np.s_[::5])
+    # Every fifth text of each language is held back, so none is left without texts to learn from.
+    nth = np.zeros(len(order), np.int64)
+    for k in range(len(languages)):
+        own = np.flatnonzero(target[shuffled] == k)
+        nth[own] = np.arange(len(own))
+    held, used = shuffled[nth % 5 == 4], shuffled[nth % 5 != 4]
+    if not len(held):
+        held = used.copy()
     if not len(used):
         return LanguageModel(languages, np.zeros((_ROWS, len(languages))), np.zeros(max(len(languages), 1)), 1.0, 0.0)
 
