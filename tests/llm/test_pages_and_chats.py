@@ -27,6 +27,15 @@ def test_url_rules_and_distrust(spark):
         6: ("", "", None, "allow")}
 
 
+def test_distrust_reaches_far_hosts_beside_many_seeds(spark):
+    chain = [(f"h{k}", f"h{k + 1}") for k in range(30)]
+    edges = spark.createDataFrame(chain + [("a", "b"), ("b", "a")], "source string, target string")
+    seeds = spark.createDataFrame([("h0", 1.0), ("a", 1.0)] + [(f"s{k}", 1.0) for k in range(500)], "host string, weight double")
+    scores = {r["host"]: r["score"] for r in url_filter.spread(edges, seeds, follow=0.5).collect()}
+    assert all(abs(scores[f"h{k}"] / 0.5 ** (k + 1) - 1) < 1e-5 for k in range(31))
+    assert abs(scores["a"] - 2 / 3) < 1e-5 and abs(scores["b"] - 1 / 3) < 1e-5
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class="ad">Buy</div><article><h1>A &amp; B</h1>
     <p>One  <b>two</b>\n three.</p></article><div class="comments"><p>Nice!</p></div><footer>(c)</footer><script>x()</script></body>"""

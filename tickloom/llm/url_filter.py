@@ -62,27 +62,25 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             .where("source <> target and source <> '' and target <> ''").distinct())
 
 
-def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, rounds: int = 20, least_change: float = 1e-6) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, least_change: float = 1e-6) -> DataFrame:
     """Personalised PageRank over ``edges`` (source, target) from ``seeds`` (host, weight).
 
-    Returns host, score for every host that is reached.  Every round's scores are checkpointed; it
-    ends after ``rounds`` or once the scores move by less than ``least_change`` in all.
+    Returns host, score for every host that is reached, however far from the seeds.  Scores only
+    grow from round to round; it ends once none grows by more than the share ``least_change`` of
+    itself, so that small scores are as exact as large ones.  Every round is checkpointed.
     """
     degree = edges.groupBy("source").agg(F.count("*").alias("links"))
     shares = edges.join(degree, "source").select("source", "target", (F.lit(follow) / F.col("links")).alias("share")).checkpoint()
-    start = seeds.select("host", (F.col("weight") * (1 - follow)).alias("score")).checkpoint()
-    scores = start
-    if shares.isEmpty():
-        return scores
-    for _ in range(rounds):
-        moved = shares.join(scores, shares["source"] == scores["host"]).select(F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        fresh = start.unionByName(moved).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        change = (fresh.join(scores.withColumnRenamed("score", "old"), "host", "left")
-                  .agg(F.sum(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0])
-        scores = fresh
-        if (change or 0.0) < least_change:
-            break
-    return scores
+    start = seeds.select("host", (F.col("weight") * (1 - follow)).alias("score"), F.lit(0.0).alias("old")).checkpoint()
+    scores, settled = start, shares.isEmpty()
+    while not settled:
+        moved = shares.join(scores, shares["source"] == scores["host"]).select(
+            F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("old"))
+        before = scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        scores = (start.unionByName(moved).unionByName(before).groupBy("host")
+                  .agg(F.sum("score").alias("score"), F.sum("old").alias("old")).checkpoint())
+        settled = scores.where(F.col("score") - F.col("old") > F.col("score") * least_change).isEmpty()
+    return scores.select("host", "score")
 
 
 def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
