@@ -13,6 +13,7 @@ from tickloom.operators.indicators import add_features
 from tickloom.streaming.common import StreamPaths
 from tickloom.streaming.features import run_bar_features
 from tickloom.streaming.prints import run_dedup_prints, run_tick_bars
+from tickloom.streaming.trading import run_cycle_picks
 
 T0 = dt.datetime(2024, 1, 2, 14, 30)
 
@@ -91,3 +92,23 @@ def test_feature_stream_equals_batch_over_first_downloads(spark, scratch):
                                    for c in df.columns]))
 
     assert rounded(out.select(*want.columns)) == rounded(want)
+
+
+def test_a_cycle_waits_for_late_symbols_as_long_as_it_is_told(spark, scratch):
+    feats = os.path.join(scratch, "features")
+
+    def add(symbols, sma, minutes):
+        rows = [(s, T0 + dt.timedelta(minutes=m), 10.0, 0.0, sma + k, 0.0, 1.0) for k, s in enumerate(symbols) for m in minutes]
+        spark.createDataFrame(rows, "symbol string, bar_ts timestamp, close double, ret double, sma_20 double, "
+                                    "momentum_5 double, boll_width_30 double").write.mode("append").parquet(feats)
+
+    def first_cycle(name, lateness):
+        picks = run_cycle_picks(spark, feats, StreamPaths.under(os.path.join(scratch, name)), lateness=lateness)
+        return [r.symbol for r in picks.where(F.col("cycle_ts") == T0 + dt.timedelta(minutes=15)).orderBy("rank").collect()]
+
+    add("ABC", 10.0, range(0, 120, 15))
+    assert first_cycle("short", "15 minutes") == first_cycle("long", "2 days") == ["C", "B", "A"]
+    add("D", 20.0, [0])
+    add("A", 10.0, [120])
+    assert first_cycle("short", "15 minutes") == ["C", "B", "A"]
+    assert first_cycle("long", "2 days") == ["D", "C", "B"]

@@ -1,7 +1,8 @@
 """Streams that pick, price and record trades.
 
 * cycle picks: a watermarked aggregation per cycle keeps the top three
-  scores; a cycle is emitted once, when the watermark passes it.
+  scores; a cycle is emitted once, when the watermark passes it.  ``lateness``
+  is how long it waits for late bars; later ones cannot change its picks.
 * trade ledger and position close-out: ``foreachBatch`` sinks that first
   store new picks/positions durably (one folder per batch id, so a replayed
   batch rewrites the same folder), then price what is due with the batch
@@ -64,23 +65,27 @@ def top_per_cycle(cands: DataFrame, k: int = PICKS) -> DataFrame:
                            F.col("_p.score").alias("score"), (F.col("_i") + 1).cast("int").alias("rank"))
 
 
-def picks_stream(features: DataFrame, score=None, k: int = PICKS) -> DataFrame:
-    return top_per_cycle(candidates(features, score).withWatermark("cycle_ts", CYCLE_LATENESS), k)
+def picks_stream(features: DataFrame, score=None, k: int = PICKS, lateness: str = CYCLE_LATENESS) -> DataFrame:
+    return top_per_cycle(candidates(features, score).withWatermark("cycle_ts", lateness), k)
 
 
 def run_cycle_picks(spark: SparkSession, features_path: str, paths: StreamPaths,
-                    score=None, scorer=None) -> DataFrame:
+                    score=None, scorer=None, lateness: str = CYCLE_LATENESS) -> DataFrame:
     """Stream stored features into per-cycle picks; cycles still open at the end
     of the input are closed by a final batch pass over the stored features.
 
     ``scorer`` (DataFrame -> DataFrame) may add the score column first, e.g. a
     fitted model's prediction; ``score`` is then the column expression to rank by.
+
+    ``lateness`` (an interval such as "2 days") is how far the newest cycle must be ahead
+    before a cycle is emitted for good.  Until then, bars that arrive in a later run still
+    enter its ranking; bars that come after that are left out.
     """
     prepare(spark)
     scorer = scorer or (lambda df: df)
     schema = spark.read.parquet(features_path).schema
     feats = scorer(spark.readStream.schema(schema).parquet(features_path))
-    run_to_end(append_to_files(picks_stream(feats, score), paths))
+    run_to_end(append_to_files(picks_stream(feats, score, lateness=lateness), paths))
     emitted = spark.read.parquet(paths.output)
     rest = top_per_cycle(candidates(scorer(spark.read.parquet(features_path)), score))
     rest = rest.join(emitted.select("cycle_ts").distinct(), "cycle_ts", "left_anti")
@@ -88,21 +93,25 @@ def run_cycle_picks(spark: SparkSession, features_path: str, paths: StreamPaths,
     return read_output(spark, paths, ["cycle_ts"])
 
 
-def stream_cycle_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream bars -> indicators -> the top three scored symbols of each in-session cycle."""
+def stream_cycle_picks(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
+    """Stream bars -> indicators -> the top three scored symbols of each in-session cycle.
+
+    A cycle waits ``lateness`` for late bars (see ``run_cycle_picks``).
+    """
     root = table_path_for(spark, tables_dir, "stream_cycle_picks")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
-    picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"))
+    picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"), lateness=lateness)
     return picks.select("cycle_ts", "symbol", "close", "score", "rank")
 
 
-def stream_forest_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_forest_picks(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
     """Stream bars -> indicators -> the latest fitted return forest's prediction for each
     new complete bar -> the top three predicted returns of each in-session cycle.
 
     The forest is the one the batch fit saved for these tables (fitted first if absent);
-    a scheduled refit replaces it and the next run of the stream picks it up.
+    a scheduled refit replaces it and the next run of the stream picks it up.  A cycle waits
+    ``lateness`` for late bars (see ``run_cycle_picks``).
     """
     from pyspark.ml.regression import RandomForestRegressionModel
 
@@ -121,7 +130,7 @@ def stream_forest_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
     picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"),
-                            score=F.col("predicted_return"), scorer=scorer)
+                            score=F.col("predicted_return"), scorer=scorer, lateness=lateness)
     return picks.select("cycle_ts", "symbol", "close", F.col("score").alias("predicted_return"), "rank")
 
 
@@ -176,15 +185,19 @@ def _picks_folder(spark: SparkSession, picks: DataFrame, path: str) -> str:
     return path
 
 
-def stream_trade_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_trade_ledger(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
     """Streamed picks priced once their 883-second hold ends, each appended once to the
-    ledger; picks still open when the input ends are closed by a final run."""
+    ledger; picks still open when the input ends are closed by a final run.
+
+    A cycle waits ``lateness`` for late bars (see ``run_cycle_picks``).  Trades that an earlier
+    run has entered stay, also where late bars have changed the picks since.
+    """
     from tickloom.plans.common import load_prices
 
     root = table_path_for(spark, tables_dir, "stream_trade_ledger")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
-    picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"))
+    picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"), lateness=lateness)
     picks_path = _picks_folder(spark, picks, root + "/picks_table")
     ledger = run_trade_ledger(spark, picks_path, load_prices(spark, tables_dir), root + "/ledger")
     return ledger.select("symbol", "buy_ts", "buy_price", "expected_return",
