@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import (byte_bpe, decontaminate, exact_dedup, jaccard_join, language_id, line_dedup, main_text, url_filter,
-                          web_archive)
+from tickloom.llm import (byte_bpe, decontaminate, divergence, exact_dedup, jaccard_join, language_id, line_dedup, main_text, phrases,
+                          toxicity, url_filter, web_archive)
 from tickloom.session import fresh_path
 
 
@@ -75,3 +75,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = main_text.extract(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source are from every other source of its language, and by which terms."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the labels of the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    tried = language_id.held_out(F.col("doc_id"))
+    model = toxicity.fit(docs.where(~tried), _table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select("doc_id", tried.alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
