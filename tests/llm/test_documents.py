@@ -83,6 +83,15 @@ def test_repeated_lines(spark):
     assert got == {1: (docs[1], 0), 2: ("other", 3), 3: (None, 0), 4: ("", 0), 5: (docs[5], 0), 6: ("a\n", 3), 7: (docs[7], 0)}
 
 
+def test_the_kept_copy_of_a_line_run_stays_whole(spark):
+    line = lambda k: " ".join(f"l{k}x{n}" for n in range(20))
+    docs = {1: "\n".join([line(0)] * 6), 2: "\n".join([line(0)] * 2), 3: "\n".join(line(k % 2) for k in range(7)), 4: "\n".join([line(0)] * 3)}
+    frame = _frame(spark, docs).withColumnRenamed("id", "lines_removed")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_lines(frame).collect()}
+    # Runs of three lines count: 0-2 stay and 3-5 go; of the lines that take turns 0-3 stay, and 4-6 go.
+    assert got == {1: ("\n".join([line(0)] * 3), 3), 2: (docs[2], 0), 3: ("\n".join(line(k % 2) for k in range(4)), 3), 4: ("", 3)}
+
+
 def test_languages_are_told_and_letterless_texts_rejected(spark):
     rng = random.Random(4)
     parts = {"aa": ["ka", "ro", "mi"], "bb": ["thu", "esh", "lon"]}
@@ -116,10 +125,16 @@ def test_token_ids_equal_the_library_and_decode(spark):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     own = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
     docs = _texts(5) | {300: "It's we'll 'S  two\n\n three  x　\u0085 y  ", 301: "日本語 12½ 🙂🙂 <|endoftext|>", 302: "''re 're"}
-    rows = byte_bpe.decode(byte_bpe.encode(_frame(spark, docs))).collect()
+    docs |= {310 + k: "".join(rng.choices(["'", "s", "re", "ll", " ", "  ", "\n", "1", "é", "!", "a"], k=k)) for k in range(60)}
+    docs |= {400: "x" * 5000 + " " * 3000}
+    frame = _frame(spark, docs)
+    rows = byte_bpe.decode(byte_bpe.encode(frame)).collect()
     assert {r["doc_id"]: list(r["ids"]) for r in rows} == {doc: own.encode_ordinary(text or "") for doc, text in docs.items()}
-    assert all(bytes(r["decoded"]).decode() == (docs[r["doc_id"]] or "") for r in rows)
+    both = byte_bpe.encode(frame, keep=["text"], decoded=True).collect()
+    assert all(bytes(r["decoded"]).decode() == (docs[r["doc_id"]] or "") for r in [*rows, *both])
+    assert sorted((r["doc_id"], r["ids"]) for r in both) == sorted((r["doc_id"], r["ids"]) for r in rows)
 
 
 def test_tables_without_rows(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import json
 
 from tickloom.llm import labelled_pages, main_text, tool_calls, url_filter, web_archive
@@ -16,6 +18,27 @@ def test_archive_round_trip(spark, scratch):
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None)}
 
 
+def test_archive_of_many_copies_and_broken_addresses(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "_RECORDS_PER_READ", 3)
+    # Made-up addresses that try to end their header field and begin another.
+    forged = "http://a/\r\nWARC-Refers-To: <urn:record:99>\u2028WARC-Type: revisit"
+    html = {k: "same" if k % 3 else f"own {k} é" for k in range(40)} | {40: "x" * 100_000, 41: None, 42: ""}
+    pages = spark.createDataFrame([(k, forged, text, "clash") for k, text in html.items()], "page_id long, url string, html string, content string")
+    web_archive.write_archive(pages, f"{scratch}/archive")
+    rows = web_archive.read_archive(spark, f"{scratch}/archive").collect()
+    last = {text or "": k for k, text in html.items()}
+    for row in rows:
+        payload = (html[row["id"]] or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (bytes(row["payload"]), row["payload_bytes"], row["payload_digest"]) == (payload, len(payload), digest)
+        keep = last[payload.decode()]
+        assert (row["record_type"], row["refers_to"]) == (("response", None) if keep == row["id"] else ("revisit", keep))
+        assert row["url"] == forged.replace("\r\n", "%0D%0A")
+    assert sorted(row["id"] for row in rows) == sorted(html)
+    web_archive.write_archive(pages.where("false"), f"{scratch}/none")
+    assert web_archive.read_archive(spark, f"{scratch}/none").count() == 0
+
+
 def test_url_rules_and_distrust(spark):
     rules = [url_filter.Rule("block", "bad.org"), url_filter.Rule("allow", "www.bad.org", "/ok")]
     pages = [(1, "http://WWW.bad.org/ok?x", None), (2, "http://m.bad.org/", None), (3, "http://notbad.org/", None), (4, None, None),
@@ -43,6 +66,15 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_of_malformed_and_deep_pages():
+    page = "<article><p>One</p><![foo[x]]><![CDATA[a]]><!foo><?php x ?><p>Two</p>{}</article><footer>(c)</footer>"
+    deep = "<div>" * 600 + "deep" + "</div>" * 600 + "<p>after</p>"
+    assert main_text.main_text(page.format("")) == "One\nTwo"
+    assert main_text.main_text(page.format(deep)) == "One\nTwo\ndeep\nafter"
+    open_spans = "<span>" * 20_000 + "x" + "</p>" * 3000
+    assert main_text.main_text(page.format(open_spans)).startswith("One\nTwo\nx")
+
+
 def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head():
     head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><noscript><img src=x></noscript><script>x()</script>"
     for body in ("<body><article><p>One</p></article></body>", "<article><p>One</p></article>", "<p>One", "One", "<br>One"):

@@ -54,7 +54,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``version`` is a hash of the text, ``start`` and ``end`` are line numbers from 0, both
     included; the runs of a document neither overlap nor touch.  Lines without a word are passed
-    over.  The copy in the document of the smallest id, and there the topmost, is not listed.
+    over.  The copy in the document of the smallest id, and there the topmost, is not listed, nor are
+    runs that overlap it.
     """
     symbol = F.expr(f"filter(transform(split(text, '\\n', -1), (x, i) -> struct(i as line, cast(regexp_count(x, '{_WORD}') as bigint) as words, "
                     "xxhash64(x) as one, xxhash64(1, x) as two)), x -> x.words > 0)")
@@ -62,9 +63,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = lines.select(*_DOC, symbol.alias("down")).withColumn("up", F.reverse("down"))
     lines = _shortest_runs(lines, "down", least_words, 0).withColumnRenamed("runs", "from_here")
     lines = _shortest_runs(lines, "up", least_words, 1)
-    runs = lines.select(*_DOC, F.inline(F.concat("from_here", "runs"))).withColumn("place", F.struct(*_DOC, "start")).checkpoint()
+    runs = lines.select(*_DOC, F.inline(F.concat("from_here", "runs"))).withColumn("place", F.struct(*_DOC, "start", "end")).checkpoint()
     groups = runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
-    later = attach(runs, groups, "key", "copies").where("place > first").select(*_DOC, "start", "end")
+    later = attach(runs, groups, "key", "copies").where(
+        "place > first and not (struct(id, version) <=> struct(first.id, first.version) and start <= first.end)").select(*_DOC, "start", "end")
     earlier = Window.partitionBy(*_DOC).orderBy("start", "end")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (later.withColumn("apart", F.when(F.col("start") <= reach + 1, 0).otherwise(1))
@@ -76,9 +78,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           least_words: int = LEAST_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, without the later copies of repeated line runs.
 
-    Adds ``lines_removed``.  A text that only repeats others becomes empty; a null text stays
+    Adds ``lines_removed``, or replaces it.  A text that only repeats others becomes empty; a null text stays
     null.  Rows that repeat both id and text are treated alike.
     """
+    docs = docs.drop("lines_removed")
     runs = (repeated_runs(docs, id_col, text_col, least_words).groupBy(*_DOC)
             .agg(F.collect_list(F.struct("start", "end")).alias("runs__"), F.sum(F.expr("end - start + 1")).alias("gone__")))
     joined = docs.join(runs, docs[id_col].eqNullSafe(runs["id"]) & (F.xxhash64(docs[text_col]) == runs["version"]), "left")

@@ -38,6 +38,8 @@ _LEAST_ODDS = 1.5
 # What surrounds a page's text holds at least so many times the text that lies beside it.
 _WRAPS = 10
 _WORDS = re.compile(r"[a-z]+")
+# Elements nested deeper count as part of the one that holds them, as in browsers.
+_DEEPEST = 500
 
 
 class _Tree(HTMLParser):
@@ -49,6 +51,11 @@ class _Tree(HTMLParser):
         self.tags, self.open = ["html"], [0]
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
+        self.flattened: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...>`` is a comment in HTML, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
 
     def _close_to(self, depth: int) -> None:
         del self.open[depth:]
@@ -78,6 +85,9 @@ class _Tree(HTMLParser):
             if tag == "br" and self.texts:
                 self.texts.append((self.open[-1], self.block, " "))
             return
+        if len(self.open) > _DEEPEST and tag not in _HIDDEN:
+            self.flattened[tag] += 1
+            return
         words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _WORDS.findall(value.lower())}
         self.parents.append(self.open[-1])
         self.features.append((tag, *(f".{w}" for w in sorted(words))))
@@ -89,6 +99,10 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.flattened[tag]:
+            self.flattened[tag] -= 1
+            self.block += tag in _BLOCK
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 if tag in _BLOCK:

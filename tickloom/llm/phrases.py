@@ -1,7 +1,7 @@
 """Collocations by the stripes pattern: phrases that occur more often than their parts suggest.
 
-Every prefix keys a stripe, an associative counter of what follows it.  The entry under the empty
-word counts the prefix itself.  Tasks build the stripes of their texts, and merging them element by
+Every prefix keys a stripe, an associative counter of what follows it; the stripe of the empty prefix
+counts the words themselves.  Tasks build the stripes of their texts, and merging them element by
 element gives the counts of prefixes and extensions at once; the greatest extension of a phrase tells
 whether a longer phrase stands for it.  A first pass keys stripes by single words.  A second pass keys
 them by word pairs, and only follows pairs that are frequent: a phrase is never more frequent than a
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _BETWEEN = _BREAKS | np.isin(np.arange(256), [9, 32])
 _SLICE_BYTES = 1 << 23
 # Stripes are cut by a hash of the following word, so that a very frequent prefix has several parts.
-_PARTS = 8
+# The empty prefix is followed by every word and has more.
+_PARTS, _WORD_PARTS = 8, 1024
 # Frequent pairs are remembered in a table of this many bits, whatever their number.  A full table
 # only lets rare pairs through, whose phrases are then counted and dropped.
 _PAIR_BITS = 26
-_STRIPE = "lang string, prefix string, part int, following array<string>, counts array<long>"
+_STRIPE = "lang string, prefix string, part int, following string, counts array<int>"
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -52,28 +54,33 @@ def _pair_bit(lang: str, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return (mix(one * np.uint64(3) + two + seed) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
 
 
-def _stripes(lang: str, prefixes: pa.Array, following: pa.Array, parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Pack counted (prefix, following) keys into one row per prefix and part."""
+def _stripes(lang: str, prefixes: pa.Array, following: pa.Array, hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Pack counted (prefix, following) keys into one row per prefix and part.
+
+    What follows is one string of lines, as no word holds a line end.
+    """
     prefix, follows = keys // len(following), keys % len(following)
-    order = np.argsort(prefix * _PARTS + parts[follows], kind="stable")
-    prefix, follows = prefix[order], follows[order]
-    group = prefix * _PARTS + parts[follows]
-    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
+    parts = np.where(pc.equal(prefixes, "").to_numpy(zero_copy_only=False), _WORD_PARTS, _PARTS)[prefix]
+    group = prefix * _WORD_PARTS + (hashes[follows] % parts.astype(np.uint64)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     cuts = pa.array(np.append(first, len(group)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang, pa.string()), len(first)), prefixes.take(pa.array(prefix[first])), pa.array(group[first] % _PARTS, pa.int32()),
-         pa.ListArray.from_arrays(cuts, following.take(pa.array(follows))), pa.ListArray.from_arrays(cuts, pa.array(counts[order], pa.int64()))],
+        [pa.repeat(pa.scalar(lang, pa.string()), len(first)), prefixes.take(pa.array(group[first] // _WORD_PARTS)), pa.array(group[first] % _WORD_PARTS, pa.int32()),
+         pc.binary_join(pa.ListArray.from_arrays(cuts, following.take(pa.array(follows[order]))), "\n"),
+         pa.ListArray.from_arrays(cuts, pa.array(counts[order], pa.int32()))],
         ["lang", "prefix", "part", "following", "counts"])
 
 
 def _after_words(lang: str, words: np.ndarray, joined: np.ndarray, names: pa.Array) -> pa.RecordBatch:
-    """Stripes keyed by one word, and the number of all words under the empty prefix."""
+    """Stripes keyed by one word or none; nothing after nothing counts all words."""
     names = pa.concat_arrays([pa.array([""]), names])
     words, size = words + 1, len(names)
-    keys = np.concatenate([np.zeros(1, np.int64), words * size, (words[:-1] * size + words[1:])[joined]])
+    keys = np.concatenate([np.zeros(1, np.int64), words, (words[:-1] * size + words[1:])[joined]])
     weights = np.ones(len(keys), np.int64)
     weights[0] = len(words)
-    return _stripes(lang, names, names, (_hashes(names) % np.uint64(_PARTS)).astype(np.int64), *summed(keys, weights))
+    return _stripes(lang, names, names, _hashes(names), *summed(keys, weights))
 
 
 def _after_pairs(lang: str, words: np.ndarray, joined: np.ndarray, names: pa.Array, frequent: np.ndarray) -> pa.RecordBatch | None:
@@ -93,8 +100,7 @@ def _after_pairs(lang: str, words: np.ndarray, joined: np.ndarray, names: pa.Arr
     text = names.to_pylist()
     starts = pa.array([f"{text[p // size]} {text[p % size]}" for p in pairs.tolist()], pa.string())
     follow = pa.array([text[t // size - 1] + (f" {text[t % size - 1]}" if t % size else "") for t in tails.tolist()], pa.string())
-    parts = (hashes[tails // size - 1] % np.uint64(_PARTS)).astype(np.int64)
-    return _stripes(lang, starts, follow, parts, *summed(head * len(tails) + tail, np.ones(len(head), np.int64)))
+    return _stripes(lang, starts, follow, hashes[tails // size - 1], *summed(head * len(tails) + tail, np.ones(len(head), np.int64)))
 
 
 def _merged(docs: DataFrame, build: Callable[..., pa.RecordBatch | None], least: int) -> DataFrame:
@@ -103,7 +109,7 @@ def _merged(docs: DataFrame, build: Callable[..., pa.RecordBatch | None], least:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
-                texts = batch.filter(pa.compute.equal(batch.column(0), lang)).column(1)
+                texts = batch.filter(pc.equal(batch.column(0), lang)).column(1)
                 for _, offsets, data in text_slices(texts, _SLICE_BYTES):
                     words, starts, names = numbered_words(offsets, data, _BETWEEN)
                     if not len(words):
@@ -115,9 +121,9 @@ def _merged(docs: DataFrame, build: Callable[..., pa.RecordBatch | None], least:
                         yield made
 
     stripes = docs.mapInArrow(run, _STRIPE).repartition("lang", "prefix", "part")
-    entries = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip("following", "counts")))
+    entries = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("following", "\n").alias("following"), "counts")))
     counted = entries.groupBy("lang", "prefix", "part", "following").agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    phrase = F.when(F.col("following") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "following"))
+    phrase = F.when(F.col("prefix") == "", F.col("following")).otherwise(F.concat_ws(" ", "prefix", "following"))
     return counted.select("lang", phrase.alias("phrase"), "a").checkpoint()
 
 
@@ -127,7 +133,7 @@ def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
-                own = batch.filter(pa.compute.equal(batch.column(0), lang))
+                own = batch.filter(pc.equal(batch.column(0), lang))
                 one, two = (_hashes(own.column(k).cast(pa.string())) for k in (1, 2))
                 bits = _pair_bit(lang, one, two)
                 yield pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], ["place", "bits"])

@@ -56,11 +56,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
-    encoded = byte_bpe.encode(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
-    return byte_bpe.decode(encoded).select("doc_id", "n_tokens", "ids_sha256",
-                                           F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode(_table(spark, tables_dir, "documents"), decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.skew import attach
 
+# A payload of more records than this is read once per so many records, each time by another task.
+_RECORDS_PER_READ = 1000
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -21,6 +23,11 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _one_line(value: Column) -> Column:
+    """Line breaks end a header field, so those in a value are percent-encoded."""
+    return F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def _header(archived_at: str) -> Column:
     """The header block of a record, from its columns."""
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -28,7 +35,7 @@ def _header(archived_at: str) -> Column:
     revisit = F.col("record_type") == "revisit"
     parts = [F.lit("WARC/1.1\r\n"), field("WARC-Type", F.col("record_type")),
              field("WARC-Record-ID", uri(F.coalesce(F.col("id").cast("string"), F.lit("none")))),
-             field("WARC-Date", F.lit(archived_at)), field("WARC-Target-URI", F.col("url")),
+             field("WARC-Date", F.lit(archived_at)), field("WARC-Target-URI", _one_line(F.col("url"))),
              field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
              F.when(revisit, field("WARC-Profile", F.lit(_REVISIT))), F.when(revisit, field("WARC-Refers-To", uri(F.col("keep_id")))),
              field("Content-Type", F.lit("text/html; charset=utf-8")),
@@ -53,12 +60,14 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     response = F.col("id").eqNullSafe(F.col("keep_id")) | (F.col("bytes") < least_bytes)
     typed = (attach(records, groups, "content", "copies")
              .withColumn("record_type", F.when(response, "response").otherwise("revisit")))
-    typed.select("id", "content", _header(archived_at).alias("header")).write.parquet(f"{folder}/headers")
+    reads = F.ceil(F.col("copies") / _RECORDS_PER_READ).cast("int")
+    part = F.pmod(F.xxhash64("id"), reads).cast("int")
+    typed.select("id", "content", part.alias("part"), _header(archived_at).alias("header")).write.parquet(f"{folder}/headers")
     # The join's keys also tell repeated rows apart, so payloads are shuffled once.
     owner = F.coalesce(F.col("id").cast("string"), F.lit("none"))
-    kept = groups.select("content", F.coalesce(F.col("keep_id").cast("string"), F.lit("none")).alias("owner"))
-    (named.select("content", owner.alias("owner"), "payload").join(kept, ["owner", "content"], "left_semi")
-     .dropDuplicates(["owner", "content"]).select("content", "payload").write.parquet(f"{folder}/payloads"))
+    kept = groups.select("content", F.coalesce(F.col("keep_id").cast("string"), F.lit("none")).alias("owner"), reads.alias("reads"))
+    (named.select("content", owner.alias("owner"), "payload").join(kept, ["owner", "content"])
+     .dropDuplicates(["owner", "content"]).select("content", "reads", "payload").write.parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +78,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     sound = F.sha2("payload", 256) == F.col("content")
     payloads = spark.read.parquet(f"{folder}/payloads").select(
-        "content", "payload", F.length("payload").cast("long").alias("payload_bytes"),
+        "content", F.explode(F.expr("sequence(0, reads - 1)")).alias("part"), "payload", F.length("payload").cast("long").alias("payload_bytes"),
         F.when(sound, base32_sha1(F.col("payload"))).otherwise(F.raise_error(F.lit("damaged payload"))).alias("payload_digest"))
     headers = spark.read.parquet(f"{folder}/headers")
-    field = lambda name: F.nullif(F.regexp_extract("header", f"(?m)^{name}: ([^\r\n]*)", 1), F.lit(""))
+    field = lambda name: F.nullif(F.regexp_extract("header", f"(?md)^{name}: ([^\r\n]*)", 1), F.lit(""))
     refers = F.regexp_extract(field("WARC-Refers-To"), "^<urn:record:(.*)>$", 1)
-    return headers.join(payloads, "content").select(
+    return headers.join(payloads, ["content", "part"]).select(
         "id", "header", "payload", "payload_bytes", "payload_digest", field("WARC-Type").alias("record_type"),
         field("WARC-Target-URI").alias("url"), refers.cast(headers.schema["id"].dataType).alias("refers_to"))
