@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from tickloom.operators.bars import first_bars, ohlcv_bars, valid_prints
 from tickloom.operators.indicators import add_features
 from tickloom.streaming.common import StreamPaths
 from tickloom.streaming.features import run_bar_features
-from tickloom.streaming.prints import run_dedup_prints, run_tick_bars
-from tickloom.streaming.trading import run_cycle_picks
+from tickloom.streaming.prints import run_dedup_prints, run_quote_prices, run_tick_bars
+from tickloom.streaming.trading import run_cycle_picks, run_position_close_out, run_trade_ledger
 
 T0 = dt.datetime(2024, 1, 2, 14, 30)
 
@@ -37,6 +38,11 @@ def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    shown = df.select(*[F.round(c, 9).alias(c) if c not in ("symbol", "bar_ts") else c for c in df.columns])
+    return sorted((tuple(r) for r in shown.collect()), key=lambda r: r[:2])
+
+
 def test_dedup_survives_restart(spark, scratch):
     tables = os.path.join(scratch, "tables")
     paths = StreamPaths.under(os.path.join(scratch, "dedup"))
@@ -51,20 +57,93 @@ def test_dedup_survives_restart(spark, scratch):
     assert run_dedup_prints(spark, tables, paths).count() == 3
 
 
-def test_bars_stream_equals_batch_and_drops_late_prints(spark, scratch):
+def test_bars_stream_equals_batch_and_late_prints_correct_bars(spark, scratch):
     tables = os.path.join(scratch, "tables")
     paths = StreamPaths.under(os.path.join(scratch, "bars"))
     batch1 = [tick(i, i, 10.0 + i) for i in range(0, 20)]          # bars 14:30 and 14:45
     batch2 = [tick(100 + i, 40 + i, 20.0 + i) for i in range(0, 10)]  # bars 15:00 .. 15:15
-    late = [tick(999, 1, 99.0, recv_delay_s=3600)]                  # for 14:30, already emitted
+    late = [tick(999, 1, 99.0, recv_delay_s=3600), tick(3, 3, 13.0)]   # for 14:30, already closed, and a replay
     add_file(spark, tables, "tick_prints", batch1)
     add_file(spark, tables, "tick_prints", batch2)
-    run_tick_bars(spark, tables, paths, final=False, max_files=1)
-    add_file(spark, tables, "tick_prints", late)
-    out = run_tick_bars(spark, tables, paths, final=True, max_files=1)
     schema = TABLE_SCHEMAS["tick_prints"]
     want = ohlcv_bars(valid_prints(spark.createDataFrame(batch1 + batch2, schema)))
-    assert rows_of(out.select(*want.columns)) == rows_of(want)
+    closed = run_tick_bars(spark, tables, paths, final=False, max_files=1)
+    assert rows_of(closed) == [r for r in rows_of(want) if r[1] < T0 + dt.timedelta(minutes=30)]
+    add_file(spark, tables, "tick_prints", late)
+    for _ in range(2):
+        out = run_tick_bars(spark, tables, paths, max_files=1)
+        want = ohlcv_bars(valid_prints(spark.createDataFrame(batch1 + batch2 + late, schema)))
+        assert rows_of(out.select(*want.columns)) == rows_of(want)
+
+
+def test_streams_of_tables_without_rows(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    for name in ("tick_prints", "bar_history", "quote_polls", "position_docs"):
+        add_file(spark, tables, name, [])
+    results = [run(spark, tables, StreamPaths.under(os.path.join(scratch, run.__name__)))
+               for run in (run_dedup_prints, run_tick_bars, run_bar_features, run_quote_prices)]
+    prints = valid_prints(spark.read.schema(TABLE_SCHEMAS["tick_prints"]).parquet(f"{tables}/tick_prints.parquet"))
+    results += [run_position_close_out(spark, tables, prints, f"{scratch}/closed"),
+                run_cycle_picks(spark, f"{scratch}/run_bar_features/output", StreamPaths.under(f"{scratch}/picks"))]
+    assert [out.count() for out in results] == [0] * 6
+
+
+def test_late_and_backfilled_bars_repair_the_features_after_them(spark, scratch):
+    tables, paths = os.path.join(scratch, "tables"), StreamPaths.under(os.path.join(scratch, "features"))
+    rng = random.Random(7)
+    rows = []
+    for symbol in ("AAA", "B-B"):
+        for k in range(90):
+            ts = T0 + dt.timedelta(minutes=15 * k)
+            close = None if rng.random() < 0.08 else round(rng.uniform(5, 20), 2)
+            for download in range(rng.choice([1, 1, 2])):
+                rows.append((symbol, ts, close, close, close, close, 5, ts + dt.timedelta(minutes=20 + 60 * download)))
+                close = 99.0
+    # Every file holds downloads from all over the history, so bars come before their predecessors.
+    rng.shuffle(rows)
+    for part in range(4):
+        add_file(spark, tables, "bar_history", rows[part::4])
+        out = run_bar_features(spark, tables, paths, max_files=1)
+        seen = [row for k in range(part + 1) for row in rows[k::4]]
+        want = add_features(first_bars(spark.createDataFrame(seen, TABLE_SCHEMAS["bar_history"])), with_forward=False)
+        assert _rounded(out) == _rounded(want.select(*out.columns))
+
+
+def test_trades_wait_for_their_prints_across_a_restart(spark, scratch):
+    """A position due at 14:44:43 while prints end at 14:30 takes the price of a print that comes in the next run."""
+    tables, root = os.path.join(scratch, "tables"), os.path.join(scratch, "closed")
+    body = '[{"Ticker": "AAA", "BuyTime": "2024-01-02T14:30:00", "BuyPrice": 10.0}]'
+    add_file(spark, tables, "position_docs", [(1, "a.json", body)])
+
+    def closed(prints, **options):
+        frame = spark.createDataFrame(prints, TABLE_SCHEMAS["tick_prints"])
+        return [(r.doc_id, r.sell_price) for r in run_position_close_out(spark, tables, frame, root, **options).orderBy("doc_id").collect()]
+
+    first, second = tick(1, 0, 10.0), tick(2, 14, 20.0)
+    assert closed([first], final=False) == [] and closed([first]) == [(1, 10.0)]
+    add_file(spark, tables, "position_docs", [(2, "b.json", body), (3, "c.json", "[{")])
+    assert closed([first, second]) == [(1, 20.0), (2, 20.0)]
+    # Once prints have arrived for two more days the price is final, and entered once.
+    later = [first, second, tick(3, 3 * 24 * 60, 30.0)]
+    assert closed(later, final=False) == [(1, 20.0), (2, 20.0)] == closed(later)
+    assert closed([*later, tick(4, 14, 25.0, seq=9)]) == [(1, 20.0), (2, 20.0)]
+
+
+def test_ledger_follows_changed_picks_until_they_are_final(spark, scratch):
+    prints = spark.createDataFrame([tick(k, k, 10.0 + k, symbol=s) for k in range(30) for s in ("AAA", "BBB")], TABLE_SCHEMAS["tick_prints"])
+
+    def ledger(symbols, minutes, **options):
+        picks = spark.createDataFrame([(T0 + dt.timedelta(minutes=m), s, 1.0, 0.5, 1) for m, s in zip(minutes, symbols)],
+                                      "cycle_ts timestamp, symbol string, close double, score double, rank int")
+        rows = run_trade_ledger(spark, picks, prints, os.path.join(scratch, "ledger"), print_lateness="1 minute", **options).collect()
+        return sorted((r.buy_ts, r.symbol, r.profit) for r in rows)
+
+    assert ledger(["AAA"], [0]) == [(T0, "AAA", 14.0)]
+    # The pick of a cycle that isn't final yet is replaced.
+    assert ledger(["BBB"], [0]) == [(T0, "BBB", 14.0)]
+    both = [(T0, "BBB", 14.0), (T0 + dt.timedelta(minutes=15), "AAA", 14.0)]
+    assert ledger(["BBB", "AAA"], [0, 15]) == both == ledger(["BBB", "AAA"], [0, 15])
+    assert ledger(["BBB", "AAA"], [0, 15], final=False) == both[:1]
 
 
 def test_feature_stream_equals_batch_over_first_downloads(spark, scratch):
@@ -87,11 +166,7 @@ def test_feature_stream_equals_batch_over_first_downloads(spark, scratch):
     want = add_features(first_bars(hist), with_forward=False).select(
         "symbol", "bar_ts", "close", "ret", "sma_20", "momentum_5", "boll_width_30")
 
-    def rounded(df):
-        return rows_of(df.select(*[F.round(c, 9).alias(c) if c not in ("symbol", "bar_ts") else c
-                                   for c in df.columns]))
-
-    assert rounded(out.select(*want.columns)) == rounded(want)
+    assert _rounded(out.select(*want.columns)) == _rounded(want)
 
 
 def test_a_cycle_waits_for_late_symbols_as_long_as_it_is_told(spark, scratch):

@@ -2,41 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.session import use_utc
+from tickloom.sources.ledger_sink import path_has_files
+
+
+BATCH = "batch_id"
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where one streaming job keeps its output table and its checkpoint."""
+    """Where one streaming job keeps its output table, its checkpoint and what it remembers of its input."""
 
     output: str
     checkpoint: str
-    closeout: str
+    stored: str
 
     @classmethod
     def under(cls, root: str) -> "StreamPaths":
-        return cls(output=f"{root}/output", checkpoint=f"{root}/checkpoint", closeout=f"{root}/closeout")
+        return cls(output=f"{root}/output", checkpoint=f"{root}/checkpoint", stored=f"{root}/stored")
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store the rows of one micro-batch in its own folder; a batch that is run again replaces it."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{BATCH}={batch_id:09d}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """All stored rows with their ``batch_id``, or those of batches before ``before``; empty if there are none."""
+    known = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    full = StructType([*known.fields, StructField(BATCH, LongType())])
+    if not path_has_files(spark, path):
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(path)
+    return rows if before is None else rows.where(F.col(BATCH) < before)
 
 
-def read_output(spark: SparkSession, paths: StreamPaths, key: list[str]) -> DataFrame:
-    """The job's table: what the stream appended, and of the last close-out the keys it has not
-    appended since.
+def newest(rows: DataFrame, *key: str) -> DataFrame:
+    """Of rows that share ``key``, those of the newest batch: later batches replace earlier ones."""
+    last = F.max(BATCH).over(Window.partitionBy(*key))
+    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
 
-    A file sink's folder is read through its own commit log, so rows added by
-    a batch job live in a sibling folder and are unioned here.
-    """
-    from tickloom.sources.ledger_sink import path_has_files
 
-    out = spark.read.parquet(paths.output)
-    if path_has_files(spark, paths.closeout):
-        rest = spark.read.parquet(paths.closeout).join(out.select(*key).distinct(), key, "left_anti")
-        out = out.unionByName(rest.select(*out.columns))
-    return out
+def consume(source: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand all available micro-batches of a stream to ``on_batch`` and wait for the end."""
+    run_to_end(source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
 
 
 def prepare(spark: SparkSession) -> None:

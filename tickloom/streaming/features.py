@@ -1,135 +1,65 @@
-"""Incremental indicators per symbol with ``applyInPandasWithState``.
-
-Each symbol's state holds what the next bar's indicators need: the last 29
-closes (raw, possibly missing), the last known close (carried over gaps), the
-last bar time used and the number of bars seen.  A bar is used once, in its
-earliest download; a download of a bar at or before the state's last bar
-time is a revision (or a replay) and is ignored.  Per group and batch only the
-new bars are handled, so memory per task is bounded by a symbol's new bars
-plus 29 closes, never by its history.
-
-The indicator arithmetic runs on small pandas arrays inside the task; it
-matches the batch window functions (the batch job is the reference).
+"""Indicators of new bars, computed as they arrive and repaired when an earlier bar comes late.
+
+Every bar is used in its earliest download.  A batch stores the downloads it brings that are new or
+earlier than those known.  From the first changed bar of a symbol on, the indicators are then
+computed again with the window functions of the batch job, over the few bars before it that they
+look back on.  Each batch has its own folder of output, and the newest one counts for a bar.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.catalog import stream_table
 from tickloom.functions.prices import nan_to_null
+from tickloom.operators.indicators import BAND_BARS, add_features
 from tickloom.session import table_path_for
-from tickloom.streaming.common import StreamPaths, append_to_files, prepare, read_output, run_to_end
-
-# The state function runs in Python workers; ship this module's code with the
-# task so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-HISTORY = 29  # closes kept in state: the 30-bar band needs this row plus 29 before it
-SMA_BARS, MOMENTUM_BARS, BAND_BARS, BAND_DEVIATIONS = 20, 5, 30, 2.0
+from tickloom.streaming.common import StreamPaths, consume, newest, prepare, read_batches, write_batch
 
-FEATURE_OUT = ("symbol string, bar_ts timestamp, close double, ret double, sma_20 double, "
-               "momentum_5 double, boll_width_30 double")
-STATE = "closes array<double>, carried double, last_bar_ts timestamp, seen long"
+_USED_BARS = "symbol string, bar_ts timestamp, close double, fetched_ts timestamp"
+_FEATURES = "symbol string, bar_ts timestamp, close double, ret double, sma_20 double, momentum_5 double, boll_width_30 double"
+_COLUMNS = ["symbol", "bar_ts", "close", "ret", "sma_20", "momentum_5", "boll_width_30"]
 
 
-def _rolling(values: np.ndarray, n: int, start: int, fn) -> list:
-    """fn over each full window of n ending at positions >= start; NaN windows give None."""
-    out = []
-    for i in range(start, len(values)):
-        if i + 1 < n:
-            out.append(None)
-            continue
-        w = values[i + 1 - n:i + 1]
-        out.append(None if np.isnan(w).any() else float(fn(w)))
-    return out
+def _earliest(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "bar_ts").agg(F.min_by("close", "fetched_ts").alias("close"), F.min("fetched_ts").alias("fetched_ts"))
 
 
-def indicator_step(symbol: str, new: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """Indicators for the new bars of one symbol, given the previous state.
+def features_since(bars: DataFrame) -> DataFrame:
+    """Indicators of the bars from each symbol's ``since`` on.
 
-    ``new`` holds bar_ts and close of bars after the state's last bar time, one
-    row per bar, in time order.  Returns (rows, new state).
+    Of the bars before, the last 30 are read, and the last one with a close, which is carried over gaps.
     """
-    prev_closes = list(state[0]) if state else []
-    carried = state[1] if state else None
-    seen = int(state[3]) if state else 0
-
-    closes = np.array([np.nan if c is None else c for c in prev_closes]
-                      + [np.nan if (c is None or (isinstance(c, float) and math.isnan(c))) else c
-                         for c in new["close"].tolist()], dtype="float64")
-    k = len(prev_closes)
-    rets, sma, mom, width = [], [], [], []
-    prev_f = carried
-    for j, i in enumerate(range(k, len(closes))):
-        c = closes[i]
-        f = prev_f if np.isnan(c) else float(c)
-        first_row = (seen + j) == 0
-        rets.append(None if first_row or f is None or prev_f is None or prev_f == 0 else f / prev_f - 1.0)
-        prev_f = f if f is not None else prev_f
-        back = closes[i - MOMENTUM_BARS] if i - MOMENTUM_BARS >= 0 else np.nan
-        mom.append(None if np.isnan(c) or np.isnan(back) else float(c - back))
-    sma = _rolling(closes, SMA_BARS, k, np.mean)
-    width = [None if v is None else 2.0 * BAND_DEVIATIONS * v
-             for v in _rolling(closes, BAND_BARS, k, lambda w: np.std(w, ddof=1))]
-
-    rows = pd.DataFrame({
-        "symbol": symbol,
-        "bar_ts": new["bar_ts"].values,
-        "close": [None if np.isnan(c) else float(c) for c in closes[k:]],
-        "ret": rets, "sma_20": sma, "momentum_5": mom, "boll_width_30": width,
-    })
-    tail = [None if np.isnan(c) else float(c) for c in closes[-HISTORY:]]
-    new_state = (tail, prev_f, new["bar_ts"].iloc[-1], seen + len(new))
-    return rows, new_state
-
-
-def _update(key, batches, state: GroupState):
-    symbol = key[0]
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    prev = state.get if state.exists else None
-    if prev is not None and prev[2] is not None:
-        pdf = pdf[pdf["bar_ts"] > pd.Timestamp(prev[2])]
-    if pdf.empty:
-        return
-    # The earliest download of each bar is the one used.
-    pdf = pdf.sort_values(["bar_ts", "fetched_ts"]).drop_duplicates("bar_ts", keep="first")
-    rows, new_state = indicator_step(symbol, pdf[["bar_ts", "close"]], prev)
-    state.update(new_state)
-    yield rows
-
-
-def features_stream(bars: DataFrame) -> DataFrame:
-    """Indicators for each new bar of each symbol, appended once."""
-    src = bars.select("symbol", "bar_ts", nan_to_null("close").alias("close"), "fetched_ts")
-    return src.groupBy("symbol").applyInPandasWithState(
-        _update, outputStructType=FEATURE_OUT, stateStructType=STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    back = Window.partitionBy("symbol").orderBy(F.desc("bar_ts")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (bars.where("bar_ts < since").withColumn("_nth", F.count("*").over(back)).withColumn("_known", F.count("close").over(back))
+              .where((F.col("_nth") <= BAND_BARS) | (F.col("_known") == 1) & F.col("close").isNotNull()))
+    rows = before.select(*bars.columns).unionByName(bars.where("bar_ts >= since"))
+    return add_features(rows, with_forward=False).where("bar_ts >= since").select(*_COLUMNS)
 
 
 def run_bar_features(spark: SparkSession, tables_dir: str, paths: StreamPaths,
                      max_files: int | None = None) -> DataFrame:
+    """One row per bar so far, as if all downloads had been there from the start."""
     prepare(spark)
-    src = stream_table(spark, tables_dir, "bar_history", max_files)
-    run_to_end(append_to_files(features_stream(src), paths))
-    return read_output(spark, paths, ["symbol", "bar_ts"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        known = _earliest(read_batches(spark, paths.stored, _USED_BARS, batch_id)).select("symbol", "bar_ts", F.col("fetched_ts").alias("known_ts"))
+        new = _earliest(batch.withColumn("close", nan_to_null("close"))).join(known, ["symbol", "bar_ts"], "left")
+        write_batch(new.where("known_ts is null or fetched_ts < known_ts").drop("known_ts"), paths.stored, batch_id)
+        used = read_batches(spark, paths.stored, _USED_BARS)
+        since = used.where(F.col("batch_id") == batch_id).groupBy("symbol").agg(F.min("bar_ts").alias("since"))
+        write_batch(features_since(_earliest(used).join(since, "symbol")), paths.output, batch_id)
+
+    consume(stream_table(spark, tables_dir, "bar_history", max_files), on_batch, paths.checkpoint)
+    return read_features(spark, paths.output)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The newest indicators of every bar that ``run_bar_features`` has stored."""
+    return newest(read_batches(spark, path, _FEATURES), "symbol", "bar_ts").select(*_COLUMNS)
 
 
 def stream_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream vendor bars into per-bar indicators (first download of each bar used)."""
-    paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_bar_features"))
-    out = run_bar_features(spark, tables_dir, paths)
-    return out.select("symbol", "bar_ts", "close", "ret",
-                      "sma_20", "momentum_5",
-                      "boll_width_30")
+    return run_bar_features(spark, tables_dir, StreamPaths.under(table_path_for(spark, tables_dir, "stream_bar_features")))

@@ -4,47 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from tickloom.catalog import read_table, stream_table
+from tickloom.catalog import stream_table
 from tickloom.functions.prices import is_valid_price, resolve_price
-from tickloom.operators.bars import ohlcv_bars, valid_prints
-from tickloom.schemas import BAR_COLUMNS
+from tickloom.schemas import BAR_COLUMNS, TICK_PRINTS
 from tickloom.session import table_path_for
-from tickloom.sources.ledger_sink import path_has_files
 from tickloom.streaming.common import (
+    BATCH,
     StreamPaths,
     append_to_files,
+    consume,
     prepare,
-    read_output,
+    read_batches,
     run_to_end,
+    write_batch,
 )
 
-# How long a 15-minute bar waits for late prints (in print time) before it is final.
+# How far the newest print must be ahead before a bar counts as closed.
 BAR_LATENESS = "15 minutes"
 BAR_MINUTES = 15
-BAR_KEY = ["symbol", "bar_ts"]
 
+_STORED_PRINTS = StructType([*TICK_PRINTS.fields, StructField("recv_day", DateType())])
+_EDGE = "struct<ts:timestamp,seq:bigint,price:double>"
+_PARTIAL_BARS = f"symbol string, bar_ts timestamp, first {_EDGE}, last {_EDGE}, high double, low double, volume bigint"
 
-def run_dedup_prints(spark: SparkSession, tables_dir: str, paths: StreamPaths,
-                     max_files: int | None = None) -> DataFrame:
-    """Store each print once, however late or often it is replayed.
+
+def store_new_prints(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the prints of a batch that no earlier batch had, and return them as stored.
 
     Replays repeat the arrival time too, so a batch is compared only with the stored prints of its
-    own arrival dates.  A batch that is run again replaces its own folder.
+    own arrival dates, which are folders of the table.
     """
-    prepare(spark)
+    spark = batch.sparkSession
+    dated = batch.withColumn("recv_day", F.to_date("recv_ts"))
+    days = [row[0] for row in dated.select("recv_day").distinct().collect()]
+    stored = read_batches(spark, path, _STORED_PRINTS, batch_id).where(F.col("recv_day").isin(days))
+    fresh = dated.dropDuplicates(["tick_id"]).join(stored.select("tick_id", "recv_day"), ["tick_id", "recv_day"], "left_anti")
+    write_batch(fresh, path, batch_id, ["recv_day"])
+    return read_batches(spark, path, _STORED_PRINTS).where(F.col(BATCH) == batch_id)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["tick_id"]).withColumn("recv_day", F.to_date("recv_ts"))
-        if path_has_files(spark, paths.output):
-            stored = spark.read.parquet(paths.output).where(F.col("batch_id") != batch_id)
-            fresh = fresh.join(stored.select("tick_id", "recv_day"), ["tick_id", "recv_day"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("recv_day").parquet(f"{paths.output}/batch_id={batch_id}")
 
-    src = stream_table(spark, tables_dir, "tick_prints", max_files)
-    run_to_end(src.writeStream.foreachBatch(on_batch).option("checkpointLocation", paths.checkpoint)
-               .trigger(availableNow=True).start())
-    return spark.read.parquet(paths.output).drop("batch_id", "recv_day")
+def run_dedup_prints(spark: SparkSession, tables_dir: str, paths: StreamPaths,
+                     max_files: int | None = None) -> DataFrame:
+    """Store each print once, however late or often it is replayed."""
+    prepare(spark)
+    consume(stream_table(spark, tables_dir, "tick_prints", max_files),
+            lambda batch, batch_id: store_new_prints(batch, batch_id, paths.output), paths.checkpoint)
+    return read_batches(spark, paths.output, _STORED_PRINTS).select(*TICK_PRINTS.names)
 
 
 def stream_dedup_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,38 +61,51 @@ def stream_dedup_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tick_id", "symbol", "ts", "seq", "price", "size", "recv_ts")
 
 
-def bars_stream(prints: DataFrame, minutes: int = BAR_MINUTES, lateness: str = BAR_LATENESS) -> DataFrame:
-    """Tumbling OHLCV bars in append mode: a bar is emitted once the print-time
-    watermark passes its end; later prints for it are dropped."""
-    clean = (prints.where(is_valid_price("price"))
-             .withWatermark("ts", lateness)
-             .dropDuplicates(["tick_id", "ts"]))
-    return ohlcv_bars(clean, minutes=minutes)
+def partial_bars(prints: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
+    """What some prints contribute to their bars, in a form that can be merged."""
+    edge = F.struct("ts", "seq", "price")
+    return (prints.groupBy("symbol", F.window("ts", f"{minutes} minutes").alias("_w"))
+            .agg(F.min(edge).alias("first"), F.max(edge).alias("last"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.sum("size").alias("volume"))
+            .select("symbol", F.col("_w.start").alias("bar_ts"), "first", "last", "high", "low", "volume"))
+
+
+def merged_bars(partials: DataFrame) -> DataFrame:
+    """OHLCV bars from all that prints contributed; ``last_ts`` is the time of a bar's last print."""
+    return (partials.groupBy("symbol", "bar_ts")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.sum("volume").alias("volume"))
+            .select("symbol", "bar_ts", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume",
+                    F.col("last.ts").alias("last_ts")))
 
 
 def run_tick_bars(spark: SparkSession, tables_dir: str, paths: StreamPaths, final: bool = True,
-                  max_files: int | None = None) -> DataFrame:
-    """Emit the bars that have closed; with ``final``, also build every bar not emitted so far.
+                  max_files: int | None = None, lateness: str = BAR_LATENESS) -> DataFrame:
+    """The bars of all prints so far; without ``final``, those that have closed.
 
-    The final pass replaces the one of an earlier run, and a bar that the stream emits later takes
-    the place of its provisional row.
+    Each batch stores what its new prints add to their bars, and the bars are merged from these rows
+    when read.  So a late print corrects its bar at any time, and no run reads earlier prints again,
+    apart from the ids of the days on which its own prints arrived.
     """
     prepare(spark)
-    src = stream_table(spark, tables_dir, "tick_prints", max_files)
-    run_to_end(append_to_files(bars_stream(src), paths))
-    if final:
-        emitted = spark.read.parquet(paths.output)
-        bars = ohlcv_bars(valid_prints(read_table(spark, tables_dir, "tick_prints")), minutes=BAR_MINUTES)
-        rest = bars.join(emitted.select(*BAR_KEY), BAR_KEY, "left_anti")
-        rest.select(*emitted.columns).write.mode("overwrite").parquet(paths.closeout)
-    return read_output(spark, paths, BAR_KEY)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = store_new_prints(batch, batch_id, paths.stored)
+        write_batch(partial_bars(fresh.where(is_valid_price("price"))), paths.output, batch_id)
+
+    consume(stream_table(spark, tables_dir, "tick_prints", max_files), on_batch, paths.checkpoint)
+    bars = merged_bars(read_batches(spark, paths.output, _PARTIAL_BARS))
+    if not final:
+        newest_print = bars.agg(F.max("last_ts").alias("newest_print"))
+        ahead = F.expr(f"bar_ts + INTERVAL {BAR_MINUTES} MINUTES + INTERVAL {lateness} <= newest_print")
+        bars = bars.join(F.broadcast(newest_print), ahead)
+    return bars.select(*BAR_COLUMNS)
 
 
 def stream_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream prints into 15-minute bars, each appended once when its window closes;
-    windows still open when the input ends are closed by a final pass."""
+    """Stream prints into 15-minute bars; late prints correct the bars they belong to."""
     paths = StreamPaths.under(table_path_for(spark, tables_dir, "stream_tick_bars"))
-    return run_tick_bars(spark, tables_dir, paths).select(*BAR_COLUMNS)
+    return run_tick_bars(spark, tables_dir, paths)
 
 
 def quote_prices_stream(polls: DataFrame) -> DataFrame:
@@ -96,9 +116,9 @@ def quote_prices_stream(polls: DataFrame) -> DataFrame:
 def run_quote_prices(spark: SparkSession, tables_dir: str, paths: StreamPaths,
                      max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    src = stream_table(spark, tables_dir, "quote_polls", max_files)
-    run_to_end(append_to_files(quote_prices_stream(src), paths))
-    return spark.read.parquet(paths.output)
+    prices = quote_prices_stream(stream_table(spark, tables_dir, "quote_polls", max_files))
+    run_to_end(append_to_files(prices, paths))
+    return spark.read.schema(prices.schema).parquet(paths.output)
 
 
 def stream_quote_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

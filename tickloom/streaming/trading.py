@@ -1,36 +1,42 @@
 """Streams that pick, price and record trades.
 
-* cycle picks: a watermarked aggregation per cycle keeps the top three
-  scores; a cycle is emitted once, when the watermark passes it.  ``lateness``
-  is how long it waits for late bars; later ones cannot change its picks.
-* trade ledger and position close-out: ``foreachBatch`` sinks that first
-  store new picks/positions durably (one folder per batch id, so a replayed
-  batch rewrites the same folder), then price what is due with the batch
-  as-of operator and append each trade once (anti-join on the trade key).
+* cycle picks: each batch of features ranks the cycles it touches again; a cycle is final once the
+  newest one is ``lateness`` ahead.
+* trade ledger and position close-out: trades are priced with the batch as-of operator.  Those that
+  late rows can no longer change are entered once; the others are provisional until a later run.
 * ledger ingest: each batch's files are parsed and merged with the previous
   version of the consolidated ledger into a new version folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.catalog import stream_table
+from tickloom.catalog import read_table, stream_table
 from tickloom.functions.calendar import in_session
+from tickloom.functions.prices import is_valid_price
 from tickloom.operators.filters import drop_incomplete
+from tickloom.plans.common import load_prices
 from tickloom.plans.positions import HOLD_SECONDS, close_positions, hold_end
+from tickloom.plans.ranking import price_picks
 from tickloom.schemas import FEATURE_COLUMNS
-from tickloom.session import table_path_for
+from tickloom.session import ensure_checkpoint_dir, table_path_for
 from tickloom.sources.ledger import consolidate, parse_ledger_lines
 from tickloom.sources.ledger_sink import path_has_files
 from tickloom.sources.positions import parse_positions
 from tickloom.streaming.common import (
+    BATCH,
     StreamPaths,
-    append_to_files,
+    consume,
+    newest,
     prepare,
-    read_output,
+    read_batches,
     run_to_end,
+    write_batch,
 )
 from tickloom.streaming.features import run_bar_features
 from tickloom.streaming.prints import run_dedup_prints
@@ -38,7 +44,14 @@ from tickloom.streaming.prints import run_dedup_prints
 PICKS = 3
 BAR_MINUTES = 15
 CYCLE_LATENESS = "15 minutes"
+PRINT_LATENESS = "2 days"
 PICK_COLUMNS = ["cycle_ts", "symbol", "close", "score", "rank"]
+_PICKS = "cycle_ts timestamp, symbol string, close double, score double, rank int"
+
+
+def _cycle_of(bar_ts: str) -> Column:
+    """A bar's cycle is the time at which it closes."""
+    return F.col(bar_ts) + F.expr(f"INTERVAL {BAR_MINUTES} MINUTES")
 
 
 def mean_reversion_score():
@@ -49,48 +62,51 @@ def candidates(features: DataFrame, score=None) -> DataFrame:
     """Complete feature rows as (cycle_ts, symbol, close, score), in-session cycles only."""
     score = mean_reversion_score() if score is None else score
     rows = drop_incomplete(features, FEATURE_COLUMNS).select(
-        (F.col("bar_ts") + F.expr(f"INTERVAL {BAR_MINUTES} MINUTES")).alias("cycle_ts"),
+        _cycle_of("bar_ts").alias("cycle_ts"),
         "symbol", "close", score.alias("score"))
     finite = F.col("score").isNotNull() & ~F.isnan("score") & (F.abs("score") != F.lit(float("inf")))
     return rows.where(finite & in_session("cycle_ts"))
 
 
 def top_per_cycle(cands: DataFrame, k: int = PICKS) -> DataFrame:
-    """Top k per cycle by score (ties by symbol) as an aggregation that also runs as a
-    watermarked stream.  A cycle holds at most one candidate per listed symbol."""
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), "symbol", "close", "score")))
-    per_cycle = cands.groupBy("cycle_ts").agg(F.slice(ranked, 1, k).alias("_top"))
-    exploded = per_cycle.select("cycle_ts", F.posexplode("_top").alias("_i", "_p"))
-    return exploded.select("cycle_ts", F.col("_p.symbol").alias("symbol"), F.col("_p.close").alias("close"),
-                           F.col("_p.score").alias("score"), (F.col("_i") + 1).cast("int").alias("rank"))
-
-
-def picks_stream(features: DataFrame, score=None, k: int = PICKS, lateness: str = CYCLE_LATENESS) -> DataFrame:
-    return top_per_cycle(candidates(features, score).withWatermark("cycle_ts", lateness), k)
+    """Top k per cycle by score, ties by symbol; tasks drop all but k rows of a cycle before the shuffle."""
+    place = Window.partitionBy("cycle_ts").orderBy(F.desc("score"), "symbol")
+    return cands.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select(*PICK_COLUMNS)
 
 
 def run_cycle_picks(spark: SparkSession, features_path: str, paths: StreamPaths,
                     score=None, scorer=None, lateness: str = CYCLE_LATENESS) -> DataFrame:
-    """Stream stored features into per-cycle picks; cycles still open at the end
-    of the input are closed by a final batch pass over the stored features.
+    """Stream stored features into the picks of every cycle so far.
+
+    A batch of features ranks the cycles it touches again, over all their stored features, and the
+    newest ranking of a cycle counts.
 
     ``scorer`` (DataFrame -> DataFrame) may add the score column first, e.g. a
     fitted model's prediction; ``score`` is then the column expression to rank by.
 
     ``lateness`` (an interval such as "2 days") is how far the newest cycle must be ahead
-    before a cycle is emitted for good.  Until then, bars that arrive in a later run still
+    before a cycle is final.  Until then, bars that arrive in a later run still
     enter its ranking; bars that come after that are left out.
     """
     prepare(spark)
     scorer = scorer or (lambda df: df)
+    if not path_has_files(spark, features_path):
+        return read_batches(spark, paths.output, _PICKS).select(*PICK_COLUMNS)
     schema = spark.read.parquet(features_path).schema
-    feats = scorer(spark.readStream.schema(schema).parquet(features_path))
-    run_to_end(append_to_files(picks_stream(feats, score, lateness=lateness), paths))
-    emitted = spark.read.parquet(paths.output)
-    rest = top_per_cycle(candidates(scorer(spark.read.parquet(features_path)), score))
-    rest = rest.join(emitted.select("cycle_ts").distinct(), "cycle_ts", "left_anti")
-    rest.select(*emitted.columns).write.mode("overwrite").parquet(paths.closeout)
-    return read_output(spark, paths, ["cycle_ts"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        last = read_batches(spark, paths.output, _PICKS, batch_id).agg(F.max("cycle_ts")).first()[0]
+        touched = batch.select("bar_ts").distinct().withColumn("cycle_ts", _cycle_of("bar_ts"))
+        if last is not None:
+            touched = touched.where(F.col("cycle_ts") > F.lit(last) - F.expr(f"INTERVAL {lateness}"))
+        rows = spark.read.schema(schema).parquet(features_path).join(touched.select("bar_ts"), "bar_ts", "left_semi")
+        rows = newest(rows, "symbol", "bar_ts") if BATCH in rows.columns else rows
+        picks = top_per_cycle(candidates(scorer(rows), score))
+        # A cycle that has lost its last candidate is stored without a symbol, so that it replaces earlier picks.
+        write_batch(touched.select("cycle_ts").join(picks, "cycle_ts", "left").select(*PICK_COLUMNS), paths.output, batch_id)
+
+    consume(spark.readStream.schema(schema).parquet(features_path), on_batch, paths.checkpoint)
+    return newest(read_batches(spark, paths.output, _PICKS), "cycle_ts").where("symbol is not null").select(*PICK_COLUMNS)
 
 
 def stream_cycle_picks(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
@@ -101,8 +117,7 @@ def stream_cycle_picks(spark: SparkSession, tables_dir: str, lateness: str = CYC
     root = table_path_for(spark, tables_dir, "stream_cycle_picks")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
-    picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"), lateness=lateness)
-    return picks.select("cycle_ts", "symbol", "close", "score", "rank")
+    return run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"), lateness=lateness)
 
 
 def stream_forest_picks(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
@@ -134,74 +149,60 @@ def stream_forest_picks(spark: SparkSession, tables_dir: str, lateness: str = CY
     return picks.select("cycle_ts", "symbol", "close", F.col("score").alias("predicted_return"), "rank")
 
 
-# ------------------------------------------------------------------ ledger of picks
+# ------------------------------------------------------------------ closing trades
 
 LEDGER_COLUMNS = ["symbol", "buy_ts", "buy_price", "expected_return", "sell_ts", "sell_price", "profit"]
 
 
-def _price_due(spark: SparkSession, pending_path: str, ledger_path: str, prints: DataFrame,
-               horizon, hold_seconds: int) -> None:
-    """Price stored picks whose hold has ended by ``horizon`` (all when None) and append
-    those not yet in the ledger."""
-    if not path_has_files(spark, pending_path):
-        return
-    pending = spark.read.parquet(pending_path).dropDuplicates(["symbol", "buy_ts"])
-    pending = pending.withColumn("sell_ts", hold_end("buy_ts", hold_seconds))
-    if horizon is not None:
-        pending = pending.where(F.col("sell_ts") <= F.lit(horizon))
-    if path_has_files(spark, ledger_path):
-        pending = pending.join(spark.read.parquet(ledger_path).select("symbol", "buy_ts"),
-                               ["symbol", "buy_ts"], "left_anti")
-    from tickloom.plans.ranking import price_picks
-
-    priced = price_picks(pending.drop("sell_ts"), prints, hold_seconds, at_col="buy_ts")
-    trades = priced.select(*LEDGER_COLUMNS)
-    trades.write.mode("append").parquet(ledger_path)
-
-
-def run_trade_ledger(spark: SparkSession, picks_path: str, prints: DataFrame, root: str,
-                     hold_seconds: int = HOLD_SECONDS, final: bool = True) -> DataFrame:
-    prepare(spark)
-    pending_path, ledger_path = f"{root}/pending", f"{root}/ledger"
-    horizon = prints.agg(F.max("ts")).first()[0]
+def settle(spark: SparkSession, pending: DataFrame, price: Callable[[DataFrame], DataFrame], key: list[str], root: str,
+           final: bool = True) -> DataFrame:
+    """Price pending trades; those that nothing can change any more are entered once, for good.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("symbol", F.col("cycle_ts").alias("buy_ts"), F.col("score").alias("expected_return"))
-        new.write.mode("overwrite").parquet(f"{pending_path}/batch_id={batch_id:09d}")
-        _price_due(spark, pending_path, ledger_path, prints, horizon, hold_seconds)
-
-    schema = spark.read.parquet(picks_path).schema
-    picks = spark.readStream.schema(schema).parquet(picks_path)
-    q = (picks.writeStream.foreachBatch(on_batch)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    if final:
-        _price_due(spark, pending_path, ledger_path, prints, None, hold_seconds)
-    return spark.read.parquet(ledger_path)
+    ``pending`` tells them by its column ``settled``.  The others are priced provisionally: each run
+    replaces them, and ``final=False`` leaves them out of the result.
+    """
+    ensure_checkpoint_dir(spark)
+    settled_path, open_path = f"{root}/settled", f"{root}/open"
+    if path_has_files(spark, settled_path):
+        pending = pending.join(spark.read.parquet(settled_path).select(*key), key, "left_anti")
+    priced = price(pending).checkpoint()
+    priced.where("settled").drop("settled").write.mode("append").parquet(settled_path)
+    priced.where("not settled").drop("settled").write.mode("overwrite").parquet(open_path)
+    entered = spark.read.parquet(settled_path)
+    return entered.unionByName(spark.read.parquet(open_path)) if final else entered
 
 
-def _picks_folder(spark: SparkSession, picks: DataFrame, path: str) -> str:
-    picks.write.mode("overwrite").parquet(path)
-    return path
+def _is_past(due: Column, newest_ts: dt.datetime | None, lateness: str) -> Column:
+    """Whether ``due`` lies so far back that late rows are no longer waited for."""
+    return F.coalesce(due <= F.lit(newest_ts).cast("timestamp") - F.expr(f"INTERVAL {lateness}"), F.lit(False))
 
 
-def stream_trade_ledger(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS) -> DataFrame:
-    """Streamed picks priced once their 883-second hold ends, each appended once to the
-    ledger; picks still open when the input ends are closed by a final run.
+def run_trade_ledger(spark: SparkSession, picks: DataFrame, prints: DataFrame, root: str, hold_seconds: int = HOLD_SECONDS,
+                     final: bool = True, lateness: str = CYCLE_LATENESS, print_lateness: str = PRINT_LATENESS) -> DataFrame:
+    """The ledger of all picks so far.
 
-    A cycle waits ``lateness`` for late bars (see ``run_cycle_picks``).  Trades that an earlier
-    run has entered stay, also where late bars have changed the picks since.
+    A trade is entered for good once its cycle is final (see ``run_cycle_picks``) and prints have
+    arrived up to ``print_lateness`` after its sale.  Until then later picks and prints still change it.
     """
-    from tickloom.plans.common import load_prices
+    last_cycle, last_print = picks.agg(F.max("cycle_ts")).first()[0], prints.agg(F.max("ts")).first()[0]
+    sure = _is_past(F.col("cycle_ts"), last_cycle, lateness) & _is_past(hold_end("cycle_ts", hold_seconds), last_print, print_lateness)
+    pending = picks.select("symbol", F.col("cycle_ts").alias("buy_ts"), F.col("score").alias("expected_return"), sure.alias("settled"))
+    return settle(spark, pending, lambda rows: price_picks(rows, prints, hold_seconds, at_col="buy_ts").select(*LEDGER_COLUMNS, "settled"),
+                  ["symbol", "buy_ts"], root, final)
+
 
+def stream_trade_ledger(spark: SparkSession, tables_dir: str, lateness: str = CYCLE_LATENESS,
+                        print_lateness: str = PRINT_LATENESS) -> DataFrame:
+    """Streamed picks with the prices at their cycle and 883 seconds later, each trade once.
+
+    ``lateness`` and ``print_lateness`` tell how long late bars and prints still change a trade.
+    """
     root = table_path_for(spark, tables_dir, "stream_trade_ledger")
     feats = StreamPaths.under(root + "/features")
     run_bar_features(spark, tables_dir, feats)
     picks = run_cycle_picks(spark, feats.output, StreamPaths.under(root + "/picks"), lateness=lateness)
-    picks_path = _picks_folder(spark, picks, root + "/picks_table")
-    ledger = run_trade_ledger(spark, picks_path, load_prices(spark, tables_dir), root + "/ledger")
-    return ledger.select("symbol", "buy_ts", "buy_price", "expected_return",
-                         "sell_ts", "sell_price", "profit")
+    ledger = run_trade_ledger(spark, picks, load_prices(spark, tables_dir), root + "/ledger", lateness=lateness, print_lateness=print_lateness)
+    return ledger.select("symbol", "buy_ts", "buy_price", "expected_return", "sell_ts", "sell_price", "profit")
 
 
 # ------------------------------------------------------------------ ledger ingest
@@ -257,46 +258,33 @@ def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLOSED_COLUMNS = ["doc_id", "pos", "symbol", "buy_ts", "buy_price", "sell_ts", "sell_price", "profit"]
 
 
-def _close_due_positions(spark: SparkSession, pending_path: str, closed_path: str,
-                         prints: DataFrame, horizon, hold_seconds: int) -> None:
-    if not path_has_files(spark, pending_path):
-        return
-    pending = spark.read.parquet(pending_path).dropDuplicates(["doc_id", "pos"])
-    if path_has_files(spark, closed_path):
-        pending = pending.join(spark.read.parquet(closed_path).select("doc_id", "pos"), ["doc_id", "pos"], "left_anti")
-    closed = close_positions(pending, prints, horizon, hold_seconds).where("status = 'closed'")
-    closed.select(*CLOSED_COLUMNS).write.mode("append").parquet(closed_path)
-
-
 def run_position_close_out(spark: SparkSession, tables_dir: str, prints: DataFrame, root: str,
                            hold_seconds: int = HOLD_SECONDS, final: bool = True,
-                           max_files: int | None = None) -> DataFrame:
-    prepare(spark)
-    pending_path, closed_path = f"{root}/pending", f"{root}/closed"
-    horizon = prints.agg(F.max("ts")).first()[0]
+                           max_files: int | None = None, print_lateness: str = PRINT_LATENESS) -> DataFrame:
+    """All streamed positions so far, closed at the last print ``hold_seconds`` after purchase.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parse_positions(batch).write.mode("overwrite").parquet(f"{pending_path}/batch_id={batch_id:09d}")
-        _close_due_positions(spark, pending_path, closed_path, prints, horizon, hold_seconds)
-
-    src = stream_table(spark, tables_dir, "position_docs", max_files)
-    q = (src.writeStream.foreachBatch(on_batch)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    if final:
-        _close_due_positions(spark, pending_path, closed_path, prints, None, hold_seconds)
-    return spark.read.parquet(closed_path)
+    A position is closed for good once prints have arrived up to ``print_lateness`` after its due
+    time; until then later prints still change its price.
+    """
+    prepare(spark)
+    path, schema = f"{root}/positions", parse_positions(read_table(spark, tables_dir, "position_docs")).schema
+    consume(stream_table(spark, tables_dir, "position_docs", max_files),
+            lambda batch, batch_id: write_batch(parse_positions(batch), path, batch_id), f"{root}/checkpoint")
+    last_print = prints.agg(F.max("ts")).first()[0]
+    positions = read_batches(spark, path, schema).drop(BATCH).dropDuplicates(["doc_id", "pos"])
+    pending = positions.withColumn("settled", _is_past(hold_end("buy_ts", hold_seconds), last_print, print_lateness))
+    return settle(spark, pending, lambda rows: close_positions(rows, prints, None, hold_seconds).select(*CLOSED_COLUMNS, "settled"),
+                  ["doc_id", "pos"], root, final)
 
 
-def stream_position_close_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream prints (de-duplicated) and position files; close each position 883 s after
-    purchase at the last print once prints up to then have arrived; close the rest at the end."""
-    from tickloom.operators.bars import valid_prints
+def stream_position_close_out(spark: SparkSession, tables_dir: str, print_lateness: str = PRINT_LATENESS) -> DataFrame:
+    """Stream prints and position files; close each position at the last print 883 s after purchase.
 
+    ``print_lateness`` tells how long late prints still change a closing price.
+    """
     root = table_path_for(spark, tables_dir, "stream_position_close_out")
-    dedup = StreamPaths.under(root + "/prints")
-    prints = valid_prints(run_dedup_prints(spark, tables_dir, dedup))
-    return run_position_close_out(spark, tables_dir, prints, root + "/positions").select(*CLOSED_COLUMNS)
+    prints = run_dedup_prints(spark, tables_dir, StreamPaths.under(root + "/prints")).where(is_valid_price("price"))
+    return run_position_close_out(spark, tables_dir, prints, root + "/closed", print_lateness=print_lateness).select(*CLOSED_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL
