@@ -59,6 +59,11 @@ CASES = [
     ("plans.positions", "exit_price_asof", "EXIT_PRICE_ASOF_SQL"),
     ("plans.positions", "format_trade_times", "FORMAT_TRADE_TIMES_SQL"),
     ("plans.prints", "quote_price_resolve", "QUOTE_PRICE_RESOLVE_SQL"),
+    ("plans.quality", "tick_bar_corrections", "TICK_BAR_CORRECTIONS_SQL"),
+    ("plans.quality", "bar_version_table", "BAR_VERSION_TABLE_SQL"),
+    ("plans.quality", "ledger_equity_curve", "LEDGER_EQUITY_CURVE_SQL"),
+    ("plans.quality", "bar_gap_audit", "BAR_GAP_AUDIT_SQL"),
+    ("plans.quality", "feature_rank_ic", "FEATURE_RANK_IC_SQL"),
 ]
 
 STREAM_CASES = [

@@ -2,12 +2,12 @@
 
 Spark has no as-of join and an inequality join grows with probes x prints per
 symbol, so the lookup is a union of probes and prints followed by a window
-``last(..., ignorenulls)``.  To keep a symbol with a third of all prints from
-landing in one task, the window is partitioned by (symbol, UTC hour) rather
-than by symbol, and a probe whose hour holds no earlier print is answered from
-a small per-(symbol, hour) "last print of the hour" table in a second, cheap
-window.  Prints are first pruned to the (symbol, hour) pairs that hold a probe,
-so only the hours around probe times are shuffled, not whole days.
+``last(..., ignorenulls)``.  A symbol may carry a third of all prints, so no
+window holds more than one second of them.  What was last known when that
+second began is carried into it: prints are first reduced to the last one per
+symbol and second (with map-side combine) and per hour, and a window over these
+rows, at most 3600 per symbol and hour, gives the price before each second that
+holds a probe.
 
 Ordering is (time, prints before probes, seq): a print at exactly the probe
 time counts, and prints sharing a time are ordered by exchange sequence.
@@ -15,15 +15,33 @@ time counts, and prints sharing a time are ordered by exchange sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import ensure_checkpoint_dir
 
 
-def _bucket(ts: str):
-    """The UTC hour holding ``ts``: the unit the lookup windows and prunes by."""
-    return F.date_trunc("hour", F.col(ts))
+# Order of rows that share a time.
+_BEFORE, _PRINT, _PROBE = range(3)
+
+
+def _second(ts: str) -> Column:
+    return F.unix_seconds(F.col(ts))
+
+
+def _hour(second: str) -> Column:
+    return F.floor(F.col(second) / 3600)
+
+
+def _carry(needed: DataFrame, known: list[DataFrame], within: list[str], by: str) -> DataFrame:
+    """Rows of ``needed`` with ``_m``, the last one that ``known`` rows have before it."""
+    rows = needed.withColumn("_kind", F.lit(0))
+    for part in known:
+        rows = rows.unionByName(part.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    # A needed row sorts before the known one of the same time, which ends after it.
+    w = (Window.partitionBy(*within).orderBy(F.col(by).asc_nulls_first(), "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("_m", F.last("_m", ignorenulls=True).over(w)).where("_kind = 0").select(*needed.columns, "_m")
 
 
 def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
@@ -48,49 +66,30 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
         *[F.col(c) for c in probe_cols],
         F.col(symbol_col).alias("_sym"),
         F.col(at_col).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_seq"),
-        F.lit(None).cast("double").alias("_price"),
-    ).withColumn("_bucket", _bucket("_t"))
-
+        F.lit(_PROBE).alias("_kind"),
+    ).withColumn("_second", _second("_t"))
     t = prints.select(
-        F.col("symbol").alias("_sym"),
-        F.col("ts").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("seq").alias("_seq"),
-        F.col("price").alias("_price"),
-    ).withColumn("_bucket", _bucket("_t"))
-
-    probe_buckets = p.select("_sym", "_bucket").distinct()
-    t_same = t.join(probe_buckets, ["_sym", "_bucket"], "left_semi")
-
-    hit = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("ts"), F.col("_price").alias("price")))
-    w_bucket = (Window.partitionBy("_sym", "_bucket").orderBy("_t", "_kind", "_seq")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = (p.unionByName(t_same, allowMissingColumns=True)
-            .withColumn("_m", F.last(hit, ignorenulls=True).over(w_bucket))
-            .where(F.col("_kind") == 1))
-
-    found = same.where(F.col("_m").isNotNull())
-    missing = same.where(F.col("_m").isNull()).drop("_m")
-
-    # Last print of each earlier (symbol, hour), for probes whose own hour had none.
-    probe_syms = p.select("_sym").distinct()
-    hourly = (t.join(probe_syms, "_sym", "left_semi")
-              .groupBy("_sym", "_bucket")
-              .agg(F.max_by(F.struct(F.col("_t").alias("ts"), F.col("_price").alias("price")),
-                            F.struct("_t", "_seq")).alias("_d"))
-              .withColumn("_kind", F.lit(1)))
-    # Probes sort before the row of their own hour, so only earlier hours precede them.
-    w_sym = (Window.partitionBy("_sym").orderBy("_bucket", "_kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (missing.withColumn("_kind", F.lit(0))
-               .unionByName(hourly, allowMissingColumns=True)
-               .withColumn("_m", F.last("_d", ignorenulls=True).over(w_sym))
-               .where(F.col("_kind") == 0)
-               .drop("_d"))
-
-    out = found.unionByName(earlier.select(found.columns))
+        F.col("symbol").alias("_sym"), F.col("ts").alias("_t"), F.col("seq").alias("_seq"),
+        F.struct(F.col("ts"), F.col("price")).alias("_m")).withColumn("_second", _second("_t"))
+
+    needed = p.select("_sym", "_second").distinct().withColumn("_hour", _hour("_second"))
+    per_second = (t.join(p.select("_sym").distinct(), "_sym", "left_semi")
+                  .groupBy("_sym", "_second").agg(F.max_by("_m", F.struct("_t", "_seq")).alias("_m"))
+                  .withColumn("_hour", _hour("_second")))
+    per_hour = per_second.groupBy("_sym", "_hour").agg(F.max_by("_m", "_second").alias("_m"))
+
+    # What was last known when a needed hour began, then when a needed second began.
+    hours = _carry(needed.select("_sym", "_hour").distinct(), [per_hour], ["_sym"], "_hour")
+    at_hour = hours.select("_sym", "_hour", F.lit(None).cast("long").alias("_second"), "_m")
+    in_hour = per_second.join(needed.select("_sym", "_hour").distinct(), ["_sym", "_hour"], "left_semi")
+    seconds = _carry(needed, [at_hour, in_hour], ["_sym", "_hour"], "_second")
+
+    before = seconds.select("_sym", "_second", "_m", F.lit(_BEFORE).alias("_kind"))
+    same = t.join(needed.select("_sym", "_second"), ["_sym", "_second"], "left_semi").withColumn("_kind", F.lit(_PRINT))
+    w = (Window.partitionBy("_sym", "_second").orderBy(F.col("_t").asc_nulls_first(), "_kind", "_seq")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = (p.unionByName(same, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
+           .withColumn("_m", F.last("_m", ignorenulls=True).over(w)).where(F.col("_kind") == _PROBE))
     if tolerance_seconds is not None:
         age = (F.unix_micros("_t") - F.unix_micros(F.col("_m.ts"))) / F.lit(1_000_000.0)
         out = out.withColumn("_m", F.when(age <= F.lit(float(tolerance_seconds)), F.col("_m")))

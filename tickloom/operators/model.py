@@ -26,9 +26,10 @@ LABEL = "fwd_ret"
 NUM_TREES = 100
 SEED = 42
 MAX_DEPTH = 5
-# Partitions of every training set unless a fit names its own number.  The trees depend on this
-# number, so it never follows the data; raise it for a large cluster and keep it with the model.
+# Partitions of every training set, unless a fit or this session setting names another number.  The
+# trees depend on it, so it never follows the data; raise it for a large cluster.
 TRAINING_PARTITIONS = 8
+PARTITIONS_SETTING = "spark.tickloom.trainingPartitions"
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -53,9 +54,13 @@ def feature_array(df: DataFrame, out: str = "features") -> DataFrame:
 
 
 def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, partitions: int = TRAINING_PARTITIONS,
+               max_depth: int = MAX_DEPTH, partitions: int | None = None,
                key=("symbol", "bar_ts")) -> RandomForestRegressionModel:
-    """Fit the pooled forest on complete training rows (every feature used at each split)."""
+    """Fit the pooled forest on complete training rows (every feature used at each split).
+
+    Without ``partitions`` the session setting ``spark.tickloom.trainingPartitions`` decides.
+    """
+    partitions = partitions or int(train.sparkSession.conf.get(PARTITIONS_SETTING, str(TRAINING_PARTITIONS)))
     data = (assemble(train.select(*key, *FEATURE_COLUMNS, LABEL))
             .select(*key, "features", F.col(LABEL).alias("label"))
             .repartition(partitions, *key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import read_table
@@ -112,24 +112,35 @@ MERGED_COLUMNS = {"symbol": "string", "buy_ts": "timestamp", "sell_ts": "timesta
 
 
 def merge_into_ledger(spark: SparkSession, path: str, recorded: DataFrame, closed: DataFrame) -> DataFrame:
-    """Append the trades that the CSV ledger at ``path`` lacks and return the whole ledger.
+    """Append new and corrected trades to the CSV ledger at ``path`` and return the whole ledger.
 
-    ``recorded`` trades win over ``closed`` ones of the same symbol and buy time.  A new ledger gets
-    a header line; a second run with the same trades appends nothing.
+    ``recorded`` trades win over ``closed`` ones of the same symbol and buy time.  Lines are only ever
+    appended: a correction is a further line with a higher ``merge`` number, and the highest one
+    counts.  A closed trade never replaces a line.  A new ledger gets a header line; a second run
+    with the same trades appends nothing.
     """
-    columns = list(MERGED_COLUMNS)
+    columns, types = [*MERGED_COLUMNS, "merge"], MERGED_COLUMNS | {"merge": "int"}
     known = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in LEDGER_KEY]
-    keys = lambda rows: rows.select(*[F.col(k).alias(f"known_{k}") for k in LEDGER_KEY])
-    recorded = recorded.withColumn("source", F.lit("ledger")).select(*columns)
-    closed = closed.withColumn("source", F.lit("new")).select(*columns).dropDuplicates(LEDGER_KEY)
-    trades = recorded.unionByName(closed.join(keys(recorded), known, "left_anti"))
-    stored = lambda: read_csv(spark, path, columns).select(*[F.col(c).cast(t).alias(c) for c, t in MERGED_COLUMNS.items()])
-    new_ledger = not path_has_files(spark, path)
+
+    def stored() -> DataFrame:
+        lines = read_csv(spark, path, columns).select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+        last = F.row_number().over(Window.partitionBy(*LEDGER_KEY).orderBy(F.desc("merge")))
+        return lines.withColumn("_nth", last).where("_nth = 1").drop("_nth")
+
+    recorded = recorded.withColumn("source", F.lit("ledger")).select(*MERGED_COLUMNS)
+    closed = closed.withColumn("source", F.lit("new")).select(*MERGED_COLUMNS).dropDuplicates(LEDGER_KEY)
+    keys = recorded.select(*[F.col(k).alias(f"known_{k}") for k in LEDGER_KEY])
+    trades = recorded.unionByName(closed.join(keys, known, "left_anti"))
+    new_ledger, merge = not path_has_files(spark, path), 1
     if not new_ledger:
-        trades = trades.join(keys(stored()), known, "left_anti")
-    text = trades.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
+        merge += stored().agg(F.coalesce(F.max("merge"), F.lit(0))).first()[0]
+        old = stored().select(*[F.col(c).alias(f"known_{c}") for c in columns])
+        same = F.struct(*MERGED_COLUMNS).eqNullSafe(F.struct(*[F.col(f"known_{c}").alias(c) for c in MERGED_COLUMNS]))
+        changed = F.col("known_merge").isNull() | (F.col("source") == "ledger") & ~same
+        trades = trades.join(old, known, "left").where(changed)
+    text = trades.withColumn("merge", F.lit(merge)).select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
     append_csv(text, path, "append", new_ledger)
-    return stored()
+    return stored().select(*MERGED_COLUMNS)
 
 
 def ledger_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +149,7 @@ def ledger_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickloom.plans.positions import closed_out
 
     use_utc(spark)
-    return merge_into_ledger(spark, table_path_for(spark, tables_dir, "merged_ledger"), consolidated_ledger(spark, tables_dir),
+    return merge_into_ledger(spark, table_path_for(spark, tables_dir, "trade_ledger_csv"), consolidated_ledger(spark, tables_dir),
                              closed_out(spark, tables_dir).where("status = 'closed'"))
 
 
