@@ -12,6 +12,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tickloom.operators import model as m
 from tickloom.operators.refit import refit_features, rolling_refit
@@ -108,3 +109,22 @@ def test_rolling_refit_resumes(spark, scratch):
     a = first[cols].sort_values(cols[:3]).reset_index(drop=True)
     b = again[cols].sort_values(cols[:3]).reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_later_revisions_leave_earlier_refits_alone(spark, scratch):
+    """Bars are downloaded as they close; on the last day all earlier ones are revised beyond recognition."""
+    bars = odd_bars(spark)
+    first = bars.withColumn("fetched_ts", F.col("bar_ts") + F.expr("INTERVAL 16 MINUTES"))
+    last_day = bars.agg(F.max("bar_ts")).first()[0].replace(hour=0, minute=0)
+    revised = first.where(F.col("bar_ts") < F.lit(last_day)).withColumns(
+        {"close": F.col("close") * 3 + F.hash("bar_ts") % 7, "fetched_ts": F.lit(last_day).cast("timestamp")})
+    columns = ["refit_ts", "symbol", "bar_ts", "predicted_return", "train_rows"]
+
+    def predicted(name, downloads):
+        out = rolling_refit(spark, bars, f"{scratch}/{name}", refit_every=None, num_trees=3, max_depth=3, downloads=downloads)
+        return sorted(tuple(r) for r in out.select(*columns).collect())
+
+    before, after = predicted("first", first), predicted("revised", first.unionByName(revised))
+    early = [row for row in before if row[0] < last_day]
+    assert early and early == [row for row in after if row[0] < last_day]
+    assert [row for row in before if row[0] >= last_day] != [row for row in after if row[0] >= last_day]

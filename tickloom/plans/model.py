@@ -11,6 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.catalog import read_table
 from tickloom.operators import model as m
 from tickloom.operators.indicators import add_features
 from tickloom.operators.ranking import top_k
@@ -132,7 +133,8 @@ def refit_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickloom.operators.refit import rolling_refit
     from tickloom.plans.common import load_current_bars
 
-    return rolling_refit(spark, load_current_bars(spark, tables_dir), fresh_path(spark, "session_refits"), refit_every=None)
+    return rolling_refit(spark, load_current_bars(spark, tables_dir), fresh_path(spark, "session_refits"), refit_every=None,
+                         downloads=read_table(spark, tables_dir, "bar_history"))
 
 
 def session_refit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
