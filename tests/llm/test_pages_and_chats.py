@@ -75,6 +75,21 @@ def test_main_text_of_malformed_and_deep_pages():
     assert main_text.main_text(page.format(open_spans)).startswith("One\nTwo\nx")
 
 
+def test_names_of_subjects_are_not_layout():
+    # The page is made up for this test.
+    page = """<body><nav><a>Home</a></nav><article><header><h1>Shares</h1></header><p class="share-price">It rose.</p>
+    <section id="search-algorithms"><p>They search.</p></section><div class="warning">Take care.</div>
+    <div class="share-buttons">Tell a friend</div><div class="search">Find</div></article>
+    <div class="toc">1. Shares</div><div id="feedback">Was this useful?</div><div class="outbrain">More</div></body>"""
+    assert main_text.main_text(page) == "Shares\nIt rose.\nThey search.\nTake care."
+
+
+def test_a_page_without_any_marks():
+    links = "".join(f"<li><a href=/{k}>Part {k}</a></li>" for k in range(6))
+    page = f"<body><div><ul>{links}</ul></div><h1>A tale</h1><p>Once there was <a href=/x>a page</a>.</p><p>It ended.</p><p>© 2020 Somebody</p></body>"
+    assert main_text.main_text(page) == "A tale\nOnce there was a page.\nIt ended."
+
+
 def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head():
     head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><noscript><img src=x></noscript><script>x()</script>"
     for body in ("<body><article><p>One</p></article></body>", "<article><p>One</p></article>", "<p>One", "One", "<br>One"):

@@ -11,10 +11,19 @@ MAIN_WORDS = ["article", "content", "entry", "main", "post", "story", "text"]
 # Words in classes, ids and roles of elements that surround it.
 OTHER_WORDS = [
     "ad", "ads", "advert", "advertisement", "alert", "author", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "contentinfo", "cookie", "cookies", "copyright", "discussion", "disqus", "footer", "form", "gdpr", "header",
-    "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pager",
+    "consent", "contentinfo", "cookie", "cookies", "copyright", "discussion", "disqus", "feedback", "footer", "form", "gdpr", "header",
+    "linklist", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "outbrain", "pager",
     "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "respond", "search", "share", "sidebar",
-    "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "warning", "widget",
+    "signup", "social", "sponsor", "sponsored", "subscribe", "taboola", "tags", "toc", "toolbar", "widget",
+]
+# Those of them that also name subjects: in "share-price" or "search-algorithms" they say nothing of the layout.
+SUBJECT_WORDS = ["alert", "author", "banner", "discussion", "feedback", "form", "login", "menu", "notice", "promotion", "reply", "search",
+                 "share", "social", "tags"]
+# Words that may follow them in a name without making it a subject.
+PART_WORDS = [
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content", "desktop", "field", "group",
+    "icons", "info", "inner", "item", "items", "left", "link", "links", "list", "main", "mobile", "name", "outer", "panel", "primary",
+    "right", "section", "top", "wrap", "wrapper",
 ]
 OTHER_TAGS = ["aside", "dialog", "footer", "form", "header", "menu", "nav"]
 TEXT_TAGS = ["p", "h1", "h2", "h3", "blockquote", "pre", "ul>li", "ol>li", "table>tr>td", "figure>figcaption", "dl>dd", "div"]

@@ -30,7 +30,8 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "option": {"option"}}
 _ENCLOSING = set("ul ol menu dl table body html".split())
 _MARKED = {"article", "main", *(f".{w}" for w in labelled_pages.MAIN_WORDS)}
-_ASIDE = {*labelled_pages.OTHER_TAGS, *(f".{w}" for w in labelled_pages.OTHER_WORDS)}
+_ASIDE_WORDS = set(labelled_pages.OTHER_WORDS)
+_ASIDE = {*labelled_pages.OTHER_TAGS, *(f".{w}" for w in _ASIDE_WORDS)}
 _NEVER_AROUND = set(labelled_pages.OTHER_TAGS) - {"form"}
 # All that can stand in a head; anything else begins the body, also without </head>.
 _IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
@@ -38,10 +39,25 @@ _LEAST_ODDS = 1.5
 # What surrounds a page's text holds at least so many times the text that lies beside it.
 _WRAPS = 10
 _WORDS = re.compile(r"[a-z]+")
+_SUBJECTS, _PARTS = set(labelled_pages.SUBJECT_WORDS), set(labelled_pages.PART_WORDS) | _ASIDE_WORDS
+_COPYRIGHT = re.compile(r"\s*(©|\(c\)|copyright\b)", re.IGNORECASE)
+# An element is a list of links if it has so many, and they hold so much of its text.
+_LEAST_LINKS, _LINK_SHARE = 3, 0.8
 # Elements nested deeper count as part of the one that holds them, as in browsers.
 _DEEPEST = 500
 
 
+def _layout_words(value: str) -> set[str]:
+    """Words of a class, id or role, without those that only belong to the name of a subject."""
+    found = set()
+    for name in value.lower().split():
+        words = _WORDS.findall(name)
+        for k, word in enumerate(words):
+            if word not in _SUBJECTS or all(w in _PARTS or len(w) < 3 for w in words[k + 1:]):
+                found.add(word)
+    return found
+
+
 class _Tree(HTMLParser):
     """Elements with their parents and features, and pieces of text with their element and block."""
 
@@ -88,7 +104,7 @@ class _Tree(HTMLParser):
         if len(self.open) > _DEEPEST and tag not in _HIDDEN:
             self.flattened[tag] += 1
             return
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _WORDS.findall(value.lower())}
+        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _layout_words(value)}
         self.parents.append(self.open[-1])
         self.features.append((tag, *(f".{w}" for w in sorted(words))))
         self.hidden.append(tag in _HIDDEN or self.hidden[self.open[-1]])
@@ -154,6 +170,38 @@ def _unwrapped(parents: list[int], features: list[tuple[str, ...]], sizes: list[
     return out
 
 
+def _described(tree: _Tree) -> list[tuple[str, ...]]:
+    """The elements' features, with what their text tells.
+
+    A header that stands in an article and has a heading is part of the article.  On a page where no
+    element is marked as main text, lists of links and copyright lines are marked as such.
+    """
+    parents, out = tree.parents, list(tree.features)
+    inside, headed = [False] * len(parents), [False] * len(parents)
+    for k in range(1, len(parents)):
+        inside[k] = inside[parents[k]] or tree.tags[parents[k]] in ("article", "main")
+    for k in range(len(parents) - 1, 0, -1):
+        headed[parents[k]] |= headed[k] or tree.tags[k] in ("h1", "h2")
+    for k, tag in enumerate(tree.tags):
+        if tag == "header" and inside[k] and headed[k]:
+            out[k] = ("div", *(name for name in out[k][1:] if name != ".header"))
+    if any(not _MARKED.isdisjoint(names) for names in out):
+        return out
+    size, linked, links = [0] * len(parents), [0] * len(parents), [tag == "a" for tag in tree.tags]
+    for element, _, text in tree.texts:
+        size[element] += len(text.strip())
+        if _COPYRIGHT.match(text):
+            out[element] += (".copyright",) if element and tree.tags[element] != "body" else ()
+    for k in range(len(parents) - 1, 0, -1):
+        linked[k] = size[k] if tree.tags[k] == "a" else linked[k]
+        size[parents[k]] += size[k]
+        linked[parents[k]] += linked[k]
+        links[parents[k]] += links[k]
+        if tree.tags[k] != "body" and links[k] >= _LEAST_LINKS and linked[k] > _LINK_SHARE * size[k]:
+            out[k] += (".linklist",)
+    return out
+
+
 def _in_context(parents: list[int], features: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
     """Add what the rest of the page says: ``holds`` for an element around marked main text.
 
@@ -244,7 +292,7 @@ def main_text(html: str | None) -> str:
     sizes = [0] * len(tree.parents)
     for element, _, text in tree.texts:
         sizes[element] += len(text.strip())
-    odds = marginals(tree.parents, _unwrapped(tree.parents, tree.features, sizes))
+    odds = marginals(tree.parents, _unwrapped(tree.parents, _described(tree), sizes))
     blocks: dict[int, list[str]] = {}
     for element, block, text in tree.texts:
         if odds[element] > 0:

@@ -27,7 +27,7 @@ from tickloom.session import ensure_checkpoint_dir
 LONGEST = 4
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _BETWEEN = _BREAKS | np.isin(np.arange(256), [9, 32])
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 # Stripes are cut by a hash of the following word, so that a very frequent prefix has several parts.
 # The empty prefix is followed by every word and has more.
 _PARTS, _WORD_PARTS = 8, 1024
