@@ -63,6 +63,7 @@ CASES = [
     ("plans.quality", "bar_version_table", "BAR_VERSION_TABLE_SQL"),
     ("plans.quality", "ledger_equity_curve", "LEDGER_EQUITY_CURVE_SQL"),
     ("plans.quality", "ledger_market_audit", "LEDGER_MARKET_AUDIT_SQL"),
+    ("plans.ranking", "hold_profit_curve", "HOLD_PROFIT_CURVE_SQL"),
     ("plans.quality", "bar_gap_audit", "BAR_GAP_AUDIT_SQL"),
     ("plans.quality", "feature_rank_ic", "FEATURE_RANK_IC_SQL"),
 ]

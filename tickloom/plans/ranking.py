@@ -7,7 +7,7 @@ plans (see :mod:`tickloom.plans.model`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import in_session
@@ -110,6 +110,33 @@ def cycle_trade_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+LONGEST_HOLD_MINUTES = 60
+
+
+def hold_profits(picks: DataFrame, prints: DataFrame, minutes: int = LONGEST_HOLD_MINUTES) -> DataFrame:
+    """What picks (cycle_ts, symbol) would have earned together after each minute of holding.
+
+    Purchase and sales are priced in one as-of lookup; picks without a purchase price don't count.
+    """
+    steps = picks.select("cycle_ts", "symbol", F.explode(F.sequence(F.lit(0), F.lit(minutes))).alias("hold_minutes"))
+    at = F.timestamp_seconds(F.unix_seconds("cycle_ts") + 60 * F.col("hold_minutes"))
+    priced = last_print_asof(steps.withColumn("_at", at), prints, "_at", price_out="price").select("cycle_ts", "symbol", "hold_minutes", "price")
+    own = Window.partitionBy("cycle_ts", "symbol")
+    held = (priced.withColumn("buy_price", F.max(F.when(F.col("hold_minutes") == 0, F.col("price"))).over(own))
+            .where("hold_minutes > 0 and buy_price is not null"))
+    profit = F.col("price") - F.col("buy_price")
+    found = held.groupBy("hold_minutes").agg(
+        F.count("*").alias("trades"), F.sum(profit).alias("profit"), F.avg(F.col("price") / F.col("buy_price") - 1).alias("mean_return"),
+        F.avg((profit > 1e-9).cast("int")).alias("hit_rate"))
+    every = picks.sparkSession.range(1, minutes + 1).select(F.col("id").cast("int").alias("hold_minutes"))
+    return every.join(found, "hold_minutes", "left").na.fill(0, ["trades"])
+
+
+def hold_profit_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profit of all backtest picks after each minute of holding, up to an hour: when is it best to sell?"""
+    return hold_profits(session_picks(scored_candidates(load_features(spark, tables_dir))), load_prices(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SCORABLE = """"close" IS NOT NULL AND ret IS NOT NULL AND sma_20 IS NOT NULL
@@ -138,7 +165,7 @@ SELECT cycle_ts, symbol, "close", score, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY cycle_ts ORDER BY score DESC, symbol)::INTEGER AS rank FROM cand)
 WHERE rank <= 3"""
 
-CYCLE_TRADE_BACKTEST_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}, {_CANDIDATES_SQL},
+_BOUGHT_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}, {_CANDIDATES_SQL},
 vp AS (
   SELECT tick_id, any_value(symbol) AS symbol, any_value(ts) AS ts, any_value(seq) AS seq, any_value(price) AS price
   FROM tick_prints WHERE price IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY tick_id),
@@ -150,7 +177,17 @@ picks AS (
   WHERE rank <= 3),
 bought AS (
   SELECT p.*, lp.price AS buy_price, p.cycle_ts + INTERVAL 883 SECOND AS sell_ts
-  FROM picks p ASOF LEFT JOIN lp ON p.symbol = lp.symbol AND p.cycle_ts >= lp.ts)
+  FROM picks p ASOF LEFT JOIN lp ON p.symbol = lp.symbol AND p.cycle_ts >= lp.ts)"""
+
+CYCLE_TRADE_BACKTEST_SQL = f"""{_BOUGHT_SQL}
 SELECT b.cycle_ts, b.symbol, b.rank, b.score, b.buy_price, b.sell_ts,
        lp.price AS sell_price, lp.price - b.buy_price AS profit
 FROM bought b ASOF LEFT JOIN lp ON b.symbol = lp.symbol AND b.sell_ts >= lp.ts"""
+
+HOLD_PROFIT_CURVE_SQL = f"""{_BOUGHT_SQL},
+held AS (SELECT symbol, buy_price, m::INTEGER AS hold_minutes, cycle_ts + m * INTERVAL 1 MINUTE AS at
+         FROM bought CROSS JOIN range(1, 61) AS r(m) WHERE buy_price IS NOT NULL),
+sold AS (SELECT h.*, lp.price FROM held h ASOF LEFT JOIN lp ON h.symbol = lp.symbol AND h.at >= lp.ts)
+SELECT m::INTEGER AS hold_minutes, count(price)::BIGINT AS trades, sum(price - buy_price) AS profit, avg(price / buy_price - 1) AS mean_return,
+       avg(CASE WHEN price - buy_price > 1e-9 THEN 1 WHEN price IS NOT NULL THEN 0 END) AS hit_rate
+FROM range(1, 61) AS r(m) LEFT JOIN sold ON hold_minutes = m GROUP BY 1"""
