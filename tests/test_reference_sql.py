@@ -66,6 +66,9 @@ CASES = [
     ("plans.ranking", "hold_profit_curve", "HOLD_PROFIT_CURVE_SQL"),
     ("plans.quality", "bar_gap_audit", "BAR_GAP_AUDIT_SQL"),
     ("plans.quality", "feature_rank_ic", "FEATURE_RANK_IC_SQL"),
+    ("plans.quality", "quote_source_audit", "QUOTE_SOURCE_AUDIT_SQL"),
+    ("plans.quality", "expected_return_calibration", "EXPECTED_RETURN_CALIBRATION_SQL"),
+    ("plans.backtests", "hindsight_backtest", "HINDSIGHT_BACKTEST_SQL"),
 ]
 
 STREAM_CASES = [

@@ -42,9 +42,9 @@ def scoring_rows(features: DataFrame) -> DataFrame:
     return drop_incomplete(features, FEATURE_COLUMNS)
 
 
-def assemble(df: DataFrame, handle_invalid: str = "error", out: str = "features") -> DataFrame:
+def assemble(df: DataFrame, handle_invalid: str = "error", out: str = "features", columns=FEATURE_COLUMNS) -> DataFrame:
     """Add the feature vector column in the fixed feature order."""
-    va = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol=out, handleInvalid=handle_invalid)
+    va = VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid=handle_invalid)
     return va.transform(df)
 
 
@@ -55,13 +55,13 @@ def feature_array(df: DataFrame, out: str = "features") -> DataFrame:
 
 def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
                max_depth: int = MAX_DEPTH, partitions: int | None = None,
-               key=("symbol", "bar_ts")) -> RandomForestRegressionModel:
+               key=("symbol", "bar_ts"), columns=FEATURE_COLUMNS) -> RandomForestRegressionModel:
     """Fit the pooled forest on complete training rows (every feature used at each split).
 
-    Without ``partitions`` the session setting ``spark.tickloom.trainingPartitions`` decides.
+    ``columns`` are the features that it learns from.  Without ``partitions`` the session setting ``spark.tickloom.trainingPartitions`` decides.
     """
     partitions = partitions or int(train.sparkSession.conf.get(PARTITIONS_SETTING, str(TRAINING_PARTITIONS)))
-    data = (assemble(train.select(*key, *FEATURE_COLUMNS, LABEL))
+    data = (assemble(train.select(*key, *FEATURE_COLUMNS, LABEL), columns=columns)
             .select(*key, "features", F.col(LABEL).alias("label"))
             .repartition(partitions, *key)
             .sortWithinPartitions(*key))
@@ -72,7 +72,7 @@ def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
 
 
 def predict_returns(model: RandomForestRegressionModel, rows: DataFrame,
-                    handle_invalid: str = "error", out: str = "predicted_return") -> DataFrame:
+                    handle_invalid: str = "error", out: str = "predicted_return", columns=FEATURE_COLUMNS) -> DataFrame:
     """Rows plus the forest's predicted next-bar return.
 
     ``handle_invalid="keep"`` lets a missing feature through as NaN, which the
@@ -80,7 +80,7 @@ def predict_returns(model: RandomForestRegressionModel, rows: DataFrame,
     rows are scored).
     """
     vec = model.getFeaturesCol()
-    scored = model.transform(assemble(rows, handle_invalid=handle_invalid, out=vec))
+    scored = model.transform(assemble(rows, handle_invalid=handle_invalid, out=vec, columns=columns))
     return scored.withColumnRenamed(model.getPredictionCol(), out).drop(vec)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import finite_or_null
+from tickloom.session import ensure_checkpoint_dir
 
 
 def _ranked(df: DataFrame, score: str) -> DataFrame:
@@ -39,3 +40,22 @@ def newest_per_symbol(df: DataFrame, order_col: str = "bar_ts", key: str = "symb
     """Each symbol's newest row (a partial window-group-limit keeps one row per task and symbol)."""
     w = Window.partitionBy(key).orderBy(F.desc(order_col))
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def equal_groups(df: DataFrame, order: list[str], groups: int, out: str = "group") -> DataFrame:
+    """Cut the order of all rows into groups 1 to ``groups`` whose sizes differ by at most one, larger ones first.
+
+    ``order`` must tell all rows apart.  Rows are sorted across partitions and numbered within them; only
+    the partitions' row counts are added up in one place, so no task holds the whole order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # The upper bits of the id tell the sorted partition, the lower 33 the place in it.
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = ids.withColumn("_part", F.shiftright("_id", 33)).withColumn("_at", F.col("_id").bitwiseAND((1 << 33) - 1))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    size, larger = F.floor(F.col("_all") / groups), F.col("_all") % groups
+    place, in_larger = F.col("_start") + F.col("_at"), larger * (size + 1)
+    group = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - in_larger) / F.greatest(size, F.lit(1))))
+    return placed.join(F.broadcast(starts), "_part").withColumn(out, (group + 1).cast("int")).select(*df.columns, out)

@@ -165,7 +165,7 @@ SELECT cycle_ts, symbol, "close", score, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY cycle_ts ORDER BY score DESC, symbol)::INTEGER AS rank FROM cand)
 WHERE rank <= 3"""
 
-_BOUGHT_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}, {_CANDIDATES_SQL},
+PICKS_SQL = f"""WITH {CURRENT_BARS_SQL}, {features_sql()}, {_CANDIDATES_SQL},
 vp AS (
   SELECT tick_id, any_value(symbol) AS symbol, any_value(ts) AS ts, any_value(seq) AS seq, any_value(price) AS price
   FROM tick_prints WHERE price IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY tick_id),
@@ -174,7 +174,9 @@ picks AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY cycle_ts ORDER BY score DESC, symbol)::INTEGER AS rank
     FROM cand WHERE {_SESSION_SQL.format(c='cycle_ts')})
-  WHERE rank <= 3),
+  WHERE rank <= 3)"""
+
+_BOUGHT_SQL = f"""{PICKS_SQL},
 bought AS (
   SELECT p.*, lp.price AS buy_price, p.cycle_ts + INTERVAL 883 SECOND AS sell_ts
   FROM picks p ASOF LEFT JOIN lp ON p.symbol = lp.symbol AND p.cycle_ts >= lp.ts)"""
