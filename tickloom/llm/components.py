@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.skew import attach
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Stored edges a, b with ``m``, the smallest neighbour of a.  Nodes of very many edges are not gathered in one task."""
+    return attach(edges, edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree")), "a", "degree")
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns a, b) to the smallest node it is connected with.
 
     Returns columns node, root.  Each step replaces a node's edges by edges to its smallest
     neighbour, so the edge count never grows and a chain of n nodes takes about log n steps.
-    The edges are checkpointed after every step.
+    The edges are checkpointed within and after every step.
     """
     now = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
            .where("a <> b").distinct().checkpoint())
@@ -23,11 +30,9 @@ def components(edges: DataFrame) -> DataFrame:
                 now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        large = (_with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+                 .where("a <> b").distinct().checkpoint())
+        small = _with_least(large)
         now = (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                .unionByName(small.select("a", F.col("m").alias("b")))
                .where("a <> b").distinct().checkpoint())
