@@ -83,3 +83,11 @@ def test_tolerance_rejects_stale_prints(spark):
                                    PROBES)
     got = {r.pid: r.match_price for r in last_print_asof(probes, ticks, "at", tolerance_seconds=60).collect()}
     assert got == {1: 10.0, 2: None}
+
+
+def test_prints_are_dropped_before_any_join_shuffles_them(spark):
+    base = dt.datetime(2024, 1, 1)
+    p_df = spark.range(5000).selectExpr("id as tick_id", "'AAA' as symbol", "timestamp_seconds(id * 7) as ts", "id as seq", "double(id) as price")
+    q_df = spark.createDataFrame([(1, "AAA", base)], PROBES)
+    plan = last_print_asof(q_df, p_df, "at")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and plan.count("strategy=broadcast") >= 2

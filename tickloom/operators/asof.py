@@ -3,11 +3,11 @@
 Spark has no as-of join and an inequality join grows with probes x prints per
 symbol, so the lookup is a union of probes and prints followed by a window
 ``last(..., ignorenulls)``.  A symbol may carry a third of all prints, so no
-window holds more than one second of them.  What was last known when that
-second began is carried into it: prints are first reduced to the last one per
-symbol and second (with map-side combine) and per hour, and a window over these
-rows, at most 3600 per symbol and hour, gives the price before each second that
-holds a probe.
+window holds more than one second of them.  The time of the last print before
+that second comes from the last times per hour and, in hours with probes, per
+second: both are maxima that are combined before they are shuffled.  Prices are
+then read only at the times found and in the seconds of the probes.  Other
+prints are dropped where they are read.
 
 Ordering is (time, prints before probes, seq): a print at exactly the probe
 time counts, and prints sharing a time are ordered by exchange sequence.
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.prefilter import possible
 from tickloom.session import ensure_checkpoint_dir
 
 
@@ -54,9 +55,10 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
     stale and gives NULL as well.
 
     ``prints`` must hold ``symbol, ts, seq, price`` and be already cleaned
-    (valid prices, one row per print).  The probes feed three branches of the
-    plan, so by default they are checkpointed once to the shared checkpoint
-    folder instead of being recomputed per branch.
+    (valid prices; copies of a print do no harm).  They are read several times.  The
+    probes, and the times found for them, feed several branches of the plan, so by
+    default they are checkpointed to the shared checkpoint folder instead of being
+    recomputed per branch.
     """
     if materialize:
         ensure_checkpoint_dir(probes.sparkSession)
@@ -68,24 +70,26 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
         F.col(at_col).alias("_t"),
         F.lit(_PROBE).alias("_kind"),
     ).withColumn("_second", _second("_t"))
-    t = prints.select(
-        F.col("symbol").alias("_sym"), F.col("ts").alias("_t"), F.col("seq").alias("_seq"),
-        F.struct(F.col("ts"), F.col("price")).alias("_m")).withColumn("_second", _second("_t"))
+    t = (prints.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+         .select(F.col("symbol").alias("_sym"), F.col("ts").alias("_t"), F.col("seq").alias("_seq"),
+                 F.struct(F.col("ts"), F.col("price")).alias("_m"))
+         .withColumn("_second", _second("_t")).withColumn("_hour", _hour("_second")))
 
+    # The time of the last print before a needed hour began, then before a needed second began.
     needed = p.select("_sym", "_second").distinct().withColumn("_hour", _hour("_second"))
-    per_second = (t.join(p.select("_sym").distinct(), "_sym", "left_semi")
-                  .groupBy("_sym", "_second").agg(F.max_by("_m", F.struct("_t", "_seq")).alias("_m"))
-                  .withColumn("_hour", _hour("_second")))
-    per_hour = per_second.groupBy("_sym", "_hour").agg(F.max_by("_m", "_second").alias("_m"))
-
-    # What was last known when a needed hour began, then when a needed second began.
-    hours = _carry(needed.select("_sym", "_hour").distinct(), [per_hour], ["_sym"], "_hour")
-    at_hour = hours.select("_sym", "_hour", F.lit(None).cast("long").alias("_second"), "_m")
-    in_hour = per_second.join(needed.select("_sym", "_hour").distinct(), ["_sym", "_hour"], "left_semi")
-    seconds = _carry(needed, [at_hour, in_hour], ["_sym", "_hour"], "_second")
-
-    before = seconds.select("_sym", "_second", "_m", F.lit(_BEFORE).alias("_kind"))
-    same = t.join(needed.select("_sym", "_second"), ["_sym", "_second"], "left_semi").withColumn("_kind", F.lit(_PRINT))
+    needed_hours = needed.select("_sym", "_hour").distinct()
+    per_hour = t.groupBy("_sym", "_hour").agg(F.max("_t").alias("_m"))
+    at_hour = _carry(needed_hours, [per_hour], ["_sym"], "_hour").withColumn("_second", F.lit(None).cast("long"))
+    per_second = possible(t, needed_hours, ["_sym", "_hour"]).groupBy("_sym", "_hour", "_second").agg(F.max("_t").alias("_m"))
+    seconds = _carry(needed, [at_hour, per_second], ["_sym", "_hour"], "_second").select("_sym", "_second", F.col("_m").alias("_t"))
+    if materialize:
+        seconds = seconds.checkpoint(eager=True)
+
+    last = (possible(t, seconds.where("_t is not null"), ["_sym", "_t"])
+            .groupBy("_sym", "_t").agg(F.max_by("_m", F.struct("_seq")).alias("_m")))
+    before = seconds.join(last, ["_sym", "_t"]).select("_sym", "_second", "_m", F.lit(_BEFORE).alias("_kind"))
+    same = (possible(t, seconds, ["_sym", "_second"]).select("_sym", "_t", "_seq", "_m", "_second")
+            .withColumn("_kind", F.lit(_PRINT)))
     w = (Window.partitionBy("_sym", "_second").orderBy(F.col("_t").asc_nulls_first(), "_kind", "_seq")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = (p.unionByName(same, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
