@@ -6,6 +6,7 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute
@@ -143,3 +144,25 @@ def test_tables_without_rows(spark):
     for result in (exact_dedup.exact_groups(none), jaccard_join.similar_groups(none), line_dedup.remove_repeated_lines(none),
                    decontaminate.contamination(none, bench), byte_bpe.decode(byte_bpe.encode(none))):
         assert result.count() == 0
+
+
+def test_classes_that_share_many_signs_are_compared_once():
+    # Made-up rows (sign, class), sorted as in the join: 1 and 2 share 40 signs, cut at any place.
+    rows = [(s, c) for s in range(40) for c in (1, 2)] + [(50, 1), (50, 2), (50, 3), (60, 7), (70, 2), (70, 3)]
+    for size in (1, 3, 7, len(rows)):
+        parts = [rows[k:k + size] for k in range(0, len(rows), size)]
+        batches = (pa.RecordBatch.from_pydict({"sign": [s for s, _ in part], "class": [c for _, c in part]}) for part in parts)
+        found = {}
+        for batch in jaccard_join._buckets(batches):
+            for bucket, name in zip(*(column.to_pylist() for column in batch.columns)):
+                found.setdefault(bucket, set()).add(name)
+        assert sorted(map(sorted, found.values())) == [[1, 2], [1, 2, 3], [2, 3]]
+
+
+def test_buckets_of_very_many_classes_keep_their_sign(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_NAMED_ROWS", 5)
+    rows = [(3, c) for c in range(40)] + [(4, 1), (4, 2)]
+    batches = (pa.RecordBatch.from_pydict({"sign": [s for s, _ in rows[k:k + 4]], "class": [c for _, c in rows[k:k + 4]]}) for k in range(0, 42, 4))
+    got = [(b, c) for batch in jaccard_join._buckets(batches) for b, c in zip(*(column.to_pylist() for column in batch.columns))]
+    assert sorted(c for _, c in got) == sorted(c for _, c in rows)
+    assert len({b for b, c in got if c > 2}) == 1 and len({b for b, _ in got[-2:]}) == 1

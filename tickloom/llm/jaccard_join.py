@@ -13,6 +13,7 @@ the sample makes the odds of missing a similar pair smaller than 1 in 10 ** 12.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from tickloom.llm.components import components
 from tickloom.llm.partenum import bands, signatures
 from tickloom.llm.shingles import mix, shingle_sets
 from tickloom.llm.skew import attach
+from tickloom.operators.prefilter import possible
 
 _SLOTS = 512
 _SKETCHED_SETS = 2048
 _BUCKET_ROWS = 4096
+_NAMED_ROWS = 1 << 20
 _BLOCK_FEATURES = 4_000_000
 _EDGES = "a long, b long"
 
@@ -104,6 +107,31 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sign), pa.array(cls)], ["sign", "class"])
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``_shared``, with each sign replaced by a name for the classes that have it.
+
+    Near copies share most of their signs, so the same few classes come back under many of them.
+    Signs of more than ``_NAMED_ROWS`` classes keep their own name.
+    """
+    sign, cls, long = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+    for batch in chain(_shared(batches), [None]):
+        if batch is not None:
+            sign = np.concatenate([sign, batch.column(0).to_numpy()])
+            cls = np.concatenate([cls, batch.column(1).to_numpy()])
+        if not len(sign):
+            continue
+        starts = np.concatenate([[0], np.flatnonzero(sign[1:] != sign[:-1]) + 1])
+        sizes = np.diff(np.concatenate([starts, [len(sign)]]))
+        name = mix(np.add.reduceat(mix(cls.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
+        if sign[0] == long:
+            name[0] = long
+        done = len(sign) if batch is None else int(starts[-1])
+        if len(sign) - done > _NAMED_ROWS or sign[-1] == long:
+            long, name[-1], done = sign[-1], sign[-1], len(sign)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, sizes)[:done]), pa.array(cls[:done])], ["bucket", "class"])
+        sign, cls = sign[done:], cls[done:]
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: int, most: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
     """Cut rows sorted by their first ``keys`` columns into runs of equal keys.
 
@@ -148,9 +176,9 @@ def _forest(count: int, linked) -> list[tuple[int, int]]:
 
 
 def _plausible(percent: int):
-    """Edges between classes of one sign that the size and sketch bounds do not rule out.
+    """Edges between classes of one bucket that the size and sketch bounds do not rule out.
 
-    A sign with more classes than are compared at once links them all, which only makes the cell
+    A bucket with more classes than are compared at once links them all, which only makes the cell
     larger: its texts are still compared exactly.
     """
     def near(sketch, size, level, x, others):
@@ -270,10 +298,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     F.first("sketch").alias("sketch")).checkpoint())
     shared = (source.select("text").mapInArrow(_sign(width, percent), "sign long, class long")
               .repartition("sign").sortWithinPartitions("sign", "class")
-              .mapInArrow(_shared, "sign long, class long"))
+              .mapInArrow(_buckets, "bucket long, class long").distinct())
     plausible = (shared.join(classes.select("class", "size", "sketch"), "class")
-                 .select("sign", "class", "size", "sketch")
-                 .repartition("sign").sortWithinPartitions("sign", "class")
+                 .select("bucket", "class", "size", "sketch")
+                 .repartition("bucket").sortWithinPartitions("bucket", "class")
                  .mapInArrow(_plausible(percent), _EDGES))
     cells = (components(plausible).select(F.col("node").alias("class"), F.col("root").alias("cell"))
              .join(classes.select("class", "first_id", "size"), "class").checkpoint())
@@ -283,7 +311,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = (attach(cells, blocks, "cell", "members")
               .withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int")).withColumn("other", other)
               .select("class", "first_id", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    linked = (source.join(placed, source["id"].eqNullSafe(placed["first_id"]))
+    texts = possible(source, cells.withColumnRenamed("first_id", "id"), ["id"])
+    linked = (texts.join(placed, texts["id"].eqNullSafe(placed["first_id"]))
               .select("cell", "i", "j", "class", "text")
               .repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
               .mapInArrow(_compare(width, percent), _EDGES))
