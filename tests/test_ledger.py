@@ -83,3 +83,22 @@ def test_published_bars_with_corrections_equal_final_bars(spark, scratch):
     assert {ts: (r.kind, r.old_close, r.close, r.volume) for ts, r in rows.items()} == {T0: ("changed", 10.0, 12.0, 10), T0 + 2 * quarter: ("new", None, 8.0, 5)}
     published = spark.read.parquet(quality.table_path_for(spark, f"{scratch}/tables", "published_bars"))
     assert sorted((r.bar_ts, r.close) for r in published.collect()) == [(T0, 12.0), (T0 + quarter, 9.0), (T0 + 2 * quarter, 8.0)]
+
+
+def test_bars_are_built_once_for_publication_and_corrections(spark, scratch, monkeypatch):
+    rows = [(k, "A", T0 + dt.timedelta(minutes=k), k, 10.0 + k, 5, T0 + dt.timedelta(minutes=k + 20 * (k % 3))) for k in range(60)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["tick_prints"]).write.parquet(f"{scratch}/tables/tick_prints.parquet")
+    read, load = spark.sparkContext.accumulator(0), quality.load_valid_prints
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def load_counted(*args):
+        prints = load(*args)
+        return prints.mapInArrow(counted, prints.schema)
+
+    monkeypatch.setattr(quality, "load_valid_prints", load_counted)
+    assert quality.tick_bar_corrections(spark, f"{scratch}/tables").count() > 0
+    assert read.value == len(rows)
