@@ -9,6 +9,7 @@ from tickloom.operators.asof import last_print_asof
 from tickloom.operators.bars import valid_prints
 from tickloom.functions.prices import resolve_price
 from tickloom.plans.positions import close_positions
+from tickloom.plans.ranking import hold_profits
 
 PRINTS = "tick_id long, symbol string, ts timestamp, seq long, price double"
 PROBES = "pid long, symbol string, at timestamp"
@@ -91,3 +92,12 @@ def test_prints_are_dropped_before_any_join_shuffles_them(spark):
     q_df = spark.createDataFrame([(1, "AAA", base)], PROBES)
     plan = last_print_asof(q_df, p_df, "at")._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan and plan.count("strategy=broadcast") >= 2
+
+
+def test_holding_times_share_one_lookup_that_drops_prints_early(spark):
+    p_df = spark.range(5000).selectExpr("id as tick_id", "'AAA' as symbol", "timestamp_seconds(id * 7) as ts", "id as seq", "double(id + 1) as price")
+    picks = spark.createDataFrame([(dt.datetime(1970, 1, 1, 1), "AAA")], "cycle_ts timestamp, symbol string")
+    found = hold_profits(picks, p_df, minutes=3)
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+    bought = 3600 // 7
+    assert [(r.trades, r.profit) for r in found.orderBy("hold_minutes").collect()] == [(1, float((3600 + 60 * m) // 7 - bought)) for m in (1, 2, 3)]
