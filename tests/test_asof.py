@@ -9,6 +9,7 @@ from tickloom.operators.asof import last_print_asof
 from tickloom.operators.bars import valid_prints
 from tickloom.functions.prices import resolve_price
 from tickloom.plans.positions import close_positions
+from tickloom.plans import ranking
 from tickloom.plans.ranking import hold_profits
 
 PRINTS = "tick_id long, symbol string, ts timestamp, seq long, price double"
@@ -101,3 +102,32 @@ def test_holding_times_share_one_lookup_that_drops_prints_early(spark):
     assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
     bought = 3600 // 7
     assert [(r.trades, r.profit) for r in found.orderBy("hold_minutes").collect()] == [(1, float((3600 + 60 * m) // 7 - bought)) for m in (1, 2, 3)]
+
+
+def test_picks_are_looked_up_once_however_long_they_are_held(spark, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(ranking, "last_print_asof", lambda probes, *args, **more: looked_up.append(probes.count()) or last_print_asof(probes, *args, **more))
+    p_df = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 1), 1, 10.0)], PRINTS)
+    picks = spark.createDataFrame([(dt.datetime(2024, 1, 1, h), "AAA") for h in (1, 2)], "cycle_ts timestamp, symbol string")
+    assert [(r.trades, r.profit) for r in hold_profits(picks, p_df, minutes=60).collect()] == [(2, 0.0)] * 60
+    assert looked_up == [2]
+
+
+def test_profit_by_holding_time_matches_brute_force(spark):
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1, 14)
+    # Whole seconds, so that prints fall on minutes and on each other; one symbol is bought between minutes as well.
+    prints = [(i, rng.choice(["AAA", "BBB"]), base + dt.timedelta(seconds=rng.choice([60, 20]) * rng.randrange(400)), i, round(rng.uniform(1, 100), 2)) for i in range(500)]
+    picks = [(base + dt.timedelta(minutes=15 * n), sym) for n in range(-1, 12) for sym in ("AAA", "BBB", "ZZZ")]
+    picks += [(base + dt.timedelta(minutes=50, seconds=20, microseconds=5), "BBB"), (base + dt.timedelta(minutes=15), "AAA")]
+    at = lambda m: {n: p for n, (p, _) in brute_force(prints, [(n, sym, c + dt.timedelta(minutes=m)) for n, (c, sym) in enumerate(picks)]).items()}
+    bought = {n: p for n, p in at(0).items() if p is not None}
+    got = hold_profits(spark.createDataFrame(picks, "cycle_ts timestamp, symbol string"), spark.createDataFrame(prints, PRINTS), minutes=75)
+    rows = got.orderBy("hold_minutes").collect()
+    assert [r.hold_minutes for r in rows] == list(range(1, 76))
+    for r in rows:
+        sold = at(r.hold_minutes)
+        gains = [sold[n] - p for n, p in bought.items()]
+        assert r.trades == len(bought) and abs(r.profit - sum(gains)) < 1e-6
+        assert abs(r.hit_rate - sum(g > 1e-9 for g in gains) / len(gains)) < 1e-12
+        assert abs(r.mean_return - sum(sold[n] / p - 1 for n, p in bought.items()) / len(bought)) < 1e-9

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.prefilter import possible
+from tickloom.operators.prefilter import marked, possible
 from tickloom.session import ensure_checkpoint_dir
 
 
@@ -100,3 +100,46 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
     return out.select(*[F.col(c) for c in probe_cols],
                       F.col("_m.price").alias(price_out),
                       F.col("_m.ts").alias(ts_out))
+
+
+_MINUTE, _HOUR = 60_000_000, 3_600_000_000
+
+
+def _up(micros: Column, size: int) -> Column:
+    """The end of the span of ``size`` microseconds that holds a time; a span holds its end, not its start."""
+    return micros + F.pmod(-micros, F.lit(size))
+
+
+def prices_by_minute(starts: DataFrame, prints: DataFrame, at_col: str, price_col: str, minutes: int,
+                     symbol_col: str = "symbol", minute_out: str = "minute", price_out: str = "price") -> DataFrame:
+    """How the price goes on from each start: one row for each of the first ``minutes`` minutes after
+    ``starts[at_col]``, with ``price_col`` and the last print's price by then.
+
+    ``price_col`` is the price at the start, as :func:`last_print_asof` finds it; it holds until the next
+    print.  So a start is one row, not one probe per minute, and meets only the last print of each minute:
+    these are found before anything is shuffled.  Only around starts that are not on a whole minute are
+    prints kept one by one.  ``prints`` are as for :func:`last_print_asof`.
+    """
+    ensure_checkpoint_dir(starts.sparkSession)
+    known = starts.select(F.monotonically_increasing_id().alias("_id"), F.col(symbol_col).alias("_sym"),
+                          F.unix_micros(at_col).alias("_at"), F.col(price_col).alias("_price")).checkpoint(eager=True)
+    end = F.col("_at") + minutes * _MINUTE
+    reach = known.select("_id", "_sym", "_at", F.explode(F.sequence(_up(F.col("_at") + 1, _HOUR), _up(end, _HOUR), F.lit(_HOUR))).alias("_hour"))
+
+    micros = F.unix_micros("ts")
+    t = (prints.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+         .select(F.col("symbol").alias("_sym"), _up(micros, _HOUR).alias("_hour"), micros.alias("_t"), F.col("seq").alias("_seq"), F.col("price").alias("_price")))
+    between = reach.where(F.pmod("_at", F.lit(_MINUTE)) != 0)
+    last = (marked(possible(t, reach, ["_sym", "_hour"]), between, ["_sym", "_hour"])
+            .groupBy("_sym", "_hour", F.when(F.col("_hit"), F.col("_t")).otherwise(_up(F.col("_t"), _MINUTE)).alias("_until"))
+            .agg(F.max_by("_price", F.struct("_t", "_seq")).alias("_price")))
+    met = (last.join(reach, ["_sym", "_hour"]).where((F.col("_until") > F.col("_at")) & (F.col("_until") <= end))
+           .select("_id", (_up(F.col("_until") - F.col("_at"), _MINUTE) / _MINUTE).cast("int").alias("_minute"), "_until", "_price"))
+
+    # Each price holds from its own minute up to that of the next one.
+    w = Window.partitionBy("_id").orderBy("_until")
+    first = F.greatest(F.col("_minute"), F.lit(1))
+    return (known.select("_id", F.lit(0).alias("_minute"), F.col("_at").alias("_until"), "_price").unionByName(met)
+            .select("_minute", "_price", F.first("_price").over(w).alias(price_col), F.lead("_minute", 1, minutes + 1).over(w).alias("_next"))
+            .where(F.col("_next") > first)
+            .select(F.explode(F.sequence(first, F.col("_next") - 1)).alias(minute_out), price_col, F.col("_price").alias(price_out)))

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 18
 
 
-def _marked(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def marked(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_hit``: false only for rows whose keys are surely not in ``wanted``."""
     code = F.xxhash64(*keys)
     keyed = lambda df: df.withColumn("_code", code).withColumn("_word", F.pmod(F.shiftright("_code", 6), F.lit(FILTER_WORDS)))
-    bit = F.expr("shiftleft(1L, cast(_code & 63 as int))")
-    words = keyed(wanted.select(*keys)).groupBy("_word").agg(F.bit_or(bit).alias("_bits"))
+    # Three bits of one word: few other keys share them all until there are millions of keys.
+    bits = F.expr(" | ".join(f"shiftleft(1L, cast(shiftright(_code, {at}) & 63 as int))" for at in (0, 24, 30)))
+    words = keyed(wanted.select(*keys)).groupBy("_word").agg(F.bit_or(bits).alias("_bits"))
     return (keyed(rows).join(F.broadcast(words), "_word", "left")
-            .withColumn("_hit", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))))
+            .withColumn("_hit", F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False))))
 
 
 def possible(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """All rows whose keys are in ``wanted`` (nulls match), and few others.  ``rows`` are not shuffled."""
-    return _marked(rows, wanted, keys).where("_hit").select(*rows.columns)
+    return marked(rows, wanted, keys).where("_hit").select(*rows.columns)
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -33,6 +34,6 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
 
     Both tables are read twice, so they should be stored or cheap.
     """
-    marked = _marked(rows, unwanted, keys)
-    kept = marked.where("not _hit").select(*rows.columns)
-    return kept.unionByName(marked.where("_hit").select(*rows.columns).join(unwanted, keys, "left_anti").select(*rows.columns))
+    told = marked(rows, unwanted, keys)
+    kept = told.where("not _hit").select(*rows.columns)
+    return kept.unionByName(told.where("_hit").select(*rows.columns).join(unwanted, keys, "left_anti").select(*rows.columns))

@@ -7,11 +7,11 @@ plans (see :mod:`tickloom.plans.model`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.calendar import in_session
-from tickloom.operators.asof import last_print_asof
+from tickloom.operators.asof import last_print_asof, prices_by_minute
 from tickloom.operators.ranking import top_k, top_k_per_group
 from tickloom.plans.common import CURRENT_BARS_SQL, features_sql, load_features, load_prices
 from tickloom.plans.features import newest_complete_rows
@@ -116,14 +116,11 @@ LONGEST_HOLD_MINUTES = 60
 def hold_profits(picks: DataFrame, prints: DataFrame, minutes: int = LONGEST_HOLD_MINUTES) -> DataFrame:
     """What picks (cycle_ts, symbol) would have earned together after each minute of holding.
 
-    Purchase and sales are priced in one as-of lookup; picks without a purchase price don't count.
+    Each pick is looked up once, when it is bought; from there its price is followed minute by minute.
+    Picks without a purchase price don't count.
     """
-    steps = picks.select("cycle_ts", "symbol", F.explode(F.sequence(F.lit(0), F.lit(minutes))).alias("hold_minutes"))
-    at = F.timestamp_seconds(F.unix_seconds("cycle_ts") + 60 * F.col("hold_minutes"))
-    priced = last_print_asof(steps.withColumn("_at", at), prints, "_at", price_out="price").select("cycle_ts", "symbol", "hold_minutes", "price")
-    own = Window.partitionBy("cycle_ts", "symbol")
-    held = (priced.withColumn("buy_price", F.max(F.when(F.col("hold_minutes") == 0, F.col("price"))).over(own))
-            .where("hold_minutes > 0 and buy_price is not null"))
+    bought = last_print_asof(picks.select("cycle_ts", "symbol"), prints, "cycle_ts", price_out="buy_price").where("buy_price is not null")
+    held = prices_by_minute(bought, prints, "cycle_ts", "buy_price", minutes, minute_out="hold_minutes")
     profit = F.col("price") - F.col("buy_price")
     found = held.groupBy("hold_minutes").agg(
         F.count("*").alias("trades"), F.sum(profit).alias("profit"), F.avg(F.col("price") / F.col("buy_price") - 1).alias("mean_return"),
