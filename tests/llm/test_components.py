@@ -35,3 +35,19 @@ def test_stars_chains_and_random_graphs(spark):
 
 def test_no_edges(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_finished_stars_take_few_stages(spark):
+    """Each stage costs every task some files, however few edges there are."""
+    context, group = spark.sparkContext, f"stars-{random.random()}"
+    edges = spark.createDataFrame([(x % 5, x) for x in range(5, 3000)], "a long, b long")
+    context.setJobGroup(group, "components of stars")
+    try:
+        got = {r["node"]: r["root"] for r in components(edges).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {x: x % 5 for x in range(3000)}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    assert len(ran) <= 8, len(ran)

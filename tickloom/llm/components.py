@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.llm.skew import attach
+from tickloom.llm.skew import HEAVY_GROUPS
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Stored edges a, b with ``m``, the smallest neighbour of a.  Nodes of very many edges are not gathered in one task."""
-    return attach(edges, edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree")), "a", "degree")
+def _with_least(edges: DataFrame, least: DataFrame, many: float) -> DataFrame:
+    """The distinct edges a, b with ``m`` of their node a from ``least``.
+
+    Edges of nodes whose ``degree`` is above ``many`` are dealt over all tasks, and get their ``m``
+    by a broadcast.
+    """
+    heavy = least.where(F.col("degree") > many).select("a", F.col("m").alias("known"))
+    dealt = (edges.join(F.broadcast(heavy), "a", "left")
+             .withColumn("at", F.when(F.col("known").isNull(), F.col("a")).otherwise(F.xxhash64("a", "b")))
+             .repartition("at").distinct())
+    return (dealt.join(least.select(F.col("a").alias("at"), "m"), "at", "left")
+            .select("a", "b", F.coalesce("known", "m").alias("m")))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -18,21 +27,24 @@ def components(edges: DataFrame) -> DataFrame:
 
     Returns columns node, root.  Each step replaces a node's edges by edges to its smallest
     neighbour, so the edge count never grows and a chain of n nodes takes about log n steps.
-    The edges are checkpointed within and after every step.
+    The edges are checkpointed after every step.  The steps end as soon as every node has either
+    one smaller neighbour or only larger ones.
     """
     now = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
            .where("a <> b").distinct().checkpoint())
-    before = None
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-                 .where("a <> b").distinct().checkpoint())
-        small = _with_least(large)
-        now = (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-               .unionByName(small.select("a", F.col("m").alias("b")))
-               .where("a <> b").distinct().checkpoint())
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        seen = Observation()
+        least = (now.select(ends.alias("end")).select("end.*").groupBy("a")
+                 .agg(F.min("b").alias("m"), F.max(F.when(F.col("b") < F.col("a"), F.col("b"))).alias("below"),
+                      F.count_if(F.col("b") > F.col("a")).alias("degree"))
+                 .observe(seen, F.count_if((F.col("below") != F.col("m")) | F.col("below").isNotNull() & (F.col("degree") > 0)).alias("open"),
+                          F.sum("degree").alias("edges"))
+                 .checkpoint())
+        if not seen.get.get("open"):
+            return least.select(F.col("a").alias("node"), F.least("a", "m").alias("root"))
+        many = seen.get["edges"] / HEAVY_GROUPS
+        large = (_with_least(now.select(F.col("b").alias("a"), F.col("a").alias("b")), least, many)
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
+        small = _with_least(large, large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree")), many)
+        now = small.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).checkpoint()
