@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tickloom.functions.calendar import in_session, is_session_bar_start, ny_date
 from tickloom.functions.prices import is_valid_price, resolve_price
-from tickloom.operators.bars import current_bars, ohlcv_bars, valid_prints
+from tickloom.operators.bars import bucket_start, current_bars, ohlcv_bars, unique_prints, valid_prints
 
 
 def test_market_hours_both_ends_and_daylight_time(spark):
@@ -90,3 +92,28 @@ def test_tick_bars_first_last_by_time_then_seq(spark):
     assert (first.open, first.high, first.low, first.close, first.volume, first.prints) == (10.1, 10.5, 10.1, 10.5, 150, 3)
     second = bars[t + dt.timedelta(minutes=15)]
     assert second.volume is None and second.prints == 1
+
+
+def test_replays_and_prints_without_id_or_time_count_once(spark):
+    t = dt.datetime(2024, 1, 2, 14, 30)
+    prints = [(k, sym, t + dt.timedelta(minutes=7 * k), k, 10.0) for k, sym in enumerate(["AAA", "BBB", "AAA", "AAA"])]
+    prints += [(7, "AAA", None, 1, 10.0), (8, None, t, 1, 10.0)]
+    no_id = [(None, sym, t + dt.timedelta(hours=h), 1, 10.0) for sym in ("AAA", "BBB") for h in range(3)]
+    schema = "tick_id long, symbol string, ts timestamp, seq long, price double"
+    rows = unique_prints(spark.createDataFrame([*prints, *no_id, *reversed(prints)], schema).repartition(5)).collect()
+    assert {tuple(r) for r in rows if r.tick_id is not None} == set(prints)
+    assert sorted(r.symbol for r in rows if r.tick_id is None) == ["AAA", "BBB"] and len(rows) == len(prints) + 2
+    assert unique_prints(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_prints_of_a_bar_leave_deduplication_in_one_task(spark):
+    t = dt.datetime(2024, 1, 2, 14, 30)
+    rows = [(k, "AAA", t + dt.timedelta(minutes=k), k, 10.0) for k in range(60)]
+    ticks = spark.createDataFrame(rows, "tick_id long, symbol string, ts timestamp, seq long, price double")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        tasks = {(r.bar_ts, r.task) for r in unique_prints(ticks).select(bucket_start("ts", 15).alias("bar_ts"), F.spark_partition_id().alias("task")).collect()}
+    finally:
+        spark.conf.unset(name)
+    assert len(tasks) == 4

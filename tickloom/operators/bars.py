tick_bar_corrections: shuffle prints by symbol and quarter hour

Symptom: tick_bar_corrections shuffled 351 MB for 94 MB of prints.
Evidence: Replays were dropped after a shuffle by print id, which scattered the prints of every bar over all tasks. So 5.0 million prints left 1.8 million partial bars (157 MB) for the next shuffle, and more with more tasks.
Fix: Copies of a print share its symbol and time, so prints are now shuffled by symbol and quarter hour to drop replays. The prints of a bar then lie in one task and combine before the next shuffle. All jobs that drop replays share this step.
Effect: at 1 GB of input CPU 794 -> 487 s, shuffle 4.38 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.04 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 3452 -> 1659 s, shuffle 32.22 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.25 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 645 -> 510 s, shuffle 4.07 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -10,13 +10,13 @@ Scale notes
   and bucket, not one task holding all its prints.  First/last price use
   ``min_by``/``max_by`` on the (ts, seq) ordering, which Spark runs as a
   sort-based aggregate that spills instead of failing.
-* ``unique_prints`` is a hash aggregate keyed by the print id (uniformly
-  spread), so replays are removed before any per-symbol work.
+* ``unique_prints`` spreads prints by symbol and quarter hour, so a hot symbol
+  goes to many tasks, and replays are removed before any per-symbol work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_valid_price, nan_to_null
@@ -50,16 +50,17 @@ def first_bars(bar_history: DataFrame) -> DataFrame:
     return cur.select("symbol", "bar_ts", *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], "volume")
 
 
-def unique_prints(ticks: DataFrame) -> DataFrame:
+def unique_prints(ticks: DataFrame, symbol: str = "symbol") -> DataFrame:
     """Each print once: replays repeat the whole row under the same ``tick_id``.
 
-    Grouping by (tick_id, symbol) -- symbol is fixed by the id -- keeps every
-    aggregation buffer fixed-width, so Spark plans a hash aggregate with
-    map-side combine rather than a sort of all prints.
+    So all copies of a print share its symbol and quarter hour, and meet when prints are shuffled by
+    these.  Bars built from the result then combine in the same task, before their own shuffle.
+    Prints without an id count once per value of ``symbol``.
     """
-    rest = [c for c in ticks.columns if c not in ("tick_id", "symbol")]
-    out = ticks.groupBy("tick_id", "symbol").agg(*[F.any_value(c).alias(c) for c in rest])
-    return out.select(*ticks.columns)
+    quarter = F.when(F.col("tick_id").isNotNull(), F.floor(F.unix_seconds("ts") / 900))
+    copies = Window.partitionBy("tick_id", symbol, "_quarter").orderBy("tick_id")
+    return (ticks.withColumn("_quarter", quarter).repartition(symbol, "_quarter")
+            .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*ticks.columns))
 
 
 def valid_prints(ticks: DataFrame) -> DataFrame:
