@@ -13,7 +13,7 @@ from tickloom.operators.bars import first_bars, ohlcv_bars, valid_prints
 from tickloom.operators.indicators import add_features
 from tickloom.streaming.common import StreamPaths
 from tickloom.streaming.features import run_bar_features
-from tickloom.streaming.prints import run_dedup_prints, run_quote_prices, run_tick_bars
+from tickloom.streaming.prints import run_dedup_prints, run_quote_prices, run_tick_bars, store_new_prints
 from tickloom.streaming.trading import run_cycle_picks, run_position_close_out, run_trade_ledger
 
 T0 = dt.datetime(2024, 1, 2, 14, 30)
@@ -57,6 +57,27 @@ def test_dedup_survives_restart(spark, scratch):
     assert run_dedup_prints(spark, tables, paths).count() == 3
 
 
+def test_first_batch_is_read_once_and_later_ones_drop_stored_prints(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def stored(batch_id, rows):
+        schema = TABLE_SCHEMAS["tick_prints"]
+        frame = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+        return [r.tick_id for r in store_new_prints(frame, batch_id, os.path.join(scratch, "stored")).orderBy("tick_id").collect()]
+
+    first = [tick(1, 0), tick(2, 1), tick(2, 1), tick(3, 50, symbol="BBB"), tick(None, 1, seq=1), tick(None, 70, seq=2, symbol="BBB")]
+    # Prints without an id can't be told apart, so one of them is kept.
+    assert stored(0, first) == [None, 1, 2, 3]
+    assert read.value == len(first)
+    assert stored(1, [tick(2, 1), tick(4, 2), tick(4, 2), tick(3, 50, symbol="BBB")]) == [4]
+    assert stored(2, []) == []
+
+
 def test_bars_stream_equals_batch_and_late_prints_correct_bars(spark, scratch):
     tables = os.path.join(scratch, "tables")
     paths = StreamPaths.under(os.path.join(scratch, "bars"))

stream_tick_bars: read the first batch once, drop replays as batch jobs do

Symptom: stream_tick_bars read 15.4 million rows for 5 million prints.
Evidence: Each batch was read once for its arrival dates and once for its prints, even the first one, which has no stored prints to be compared with. Replays were dropped by sorting all prints by id on both sides of the shuffle; that scattered the prints of every bar over the stored files, so 1.7 million partial bars were shuffled.
Fix: The first batch skips the arrival dates. Replays are dropped by the same operator as in batch jobs, which keeps the prints of a bar together in the stored table. stream_dedup_prints and stream_position_close_out share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 763 s, shuffle 3.96 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.28 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4458 -> 2893 s, shuffle 27.71 -> 14.28 GB, spill 0.00 -> 0.00 GB, read 20.52 -> 13.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 948 -> 708 s, shuffle 3.76 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.25 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tickloom.catalog import stream_table
 from tickloom.functions.prices import is_valid_price, resolve_price
+from tickloom.operators.bars import unique_prints
 from tickloom.schemas import BAR_COLUMNS, TICK_PRINTS
 from tickloom.session import table_path_for
 from tickloom.streaming.common import (
@@ -34,14 +35,16 @@ def store_new_prints(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the prints of a batch that no earlier batch had, and return them as stored.
 
     Replays repeat the arrival time too, so a batch is compared only with the stored prints of its
-    own arrival dates, which are folders of the table.
+    own arrival dates, which are folders of the table.  The first batch has nothing to be compared with.
     """
     spark = batch.sparkSession
-    dated = batch.withColumn("recv_day", F.to_date("recv_ts"))
-    days = [row[0] for row in dated.select("recv_day").distinct().collect()]
-    stored = read_batches(spark, path, _STORED_PRINTS, batch_id).where(F.col("recv_day").isin(days))
-    fresh = dated.dropDuplicates(["tick_id"]).join(stored.select("tick_id", "recv_day"), ["tick_id", "recv_day"], "left_anti")
-    write_batch(fresh, path, batch_id, ["recv_day"])
+    # Prints without an id count as one, whatever their symbol.
+    fresh = batch.withColumn("recv_day", F.to_date("recv_ts")).withColumn("_symbol", F.when(F.col("tick_id").isNotNull(), F.col("symbol")))
+    if batch_id > 0:
+        days = [row[0] for row in fresh.select("recv_day").distinct().collect()]
+        stored = read_batches(spark, path, _STORED_PRINTS, batch_id).where(F.col("recv_day").isin(days))
+        fresh = fresh.join(stored.select("tick_id", "recv_day"), ["tick_id", "recv_day"], "left_anti")
+    write_batch(unique_prints(fresh, "_symbol").drop("_symbol"), path, batch_id, ["recv_day"])
     return read_batches(spark, path, _STORED_PRINTS).where(F.col(BATCH) == batch_id)
 
 
