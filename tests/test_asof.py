@@ -48,6 +48,37 @@ def test_random_asof_matches_brute_force(spark):
     assert got == want
 
 
+def test_lookup_across_seconds_minutes_and_hours_matches_brute_force(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, 14, 58)
+    at = lambda span: base + dt.timedelta(seconds=rng.randrange(span), microseconds=rng.choice([0, 0, 250_000, 999_999]))
+    prints = [(i, rng.choice(["AAA", "BBB"]), at(300), i % 7 * 1000 + i, round(rng.uniform(1, 100), 2)) for i in range(150)]
+    prints += [(200 + i, "CCC", base + dt.timedelta(minutes=45 * i, seconds=59), i, 1.0 + i) for i in range(8)]
+    probes = [(j, rng.choice(["AAA", "BBB", "CCC", "ZZZ"]), at(rng.choice([240, 5 * 3600]))) for j in range(120)]
+    probes += [(500, None, base), (501, "AAA", None), (502, "AAA", dt.datetime(1960, 1, 1)), (503, "CCC", base + dt.timedelta(minutes=45, seconds=59))]
+    want = brute_force(prints, probes)
+    # Replays, and prints without a symbol or a time, change nothing.
+    odd = [(900, None, base, 1, 5.0), (901, "AAA", None, 1, 5.0), *prints[:20]]
+    found = last_print_asof(spark.createDataFrame(probes, PROBES), spark.createDataFrame(prints + odd, PRINTS), "at")
+    assert {r.pid: (r.match_price, r.match_ts) for r in found.collect()} == want
+
+
+def test_lookup_reads_the_prints_three_times(spark):
+    """Once for the times of the last prints, and once each for the prices before and in the seconds of the probes."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    base = dt.datetime(2024, 1, 1)
+    prints = spark.createDataFrame([(i, "AAA", base + dt.timedelta(seconds=40 * i), i, float(i)) for i in range(300)], PRINTS).mapInArrow(counted, PRINTS)
+    probes = spark.createDataFrame([(1, "AAA", base + dt.timedelta(seconds=7001)), (2, "BBB", base)], PROBES)
+    assert {r.pid: r.match_price for r in last_print_asof(probes, prints, "at").collect()} == {1: 175.0, 2: None}
+    assert read.value == 3 * 300
+
+
 def test_pick_with_quote_fallback_prices(spark):
     # Quote polls for one symbol, resolved to one price per poll, then used as prints.
     t = dt.datetime(2024, 1, 2)

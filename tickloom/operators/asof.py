stream_position_close_out: price lookups read the prints three times, not four

Symptom: stream_position_close_out read 35.1 million rows for 5 million prints.
Evidence: The price lookup read all prints once for the last times per hour and again for those per second in every hour with a position, and shuffled a row for each of these seconds.
Fix: One pass now gives both. It keeps a time per second only in minutes with a position, one per minute in the rest of their hours and one per hour elsewhere. All price lookups share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1083 -> 840 s, shuffle 3.07 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.95 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4374 -> 3365 s, shuffle 20.01 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 44.50 -> 29.69 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1034 -> 886 s, shuffle 2.98 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.86 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -4,10 +4,11 @@ Spark has no as-of join and an inequality join grows with probes x prints per
 symbol, so the lookup is a union of probes and prints followed by a window
 ``last(..., ignorenulls)``.  A symbol may carry a third of all prints, so no
 window holds more than one second of them.  The time of the last print before
-that second comes from the last times per hour and, in hours with probes, per
-second: both are maxima that are combined before they are shuffled.  Prices are
-then read only at the times found and in the seconds of the probes.  Other
-prints are dropped where they are read.
+that second comes from a table of last times: one per second in minutes with
+probes, one per minute in the rest of their hours, and one per hour elsewhere.
+It takes one pass over the prints, and the maxima are combined before they are
+shuffled.  Prices are then read only at the times found and in the seconds of
+the probes.  Other prints are dropped where they are read.
 
 Ordering is (time, prints before probes, seq): a print at exactly the probe
 time counts, and prints sharing a time are ordered by exchange sequence.
@@ -34,6 +35,11 @@ def _hour(second: str) -> Column:
     return F.floor(F.col(second) / 3600)
 
 
+def _minute(second: str) -> Column:
+    """The second at which the minute of a second begins."""
+    return F.col(second) - F.pmod(F.col(second), F.lit(60))
+
+
 def _carry(needed: DataFrame, known: list[DataFrame], within: list[str], by: str) -> DataFrame:
     """Rows of ``needed`` with ``_m``, the last one that ``known`` rows have before it."""
     rows = needed.withColumn("_kind", F.lit(0))
@@ -78,10 +84,14 @@ def last_print_asof(probes: DataFrame, prints: DataFrame, at_col: str,
     # The time of the last print before a needed hour began, then before a needed second began.
     needed = p.select("_sym", "_second").distinct().withColumn("_hour", _hour("_second"))
     needed_hours = needed.select("_sym", "_hour").distinct()
-    per_hour = t.groupBy("_sym", "_hour").agg(F.max("_t").alias("_m"))
+    needed_minutes = needed.select("_sym", _minute("_second").alias("_minute"))
+    in_hours = marked(t, needed_hours, ["_sym", "_hour"]).select(*t.columns, _minute("_second").alias("_minute"), F.col("_hit").alias("_in_hour"))
+    span = F.when(F.col("_hit"), F.col("_second")).when(F.col("_in_hour"), F.col("_minute"))
+    times = (marked(in_hours, needed_minutes, ["_sym", "_minute"])
+             .groupBy("_sym", "_hour", span.alias("_second")).agg(F.max("_t").alias("_m")))
+    per_hour = times.groupBy("_sym", "_hour").agg(F.max("_m").alias("_m"))
     at_hour = _carry(needed_hours, [per_hour], ["_sym"], "_hour").withColumn("_second", F.lit(None).cast("long"))
-    per_second = possible(t, needed_hours, ["_sym", "_hour"]).groupBy("_sym", "_hour", "_second").agg(F.max("_t").alias("_m"))
-    seconds = _carry(needed, [at_hour, per_second], ["_sym", "_hour"], "_second").select("_sym", "_second", F.col("_m").alias("_t"))
+    seconds = _carry(needed, [at_hour, times], ["_sym", "_hour"], "_second").select("_sym", "_second", F.col("_m").alias("_t"))
     if materialize:
         seconds = seconds.checkpoint(eager=True)
 
